@@ -97,3 +97,14 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     target = spark.conf.get("spark.checkpoint.dir", None) or (shared_dir(spark) + "/checkpoints")
     spark.sparkContext.setCheckpointDir(target)
     return target
+
+
+def materialize(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as Parquet at ``path`` and return the stored copy.
+
+    Used when one result feeds several outputs: the plan runs once, lineage is
+    cut at a file in the shared folder, and a lost executor cannot force the
+    upstream scan and shuffles to run again.
+    """
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.parquet(path)
