@@ -196,3 +196,17 @@ def first_copies(messages: DataFrame) -> DataFrame:
     null keys equal each other."""
     firsts = messages.groupBy("msg_key", "msg_value").agg(F.min("msg_offset").alias("msg_offset"))
     return messages.join(firsts.select("msg_offset"), "msg_offset", "left_semi")
+
+
+def normalize_readings(readings: DataFrame) -> DataFrame:
+    """Wire readings ``(zipcode, city, temp, updatedDate)`` as observation rows:
+    renamed, temperature rounded to two places, timestamp text parsed."""
+    return readings.select(
+        *normalized_observation(F.col("zipcode"), F.col("city"), F.col("temp"), F.col("updatedDate"))
+    )
+
+
+def raw_readings(messages: DataFrame) -> DataFrame:
+    """Readings of accepted messages as sent, before any renaming or parsing."""
+    accepted = messages.where(message_reject_reason(F.col("msg_value")).isNull())
+    return accepted.select(F.inline(message_readings(F.col("msg_value"))))
