@@ -93,7 +93,7 @@ def avro_schema_from_file(spark: SparkSession, schema_path: str) -> str:
 
     The whole file is read as one text value; schema files are a few hundred bytes.
     """
-    rows = spark.read.option("wholetext", True).text(schema_path).collect()
+    rows = spark.read.text(schema_path, wholetext=True).collect()
     if not rows:
         raise FileNotFoundError(schema_path)
     text = rows[0][0]
