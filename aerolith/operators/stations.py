@@ -105,8 +105,9 @@ def station_quality_summary(decoded: DataFrame) -> DataFrame:
     )
 
 
-def yearly_temperature_quantiles(decoded: DataFrame, accuracy: int = 10000) -> DataFrame:
-    """Exact count and approximate median and 90th percentile per year of valid readings."""
+def yearly_temperature_quantiles(decoded: DataFrame, accuracy: int = 1000) -> DataFrame:
+    """Exact count and approximate median and 90th percentile per year of valid
+    readings; rank error at most ``1 / accuracy`` of the count."""
     q = F.percentile_approx("temperature", [0.5, 0.9], accuracy)
     return (
         decoded.where(is_valid_reading() & F.col("year").isNotNull())

@@ -140,15 +140,12 @@ def latest_area_temperature(obs: DataFrame) -> DataFrame:
             F.count(F.lit(1)).alias("_n"),
         )
     )
-    latest = per_second.groupBy(*AREA).agg(
+    # One row per (area, second), so both max_by pick the same row; primitive
+    # values keep the step a hash aggregate (a struct value would force a sort).
+    return per_second.groupBy(*AREA).agg(
         F.max("updated_date").alias("latest"),
-        F.max_by(F.struct("_sum", "_n"), "updated_date").alias("_at"),
-    )
-    return latest.select(
-        *AREA,
-        "latest",
-        F.col("_at._sum").alias("temperature"),
-        F.col("_at._n").alias("n_tied"),
+        F.max_by("_sum", "updated_date").alias("temperature"),
+        F.max_by("_n", "updated_date").alias("n_tied"),
     )
 
 
@@ -166,11 +163,12 @@ def area_daily_summary(obs: DataFrame) -> DataFrame:
     )
 
 
-def area_temperature_percentiles(obs: DataFrame, accuracy: int = 10000) -> DataFrame:
+def area_temperature_percentiles(obs: DataFrame, accuracy: int = 1000) -> DataFrame:
     """Approximate median and 95th percentile per area, with the exact count.
 
     ``percentile_approx`` keeps a mergeable sketch per group, so it aggregates
-    partially like a sum; its rank error is at most ``1 / accuracy`` of ``n``.
+    partially like a sum; its rank error is at most ``1 / accuracy`` of ``n``
+    (0.1% by default), and the sketch size per area is bounded by ``accuracy``.
     """
     q = F.percentile_approx("temperature", [0.5, 0.95], accuracy)
     return (
