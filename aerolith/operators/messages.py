@@ -13,8 +13,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from aerolith.functions.payload import (
+    PAYLOAD_SCHEMA,
     is_json_object,
     message_readings,
     message_reject_reason,
@@ -62,13 +64,32 @@ def parse_payloads(responses: DataFrame) -> DataFrame:
     A body that is not a JSON object keeps its row with every field null.
     """
     parsed = responses.where(F.col("status") == OK_STATUS).select(
-        "request_id", parse_payload(F.col("body")).alias("p")
+        "request_id", parse_payload(F.col("body")).alias("p"), F.try_parse_json("body").alias("v")
     )
+    text_paths = _string_paths(PAYLOAD_SCHEMA)
+
+    def field(path: str):
+        value = F.col(f"p.{path}")
+        if path not in text_paths:
+            return value
+        # from_json renders a number or an object as text; only a JSON string counts.
+        return F.when(F.schema_of_variant(F.variant_get("v", "$." + path, "variant")) == "STRING", value)
+
     return parsed.select(
-        "request_id", *[F.col(f"p.{path}").alias(name) for name, path in PAYLOAD_FIELDS.items()]
+        "request_id", *[field(path).alias(name) for name, path in PAYLOAD_FIELDS.items()]
     )
 
 
+def _string_paths(schema: T.StructType, prefix: str = "") -> set[str]:
+    paths = set()
+    for f in schema.fields:
+        if isinstance(f.dataType, T.StructType):
+            paths |= _string_paths(f.dataType, prefix + f.name + ".")
+        elif isinstance(f.dataType, T.StringType):
+            paths.add(prefix + f.name)
+    return paths
+
+
 def fetch_observations(responses: DataFrame) -> DataFrame:
     """Observation rows of successful responses.
 

@@ -85,3 +85,20 @@ def test_first_copies_keep_smallest_offset_and_null_keys_match(spark):
     rows = [(1, None, "[]"), (2, None, "[]"), (3, "a", "[]"), (4, "a", "[1]")]
     df = spark.createDataFrame(rows, "msg_offset long, msg_key string, msg_value string")
     assert sorted(r.msg_offset for r in msg.first_copies(df).collect()) == [1, 3, 4]
+
+
+def test_payload_fields_of_the_wrong_json_type_are_null(spark):
+    bodies = [
+        '{"location": {"name": 123, "lat": "25.5", "localtime_epoch": 1.5}, '
+        '"current": {"temp_f": "71.2", "is_day": true, "condition": {"code": "1000", "text": ["x"]}, "wind_dir": {"a": 1}}}',
+        '[{"location": {"name": "x"}}]',
+        '{"location": {"name": "Peñasco \\"Vale\\"", "lat": 25}, "current": {"temp_f": 71, "humidity": 45, "extra": 1}}',
+    ]
+    rows = [(i, 1, "z", None, 200, b) for i, b in enumerate(bodies)] + [(9, 1, "z", None, 503, bodies[2])]
+    df = spark.createDataFrame(
+        rows, "request_id long, sweep_id long, zipcode string, fetched_at timestamp_ntz, status int, body string")
+    got = {r.request_id: {k: v for k, v in r.asDict().items() if v is not None} for r in msg.parse_payloads(df).collect()}
+    assert got[0] == {"request_id": 0}
+    assert got[1] == {"request_id": 1}
+    assert got[2] == {"request_id": 2, "name": 'Peñasco "Vale"', "lat": 25.0, "temp_f": 71.0, "humidity": 45.0}
+    assert 9 not in got
