@@ -231,3 +231,34 @@ def raw_readings(messages: DataFrame) -> DataFrame:
     """Readings of accepted messages as sent, before any renaming or parsing."""
     accepted = messages.where(message_reject_reason(F.col("msg_value")).isNull())
     return accepted.select(F.inline(message_readings(F.col("msg_value"))))
+
+
+def sweep_health(responses: DataFrame) -> DataFrame:
+    """Per sweep: requests, and how many got 200, a 4xx, a 5xx or raised, with the
+    share answered 200; to watch the producer's health over time."""
+    status = F.col("status")
+
+    def count_if(cond):
+        return F.sum(F.when(cond, 1).otherwise(0)).cast("long")
+
+    agg = responses.groupBy("sweep_id").agg(
+        F.count(F.lit(1)).alias("n_requests"),
+        count_if(status == OK_STATUS).alias("n_ok"),
+        count_if(status.between(400, 499)).alias("n_client_error"),
+        count_if(status.between(500, 599)).alias("n_server_error"),
+        count_if(status.isNull()).alias("n_raised"),
+    )
+    return agg.withColumn("ok_share", F.col("n_ok") / F.col("n_requests"))
+
+
+def message_lag(messages: DataFrame) -> DataFrame:
+    """Per accepted message with readings: its publication time, the newest
+    reading time it carries and the lag between them in whole seconds (rounded
+    down; negative when a reading is dated after its message)."""
+    rows = unpack_messages(messages).groupBy("msg_offset").agg(F.max("updated_date").alias("newest_reading"))
+    timed = messages.select("msg_offset", "msg_time").join(rows, "msg_offset", "inner")
+    micros = F.unix_micros(F.col("msg_time").cast("timestamp")) - F.unix_micros(
+        F.col("newest_reading").cast("timestamp")
+    )
+    lag = F.floor(micros / F.lit(1_000_000))
+    return timed.select("msg_offset", "msg_time", "newest_reading", lag.cast("long").alias("lag_seconds"))

@@ -115,3 +115,22 @@ def yearly_temperature_quantiles(decoded: DataFrame, accuracy: int = 1000) -> Da
         .agg(F.count(F.lit(1)).alias("n"), q.alias("_q"))
         .select("year", "n", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90"))
     )
+
+
+def yearly_extremes(decoded: DataFrame) -> DataFrame:
+    """Per station and year over valid readings: the lowest and highest temperature
+    and the earliest time each was observed (unknown times last)."""
+    valid = decoded.where(is_valid_reading() & F.col("year").isNotNull())
+    no_time = F.col("observed_at").isNull().alias("no_time")
+    at = F.col("observed_at").alias("at")
+    low = F.min(F.struct(F.col("temperature").alias("t"), no_time, at))
+    high = F.min(F.struct((-F.col("temperature")).alias("t"), no_time, at))
+    agg = valid.groupBy("station_id", "year").agg(low.alias("_lo"), high.alias("_hi"))
+    return agg.select(
+        "station_id",
+        "year",
+        F.col("_lo.t").alias("min_temp"),
+        F.col("_lo.at").alias("min_at"),
+        (-F.col("_hi.t")).alias("max_temp"),
+        F.col("_hi.at").alias("max_at"),
+    )

@@ -215,3 +215,18 @@ def station_quality_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 def yearly_temperature_quantiles_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate median and 90th percentile of valid temperatures per year."""
     return st.yearly_temperature_quantiles(decoded_lines(spark, tables_dir))
+
+
+STATION_YEARLY_EXTREMES_SQL = _PARSE_SQL + """
+SELECT station_id, year,
+       min({'t': temperature, 'n': observed_at IS NULL, 'a': observed_at}).t AS min_temp,
+       min({'t': temperature, 'n': observed_at IS NULL, 'a': observed_at}).a AS min_at,
+       -min({'t': -temperature, 'n': observed_at IS NULL, 'a': observed_at}).t AS max_temp,
+       min({'t': -temperature, 'n': observed_at IS NULL, 'a': observed_at}).a AS max_at
+FROM v WHERE year IS NOT NULL GROUP BY station_id, year
+"""
+
+
+def station_yearly_extremes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per station and year: lowest and highest valid temperature and when each was first seen."""
+    return st.yearly_extremes(decoded_lines(spark, tables_dir))
