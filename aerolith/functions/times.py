@@ -38,8 +38,13 @@ def parse_compact_ntz(text: Column) -> Column:
 
 
 def format_dashed(ts: Column) -> Column:
-    """Render a timestamp as ``yyyy-MM-dd HH:mm:ss``."""
-    return F.date_format(ts, "yyyy-MM-dd HH:mm:ss")
+    """Render a TIMESTAMP_NTZ as ``yyyy-MM-dd HH:mm:ss`` from its fields, so the
+    text never passes through the session time zone."""
+    text = F.format_string(
+        "%04d-%02d-%02d %02d:%02d:%02d",
+        F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts), F.minute(ts), F.second(ts),
+    )
+    return F.when(ts.isNotNull(), text)
 
 
 def ntz_literal(value: dt.datetime | dt.date) -> Column:
@@ -64,3 +69,20 @@ def lookback_start(as_of: str | dt.date | None, days: int) -> dt.datetime:
     """Midnight ``days`` days before ``as_of``: the first instant a lookback keeps."""
     start = as_date(as_of) - dt.timedelta(days=days)
     return dt.datetime.combine(start, dt.time())
+
+
+def truncate_to_second(ts: Column) -> Column:
+    """A TIMESTAMP_NTZ cut to whole seconds, computed from its fields (no zone involved)."""
+    return F.make_timestamp_ntz(
+        F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts), F.minute(ts), F.second(ts)
+    )
+
+
+def epoch_millis(ts: Column) -> Column:
+    """Milliseconds from 1970-01-01 00:00:00 to a TIMESTAMP_NTZ, read as wall-clock time."""
+    return F.timestamp_diff("MILLISECOND", ntz_literal(dt.datetime(1970, 1, 1)), ts)
+
+
+def seconds_between(start: Column, end: Column) -> Column:
+    """Whole seconds from ``start`` to ``end`` (rounded down), as wall-clock time."""
+    return F.floor(F.timestamp_diff("MICROSECOND", start, end) / F.lit(1_000_000)).cast("long")

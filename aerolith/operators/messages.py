@@ -24,6 +24,7 @@ from aerolith.functions.payload import (
     parse_payload,
     reading_struct,
 )
+from aerolith.functions.times import epoch_millis, seconds_between, truncate_to_second
 from aerolith.operators.sequence import dense_position
 
 OK_STATUS = 200
@@ -107,7 +108,7 @@ def fetch_observations(responses: DataFrame) -> DataFrame:
         F.col("zipcode").alias("zip_code"),
         payload["location"]["name"].alias("city"),
         payload["current"]["temp_f"].alias("temperature"),
-        F.date_trunc("second", F.col("fetched_at")).cast("timestamp_ntz").alias("updated_date"),
+        truncate_to_second(F.col("fetched_at")).alias("updated_date"),
     )
 
 
@@ -180,7 +181,7 @@ def pack_messages(responses: DataFrame, chunk_size: int = CHUNK_SIZE) -> DataFra
         "chunk_no",
         "n_readings",
         F.to_json(F.transform("_items", lambda x: x["r"])).alias("msg_value"),
-        F.unix_millis(F.col("_latest").cast("timestamp")).cast("string").alias("msg_key"),
+        epoch_millis(F.col("_latest")).cast("string").alias("msg_key"),
     )
 
 
@@ -257,8 +258,5 @@ def message_lag(messages: DataFrame) -> DataFrame:
     down; negative when a reading is dated after its message)."""
     rows = unpack_messages(messages).groupBy("msg_offset").agg(F.max("updated_date").alias("newest_reading"))
     timed = messages.select("msg_offset", "msg_time").join(rows, "msg_offset", "inner")
-    micros = F.unix_micros(F.col("msg_time").cast("timestamp")) - F.unix_micros(
-        F.col("newest_reading").cast("timestamp")
-    )
-    lag = F.floor(micros / F.lit(1_000_000))
-    return timed.select("msg_offset", "msg_time", "newest_reading", lag.cast("long").alias("lag_seconds"))
+    lag = seconds_between(F.col("newest_reading"), F.col("msg_time"))
+    return timed.select("msg_offset", "msg_time", "newest_reading", lag.alias("lag_seconds"))
