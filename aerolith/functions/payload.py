@@ -85,8 +85,6 @@ def parse_payload(body: Column) -> Column:
 
 # --- messages -------------------------------------------------------------
 
-_ELEMENTS = "try_variant_get(try_parse_json({v}), '$', 'array<variant>')"
-
 
 def _elements(value: Column) -> Column:
     return F.try_variant_get(F.try_parse_json(value), "$", "array<variant>")

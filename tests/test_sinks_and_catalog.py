@@ -128,6 +128,7 @@ def test_delimited_to_avro_copy_and_typed_staff(spark):
     staff = _local(run_dir(spark, "t/staff"))
     os.makedirs(staff)
     with open(os.path.join(staff, "s.csv"), "w", encoding="utf-8") as fh:
+        # Made-up staff rows in the delivered text formats.
         fh.write(",".join(catalog_jobs.STAFF_COLUMNS) + "\n")
         fh.write('7,"DOE,  JANE ""J""",CLERK,LAW,PT,Hourly and more,forty,"$90,024.00",18.75,Town\n')
         fh.write('8,ROE,CHIEF,FIRE,F,Salary,40,90024,,\n')

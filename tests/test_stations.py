@@ -5,6 +5,7 @@ from __future__ import annotations
 from aerolith.operators import stations as st
 
 
+# Made-up fixed-width records, some deliberately broken (no sign, short, bad date).
 def record(usaf="012345", wban="99999", when="192901011200", temp="+0123", quality="1", tail=""):
     line = "0000" + usaf + wban + when
     line = line.ljust(87, "9") + temp + quality + tail

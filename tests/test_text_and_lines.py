@@ -8,6 +8,7 @@ from aerolith.functions import text as tx
 from aerolith.operators import words as wd
 from aerolith.operators.sequence import dense_position
 
+# Made-up text lines covering blank, indented, rule and marker lines.
 LINES = [
     ("a.txt", 1, "Hadoop hadoop  Java java,"),
     ("a.txt", 2, ""),

@@ -8,6 +8,7 @@ from aerolith.operators import audience as au
 from aerolith.operators import weather as wx
 
 T = dt.datetime
+# Made-up observations at the report boundaries.
 OBS = [
     ("30417", "Kelport", 83.0, T(2024, 1, 24, 0, 0, 0)),      # exactly the cutoff and exactly 83
     ("30417", "Kelport", 90.5, T(2024, 1, 23, 23, 59, 59)),   # one second before the cutoff
