@@ -99,13 +99,33 @@ def test_avro_round_trip_and_json_dump(spark):
     assert back.json == '{"stationId":"s1","temperature":1.5,"year":"1950"}'
 
 
-def test_text_scan_keeps_blank_and_final_empty_lines(spark):
+def test_text_scan_keeps_blank_lines_and_cr(spark):
     folder = _local(run_dir(spark, "t/text"))
     os.makedirs(os.path.join(folder, "d"))
     with open(os.path.join(folder, "d", "f.txt"), "w", encoding="utf-8", newline="") as fh:
-        fh.write("a\n\n  \nb\r\n")
+        fh.write("a\n\n  \nb\r\nlast")
     got = [(r.file_name, r.line_no, r.line) for r in src.text_scan(spark, folder).orderBy("line_no").collect()]
-    assert got == [("d/f.txt", 1, "a"), ("d/f.txt", 2, ""), ("d/f.txt", 3, "  "), ("d/f.txt", 4, "b\r"), ("d/f.txt", 5, "")]
+    assert got == [("d/f.txt", 1, "a"), ("d/f.txt", 2, ""), ("d/f.txt", 3, "  "), ("d/f.txt", 4, "b\r"), ("d/f.txt", 5, "last")]
+
+
+def test_text_scan_numbers_lines_across_many_splits(spark):
+    folder = _local(run_dir(spark, "t/text_split"))
+    os.makedirs(folder)
+    lines = [("x" * (i % 7)) + f"line {i}" for i in range(3000)]
+    with open(os.path.join(folder, "big.txt"), "w", encoding="utf-8", newline="") as fh:
+        fh.write("\n".join(lines))
+    with open(os.path.join(folder, "small.txt"), "w", encoding="utf-8", newline="") as fh:
+        fh.write("one\ntwé\n")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "2048")
+    try:
+        scanned = src.text_scan(spark, folder)
+        assert spark.read.text(folder).rdd.getNumPartitions() > 2
+        got = {(r.file_name, r.line_no): r.line for r in scanned.collect()}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert got == {**{("big.txt", i + 1): line for i, line in enumerate(lines)},
+                   ("small.txt", 1): "one", ("small.txt", 2): "twé", ("small.txt", 3): ""}
 
 
 def test_location_list_keeps_raw_keys(spark):
