@@ -216,3 +216,18 @@ def observation_quality_report(
         F.sum(F.when(F.col("updated_date") >= hi, c).otherwise(0)).alias("n_after"),
         F.count_distinct("city").alias("n_cities"),
     )
+
+
+def with_day(obs: DataFrame) -> DataFrame:
+    """Observations with their calendar ``day``: the partition column of a
+    day-partitioned observation table (null times go to the null partition)."""
+    return obs.withColumn("day", F.to_date("updated_date"))
+
+
+def lookback_filter_by_day(
+    obs_by_day: DataFrame, as_of: str | dt.date | None = DEFAULT_AS_OF, days: int = 7
+) -> DataFrame:
+    """Lookback over a day-partitioned table: the cutoff is applied to ``day`` as
+    well, so whole day folders before it are pruned before any file is opened."""
+    start = lookback_start(as_of, days)
+    return lookback_filter(obs_by_day, as_of, days).where(F.col("day") >= F.lit(start.date()))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from aerolith.operators import weather as wx
 from aerolith.session import read_table, run_dir
-from aerolith.sinks.catalog import replace_table, replace_view
+from aerolith.sinks.catalog import day_partitioned_table, replace_table, replace_view
 
 OBSERVATIONS = "weather_obs"
 OBSERVATION_VIEW = "weather_observations"
@@ -53,6 +53,22 @@ def area_week_avg(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _saved(wx.area_week_avg(_obs(spark, tables_dir)), "area_week_avg")
 
 
+def observations_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rebuild ``observations_by_day``: the observation table partitioned by day."""
+    obs = wx.with_day(_obs(spark, tables_dir))
+    return day_partitioned_table(obs, "observations_by_day", run_dir(spark, "tables/observations_by_day"))
+
+
+AREA_WEEK_AVG_PARTITIONED_SQL = AREA_WEEK_AVG_SQL
+
+
+def area_week_avg_partitioned(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Seven-day mean per area read from the day-partitioned observation table;
+    the day folders before the cutoff are pruned, not scanned."""
+    by_day = observations_by_day(spark, tables_dir)
+    return wx.mean_temperature(wx.lookback_filter_by_day(by_day, wx.DEFAULT_AS_OF, 7).groupBy(*wx.AREA))
+
+
 HOT_AREAS_SQL = """
 SELECT DISTINCT zip_code, city, temperature AS hotTemp FROM weather_obs WHERE temperature > 83
 """

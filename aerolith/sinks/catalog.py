@@ -8,6 +8,7 @@ same files.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 AVRO_FORMAT = "org.apache.spark.sql.avro.AvroFileFormat"
 
@@ -68,3 +69,25 @@ def avro_table(spark: SparkSession, name: str, ddl_columns: str, path: str) -> N
     spark.sql(
         f"CREATE TABLE {_quote(name)} ({ddl_columns}) USING {AVRO_FORMAT} LOCATION '{path}'"
     )
+
+
+def day_partitioned_table(
+    df: DataFrame, name: str, path: str, day_col: str = "day", within_day: str = "updated_date"
+) -> DataFrame:
+    """Store ``df`` as a Parquet table partitioned by ``day_col`` and return it.
+
+    Rows are range-partitioned by ``(day_col, within_day)`` before the write, so
+    each task writes one or a few day folders, and a day holding a large share of
+    the rows is split over several tasks instead of one.
+    """
+    spark = df.sparkSession
+    spark.sql(f"DROP TABLE IF EXISTS {_quote(name)}")
+    (
+        df.repartitionByRange(F.col(day_col), F.col(within_day))
+        .write.mode("overwrite")
+        .format("parquet")
+        .partitionBy(day_col)
+        .option("path", path)
+        .saveAsTable(name)
+    )
+    return spark.table(name)
