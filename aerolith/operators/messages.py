@@ -62,7 +62,9 @@ PAYLOAD_FIELDS = {
 def parse_payloads(responses: DataFrame) -> DataFrame:
     """Typed payload fields of every status-200 response, keyed by ``request_id``.
 
-    A body that is not a JSON object keeps its row with every field null.
+    A field that is absent, JSON null or of another JSON type (a number where
+    text is expected, say) is null; unknown fields are ignored. A body that is
+    not a JSON object keeps its row with every field null.
     """
     parsed = responses.where(F.col("status") == OK_STATUS).select(
         "request_id", parse_payload(F.col("body")).alias("p"), F.try_parse_json("body").alias("v")
