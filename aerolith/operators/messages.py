@@ -11,7 +11,9 @@ as a unit, with a reason) and accepted ones are unpacked into observation rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -114,16 +116,20 @@ def fetch_observations(responses: DataFrame) -> DataFrame:
     )
 
 
-def first_failures(responses: DataFrame) -> DataFrame:
-    """``zipcode, first_failed_sweep``: the first sweep where a key got a non-200 status.
+def bans_key(status: Column) -> Column:
+    """Default ban rule: any answered status other than 200 bans the key, a rate
+    limit included; a call that raised (null status) is retried next sweep."""
+    return status.isNotNull() & (status != OK_STATUS)
 
-    A null status (the call raised) never counts as a failure.
-    """
-    failed = responses.where(F.col("status").isNotNull() & (F.col("status") != OK_STATUS))
+
+def first_failures(responses: DataFrame, banned: Callable[[Column], Column] = bans_key) -> DataFrame:
+    """``zipcode, first_failed_sweep``: the first sweep where a key got a status
+    that ``banned`` rejects."""
+    failed = responses.where(F.coalesce(banned(F.col("status")), F.lit(False)))
     return failed.groupBy("zipcode").agg(F.min("sweep_id").alias("first_failed_sweep"))
 
 
-def failed_key_suppression(responses: DataFrame) -> DataFrame:
+def failed_key_suppression(responses: DataFrame, banned: Callable[[Column], Column] = bans_key) -> DataFrame:
     """Per sweep, every key that failed in a strictly earlier sweep.
 
     Sweeps are numbered densely in ``sweep_id`` order; each failed key then
@@ -138,7 +144,7 @@ def failed_key_suppression(responses: DataFrame) -> DataFrame:
         return responses.sparkSession.createDataFrame(
             [], "sweep_id bigint, zipcode string, first_failed_sweep bigint"
         )
-    firsts = first_failures(responses).join(
+    firsts = first_failures(responses, banned).join(
         sweeps.select(F.col("sweep_id").alias("first_failed_sweep"), F.col("_seq").alias("_first")),
         "first_failed_sweep",
     )

@@ -102,3 +102,10 @@ def test_payload_fields_of_the_wrong_json_type_are_null(spark):
     assert got[1] == {"request_id": 1}
     assert got[2] == {"request_id": 2, "name": 'Peñasco "Vale"', "lat": 25.0, "temp_f": 71.0, "humidity": 45.0}
     assert 9 not in got
+
+
+def test_ban_rule_is_a_parameter(spark):
+    got = msg.failed_key_suppression(responses_df(spark), lambda status: status.between(400, 499)).collect()
+    assert [(r.sweep_id, r.zipcode) for r in got] == [(2, "00003")]
+    never = msg.failed_key_suppression(responses_df(spark), lambda status: status == 999).collect()
+    assert never == []
