@@ -86,8 +86,17 @@ def parse_payload(body: Column) -> Column:
 # --- messages -------------------------------------------------------------
 
 
-def _elements(value: Column) -> Column:
-    return F.try_variant_get(F.try_parse_json(value), "$", "array<variant>")
+def parsed_message(value: Column) -> Column:
+    """The message value as VARIANT; null when it is not well-formed JSON.
+
+    Compute it once as a column and pass it to ``message_reject_reason`` and
+    ``message_readings``, so each message is parsed a single time.
+    """
+    return F.try_parse_json(value)
+
+
+def _elements(parsed: Column) -> Column:
+    return F.try_variant_get(parsed, "$", "array<variant>")
 
 
 def _is_object(e: Column) -> Column:
@@ -100,16 +109,17 @@ def _bad_temp(e: Column) -> Column:
     return is_text & F.try_variant_get(e, "$.temp", "double").isNull()
 
 
-def message_reject_reason(value: Column) -> Column:
+def message_reject_reason(value: Column, parsed: Column | None = None) -> Column:
     """Why a message value is rejected, or null when it is accepted.
 
     The first that applies of ``empty`` (null or only white space), ``not_json``,
     ``not_array`` (valid JSON that is not an array, JSON ``null`` included),
     ``null_element`` (an element that is null or not an object) and ``bad_temp``
     (a ``temp`` given as text that is not a number). ``[]`` is accepted.
+    ``parsed`` is ``parsed_message(value)`` when already computed.
     """
-    parsed = F.try_parse_json(value)
-    elements = _elements(value)
+    parsed = parsed_message(value) if parsed is None else parsed
+    elements = _elements(parsed)
     null_element = F.exists(
         elements, lambda e: e.isNull() | F.is_variant_null(e) | ~_is_object(e)
     )
@@ -122,13 +132,14 @@ def message_reject_reason(value: Column) -> Column:
     )
 
 
-def message_readings(value: Column) -> Column:
-    """Array of reading structs of an accepted message (use with ``inline``).
+def message_readings(parsed: Column) -> Column:
+    """Array of reading structs of an accepted message (use with ``inline``),
+    from ``parsed_message(value)``.
 
     ``temp`` may be a JSON number or numeric text; it is read as double.
     """
     return F.transform(
-        _elements(value),
+        _elements(parsed),
         lambda e: F.struct(
             F.try_variant_get(e, "$.zipcode", "string").alias("zipcode"),
             F.try_variant_get(e, "$.city", "string").alias("city"),

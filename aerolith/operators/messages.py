@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 
 from aerolith.functions.payload import (
     PAYLOAD_SCHEMA,
+    parsed_message,
     is_json_object,
     message_readings,
     message_reject_reason,
@@ -193,18 +194,37 @@ def pack_messages(responses: DataFrame, chunk_size: int = CHUNK_SIZE) -> DataFra
     )
 
 
+def _decoded(messages: DataFrame) -> DataFrame:
+    """Messages with ``_reason`` and ``_items``, each value parsed once."""
+    parsed = messages.withColumn("_parsed", parsed_message(F.col("msg_value")))
+    return parsed.withColumns(
+        {
+            "_reason": message_reject_reason(F.col("msg_value"), F.col("_parsed")),
+            "_items": message_readings(F.col("_parsed")),
+        }
+    ).drop("_parsed")
+
+
+def _accepted_items():
+    # No Filter here: a pushed-down filter would re-inline the parse; an empty
+    # array for a rejected message yields no rows instead.
+    return F.when(F.col("_reason").isNull(), F.col("_items"))
+
+
 def message_reasons(messages: DataFrame, value_col: str = "msg_value") -> DataFrame:
     """Messages with a ``reason`` column, null for accepted messages."""
     return messages.withColumn("reason", message_reject_reason(F.col(value_col)))
 
 
 def quarantine(messages: DataFrame) -> DataFrame:
-    """Rejected messages with the first reason that applies."""
-    return (
-        message_reasons(messages)
-        .where(F.col("reason").isNotNull())
-        .select("msg_offset", "msg_key", "msg_value", "reason")
-    )
+    """Rejected messages with the first reason that applies.
+
+    The reason is exploded from a one-element array rather than filtered on, so
+    each message is parsed once (see ``_accepted_items``).
+    """
+    decoded = _decoded(messages)
+    reason = F.explode(F.when(F.col("_reason").isNotNull(), F.array(F.col("_reason"))))
+    return decoded.select("msg_offset", "msg_key", "msg_value", reason.alias("reason"))
 
 
 def unpack_messages(messages: DataFrame) -> DataFrame:
@@ -213,8 +233,7 @@ def unpack_messages(messages: DataFrame) -> DataFrame:
     Rejected messages give nothing; ``[]`` gives no rows; repeated deliveries
     are all unpacked.
     """
-    accepted = messages.where(message_reject_reason(F.col("msg_value")).isNull())
-    items = accepted.select("msg_offset", F.inline(message_readings(F.col("msg_value"))))
+    items = _decoded(messages).select("msg_offset", F.inline(_accepted_items()))
     return items.select(
         "msg_offset",
         *normalized_observation(F.col("zipcode"), F.col("city"), F.col("temp"), F.col("updatedDate")),
@@ -238,8 +257,7 @@ def normalize_readings(readings: DataFrame) -> DataFrame:
 
 def raw_readings(messages: DataFrame) -> DataFrame:
     """Readings of accepted messages as sent, before any renaming or parsing."""
-    accepted = messages.where(message_reject_reason(F.col("msg_value")).isNull())
-    return accepted.select(F.inline(message_readings(F.col("msg_value"))))
+    return _decoded(messages).select(F.inline(_accepted_items()))
 
 
 def sweep_health(responses: DataFrame) -> DataFrame:
