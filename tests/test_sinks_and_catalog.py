@@ -137,6 +137,17 @@ def test_location_list_keeps_raw_keys(spark):
     assert got == ["02134", " 2134", "12345-6789", "02134"]
 
 
+def test_key_list_scan_keeps_raw_keys_and_positions(spark):
+    from aerolith.plans.ingest_jobs import zip_key_list
+
+    folder = _local(run_dir(spark, "t/keylist"))
+    os.makedirs(folder)
+    with open(os.path.join(folder, "zips.csv"), "w", encoding="utf-8", newline="") as fh:
+        fh.write("02134,MA\n 2134\n\n12345-6789\n02134\n")
+    got = [(r.line_no, r.zipcode, r.valid) for r in zip_key_list(spark, folder).orderBy("line_no").collect()]
+    assert got == [(1, "02134", True), (2, " 2134", False), (3, "", False), (4, "12345-6789", False), (5, "02134", True)]
+
+
 def test_delimited_to_avro_copy_and_typed_staff(spark):
     folder = _local(run_dir(spark, "t/tsv"))
     os.makedirs(folder)
