@@ -19,19 +19,23 @@ REPLY_SCHEMA = "sweep_id long, zipcode string, status int, body string, fetched_
 
 
 def fetch_each(
-    requests: DataFrame, get: Callable[[str], tuple[int, str]], partitions: int = 8
+    requests: DataFrame,
+    get: Callable[[str], tuple[int, str]],
+    partitions: int = 8,
+    clock: Callable[[], dt.datetime] = dt.datetime.now,
 ) -> DataFrame:
     """Call ``get`` once per ``(sweep_id, zipcode)`` request row.
 
     Returns ``sweep_id, zipcode, status, body, fetched_at``; ``fetched_at`` is
-    the executor clock at the call, cut to whole seconds.
+    ``clock()`` on the executor at the call (local wall-clock time by default),
+    cut to whole seconds.
     """
 
     def call_batch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             statuses, bodies, times = [], [], []
             for key in batch["zipcode"]:
-                when = dt.datetime.now().replace(microsecond=0)
+                when = clock().replace(microsecond=0)
                 try:
                     status, body = get(key)
                 except Exception:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 
 from pyspark.sql import functions as F
@@ -22,10 +23,15 @@ def fake_get(zipcode: str):
     return 200, json.dumps(payload)
 
 
+def fixed_clock():
+    return dt.datetime(2024, 1, 5, 10, 11, 12, 999)
+
+
 def test_fetch_each_turns_exceptions_into_null_status(spark):
     requests = spark.createDataFrame([(1, "00001"), (1, "00004")], "sweep_id long, zipcode string")
-    got = {r.zipcode: (r.status, r.body is None) for r in fetch_each(requests, fake_get, 2).collect()}
-    assert got == {"00001": (200, False), "00004": (None, True)}
+    got = {r.zipcode: (r.status, r.body is None, r.fetched_at) for r in fetch_each(requests, fake_get, 2, fixed_clock).collect()}
+    stamp = dt.datetime(2024, 1, 5, 10, 11, 12)
+    assert got == {"00001": (200, False, stamp), "00004": (None, True, stamp)}
 
 
 def test_sweeps_suppress_failed_keys_and_publish_readings(spark):
