@@ -29,11 +29,7 @@ def jdbc_update_export(
     props = dict(properties or {})
     staging = f"{table}_staging"
     df.select(key, *columns).repartition(splits).write.jdbc(url, staging, mode="overwrite", properties=props)
-    sets = ", ".join(f"{c} = s.{c}" for c in columns)
-    merge = (
-        f"MERGE INTO {table} t USING {staging} s ON t.{key} = s.{key} "
-        f"WHEN MATCHED THEN UPDATE SET {sets}"
-    )
+    merge = merge_statement(table, staging, key, columns)
     jvm = df.sparkSession.sparkContext._jvm
     conn = jvm.java.sql.DriverManager.getConnection(url, _java_props(jvm, props))
     try:
@@ -49,3 +45,12 @@ def _java_props(jvm, props: dict[str, str]):
     for k, v in props.items():
         jprops.setProperty(k, v)
     return jprops
+
+
+def merge_statement(table: str, staging: str, key: str, columns: Sequence[str]) -> str:
+    """The keyed update: matched rows take the staged values; nothing is inserted."""
+    sets = ", ".join(f"{c} = s.{c}" for c in columns)
+    return (
+        f"MERGE INTO {table} t USING {staging} s ON t.{key} = s.{key} "
+        f"WHEN MATCHED THEN UPDATE SET {sets}"
+    )
