@@ -286,3 +286,22 @@ def message_lag(messages: DataFrame) -> DataFrame:
     timed = messages.select("msg_offset", "msg_time").join(rows, "msg_offset", "inner")
     lag = seconds_between(F.col("newest_reading"), F.col("msg_time"))
     return timed.select("msg_offset", "msg_time", "newest_reading", lag.alias("lag_seconds"))
+
+
+def normalized_zip(zipcode: Column) -> Column:
+    """A raw key as a five-digit ZIP: surrounding white space trimmed, a ZIP+4
+    suffix cut, three or four digits padded with the leading zeros a spreadsheet
+    drops; null for anything else."""
+    key = F.regexp_replace(zipcode, "^\\s+|\\s+$", "")
+    return (
+        F.when(key.rlike("^[0-9]{5}(-[0-9]{4})?$"), F.substring(key, 1, 5))
+        .when(key.rlike("^[0-9]{3,4}$"), F.lpad(key, 5, "0"))
+    )
+
+
+def key_hygiene(keys: DataFrame) -> DataFrame:
+    """Per distinct raw key of a key list: its normalised ZIP and how many list
+    lines hold it, to clean the list before polling."""
+    return keys.groupBy("zipcode").agg(F.count(F.lit(1)).alias("n_lines")).select(
+        "zipcode", normalized_zip(F.col("zipcode")).alias("normalized"), "n_lines"
+    )

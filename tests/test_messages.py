@@ -109,3 +109,14 @@ def test_ban_rule_is_a_parameter(spark):
     assert [(r.sweep_id, r.zipcode) for r in got] == [(2, "00003")]
     never = msg.failed_key_suppression(responses_df(spark), lambda status: status == 999).collect()
     assert never == []
+
+
+def test_zip_normalisation(spark):
+    # Made-up raw list entries in the dirty forms a key list holds.
+    rows = [("02134",), (" 02134",), ("2134",), ("12345-6789",), ("",), ("123",), ("12",), ("ABCDE",), ("02134 ",)]
+    keys = spark.createDataFrame(rows, "zipcode string")
+    got = {r.zipcode: (r.normalized, r.n_lines) for r in msg.key_hygiene(keys).collect()}
+    assert got == {
+        "02134": ("02134", 1), " 02134": ("02134", 1), "2134": ("02134", 1), "12345-6789": ("12345", 1),
+        "": (None, 1), "123": ("00123", 1), "12": (None, 1), "ABCDE": (None, 1), "02134 ": ("02134", 1),
+    }
