@@ -110,9 +110,13 @@ def content_lines(lines: DataFrame, drop_prefix: str = "===") -> DataFrame:
     return lines.where((F.length("line") > 0) & ~F.col("line").startswith(drop_prefix))
 
 
-def content_line_index(lines: DataFrame, drop_prefix: str = "===") -> DataFrame:
-    """Gap-free 0-based index of each content line within its file, in line order."""
-    kept = content_lines(lines, drop_prefix).select("file_name", "line_no", "line")
+def content_line_index(lines: DataFrame, drop_prefix: str = "===", carry: Sequence[str] = ()) -> DataFrame:
+    """Gap-free 0-based index of each content line within its file, in line order.
+
+    Only the keys (and any ``carry`` columns) travel through the shuffle, not the
+    line text.
+    """
+    kept = content_lines(lines, drop_prefix).select("file_name", "line_no", *carry)
     return dense_position(kept, ["file_name"], "line_no", "idx")
 
 
@@ -125,10 +129,13 @@ def section_line_count(
     Null when a file lacks either marker; negative when the markers are reversed.
     Every file appears, also one without content lines.
     """
-    idx = content_line_index(lines)
+    flagged = lines.withColumns(
+        {"_is_start": F.col("line").startswith(start), "_is_end": F.col("line").startswith(end)}
+    )
+    idx = content_line_index(flagged, carry=("_is_start", "_is_end"))
     marks = idx.groupBy("file_name").agg(
-        F.min(F.when(F.col("line").startswith(start), F.col("idx"))).alias("_s"),
-        F.min(F.when(F.col("line").startswith(end), F.col("idx"))).alias("_e"),
+        F.min(F.when(F.col("_is_start"), F.col("idx"))).alias("_s"),
+        F.min(F.when(F.col("_is_end"), F.col("idx"))).alias("_e"),
     )
     files = lines.select("file_name").distinct()
     return files.join(marks, "file_name", "left").select(
