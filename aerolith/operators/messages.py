@@ -240,10 +240,18 @@ def unpack_messages(messages: DataFrame) -> DataFrame:
     )
 
 
+def value_digest(value: Column) -> Column:
+    """SHA-256 of a message value (null values share one digest): a 32-byte
+    stand-in for the value when grouping copies of a message."""
+    return F.sha2(F.coalesce(value, F.lit("\u0000null")), 256)
+
+
 def first_copies(messages: DataFrame) -> DataFrame:
     """Only the first delivery (smallest offset) of each ``(msg_key, msg_value)``;
-    null keys equal each other."""
-    firsts = messages.groupBy("msg_key", "msg_value").agg(F.min("msg_offset").alias("msg_offset"))
+    null keys equal each other. Copies are grouped on the value's digest, so the
+    shuffle carries 32 bytes per message instead of the message text."""
+    digests = messages.select("msg_offset", "msg_key", value_digest(F.col("msg_value")).alias("_digest"))
+    firsts = digests.groupBy("msg_key", "_digest").agg(F.min("msg_offset").alias("msg_offset"))
     return messages.join(firsts.select("msg_offset"), "msg_offset", "left_semi")
 
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerolith.operators.messages import unpack_messages
+from aerolith.operators.messages import unpack_messages, value_digest
 from aerolith.streaming import batches as bt
 from aerolith.streaming.transport import message_stream
 
@@ -74,7 +74,7 @@ def ingest_first_copies(
     seen_root, rows_root = f"{out_root}/seen", f"{out_root}/rows"
 
     def land(batch: DataFrame, batch_id: int) -> None:
-        hashed = batch.withColumn("value_hash", F.sha2(F.coalesce("msg_value", F.lit("\u0000null")), 256))
+        hashed = batch.withColumn("value_hash", value_digest(F.col("msg_value")))
         firsts = bt.first_seen(
             spark, hashed, batch_id, ["msg_key", "value_hash"], "msg_offset", seen_root,
             "msg_key string, value_hash string, msg_offset long", redelivery_window,
