@@ -76,3 +76,46 @@ def test_reports_do_not_depend_on_partitioning(spark, tables):
         base = Counter(tuple(r) for r in report(obs).collect())
         for parts in (1, 7):
             assert Counter(tuple(r) for r in report(obs.repartition(parts)).collect()) == base
+
+
+WHITESPACE = " \t\n\x0b\f\r"
+line_text = st.text(
+    alphabet=st.sampled_from(list("ab,.É😀") + list(WHITESPACE) + [" ", " ", "\x1c"]), max_size=12
+)
+
+
+def brute_whitespace_tokens(line):
+    trimmed = line.rstrip(WHITESPACE)
+    if trimmed == "" and line != "":
+        return []
+    out, cur = [], ""
+    i = 0
+    while i < len(trimmed):
+        if trimmed[i] in WHITESPACE:
+            out.append(cur)
+            cur = ""
+            while i < len(trimmed) and trimmed[i] in WHITESPACE:
+                i += 1
+            continue
+        cur += trimmed[i]
+        i += 1
+    out.append(cur)
+    return out
+
+
+def brute_space_tokens(line):
+    return [p for p in line.split(" ") if any(ord(c) > 0x20 for c in p)]
+
+
+@settings(max_examples=20, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(line_text, min_size=1, max_size=15))
+def test_tokenisers_match_brute_force(spark, lines):
+    from pyspark.sql import functions as F
+
+    from aerolith.functions import text as tx
+
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(lines)], "i long, line string")
+    got = df.select("i", tx.whitespace_tokens(F.col("line")).alias("w"), tx.space_tokens(F.col("line")).alias("s"))
+    rows = {r.i: (r.w, r.s) for r in got.collect()}
+    for i, line in enumerate(lines):
+        assert rows[i] == (brute_whitespace_tokens(line), brute_space_tokens(line)), repr(line)
