@@ -43,6 +43,7 @@ def lookback_filter(
 
 
 def mean_temperature(group: DataFrame, out: str = "avgTemp") -> DataFrame:
+    """Mean of the non-null temperatures of each group, as double."""
     return group.agg(F.avg(F.col("temperature").cast("double")).alias(out))
 
 

@@ -102,6 +102,7 @@ def avro_schema_from_file(spark: SparkSession, schema_path: str) -> str:
 
 
 def read_avro(spark: SparkSession, path: str) -> DataFrame:
+    """Avro files as a DataFrame, with the schema stored in the files."""
     return spark.read.format(AVRO_FORMAT).load(path)
 
 
