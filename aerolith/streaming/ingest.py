@@ -34,8 +34,12 @@ def ingest_messages(
     The table is created at ``table_path`` if absent. The file sink commits each
     micro-batch once through its own log, so a restart from the checkpoint adds
     no duplicates; an empty micro-batch writes nothing. Redelivered messages are
-    ingested again (see ``ingest_first_copies``). Returns the table.
+    ingested again (see ``ingest_first_copies``). The stream must be the table's
+    only writer: an existing table stored somewhere other than ``table_path`` is
+    refused, since its commit log would silently skip this stream's batches.
+    Returns the table.
     """
+    _check_table_location(spark, table, table_path)
     rows = unpack_messages(message_stream(spark, source, kafka_servers, files_per_batch))
     writer = (
         rows.writeStream.format("parquet")
@@ -51,6 +55,19 @@ def ingest_messages(
     return spark.table(table)
 
 
+def _check_table_location(spark: SparkSession, table: str, table_path: str) -> None:
+    if not spark.catalog.tableExists(table):
+        return
+    rows = spark.sql(f"DESCRIBE TABLE EXTENDED `{table}`").where(F.col("col_name") == "Location").collect()
+    stored = rows[0].data_type if rows else ""
+
+    def bare(path: str) -> str:
+        return path.split(":", 1)[1] if path.startswith("file:") else path
+
+    if bare(stored).rstrip("/") != bare(table_path).rstrip("/"):
+        raise ValueError(f"table {table} already exists at {stored}, not at {table_path}")
+
+
 def ingest_first_copies(
     spark: SparkSession,
     source: str,
