@@ -112,25 +112,26 @@ def running_area_mean(
     files_per_batch: int | None = None,
     kafka_servers: str | None = None,
     available_now: bool = True,
+    snapshot_every: int = 20,
 ) -> DataFrame:
     """Running row count and mean temperature per area over the message stream.
 
     The aggregate state lives in the checkpoint's state store; each micro-batch
-    writes the areas it changed (update mode) to a change log, and the current
-    result is the newest entry per area. Returns ``zip_code, city, n_rows, avgTemp``.
+    writes the areas it changed (update mode) to a change log with a snapshot
+    every ``snapshot_every`` batches (``streaming.batches.ChangeLog``), and the
+    current result is the newest entry per area. Returns ``zip_code, city,
+    n_rows, avgTemp``.
     """
     readings = unpack_messages(message_stream(spark, source, kafka_servers, files_per_batch))
     agg = readings.groupBy("zip_code", "city").agg(
         F.count(F.lit(1)).alias("n_rows"), F.avg(F.col("temperature").cast("double")).alias("avgTemp")
     )
-    changes = f"{out_root}/changes"
-
-    def log(batch: DataFrame, batch_id: int) -> None:
-        bt.write_batch(batch, changes, batch_id)
-
-    bt.start(agg.writeStream.outputMode("update").foreachBatch(log), checkpoint, available_now)
-    history = bt.read_batches(spark, changes, "zip_code string, city string, n_rows long, avgTemp double")
-    return bt.latest_per_key(history, ["zip_code", "city"], ["n_rows", "avgTemp"])
+    log = bt.ChangeLog(
+        spark, out_root, ["zip_code", "city"], ["n_rows", "avgTemp"],
+        "zip_code string, city string, n_rows long, avgTemp double", snapshot_every,
+    )
+    bt.start(agg.writeStream.outputMode("update").foreachBatch(log.record), checkpoint, available_now)
+    return log.current()
 
 
 def hot_alerts(
