@@ -108,6 +108,7 @@ def daily_area_avg(obs: DataFrame, day: str | dt.date | None = None) -> DataFram
 
     Without ``day`` the latest calendar date in the table is used; it comes from a
     one-row aggregate that is broadcast to the join (its size is fixed at one row).
+    That aggregate's scan reads only the timestamp column.
     """
     dated = obs.withColumn("_day", F.to_date("updated_date"))
     if day is None:
