@@ -233,3 +233,31 @@ def lookback_filter_by_day(
     well, so whole day folders before it are pruned before any file is opened."""
     start = lookback_start(as_of, days)
     return lookback_filter(obs_by_day, as_of, days).where(F.col("day") >= F.lit(start.date()))
+
+
+def hot_streaks(obs: DataFrame, above: float = HOT_ABOVE, min_days: int = 3) -> DataFrame:
+    """Runs of at least ``min_days`` consecutive calendar days on which an area's
+    highest temperature was strictly above ``above``.
+
+    Rows are first reduced to one maximum per area and day (a partial
+    aggregate), so the window that numbers the hot days runs over at most one
+    row per area and day, whatever the number of readings. Consecutive days
+    share ``day - row_number``, which identifies each run.
+    """
+    from pyspark.sql import Window
+
+    daily = (
+        obs.where(F.col("updated_date").isNotNull() & F.col("temperature").isNotNull())
+        .groupBy(*AREA, F.to_date("updated_date").alias("day"))
+        .agg(F.max("temperature").alias("max_temp"))
+    )
+    hot = daily.where(F.col("max_temp") > F.lit(above))
+    order = Window.partitionBy(*AREA).orderBy("day")
+    runs = hot.withColumn("_run", F.date_sub(F.col("day"), F.row_number().over(order)))
+    streaks = runs.groupBy(*AREA, "_run").agg(
+        F.min("day").alias("first_day"),
+        F.max("day").alias("last_day"),
+        F.count(F.lit(1)).alias("n_days"),
+        F.max("max_temp").alias("peak_temp"),
+    )
+    return streaks.where(F.col("n_days") >= min_days).drop("_run")

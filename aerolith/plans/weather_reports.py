@@ -253,3 +253,19 @@ def weather_menu_reports(spark: SparkSession, tables_dir: str, choices: str = "1
         table = run_menu_choice(spark, tables_dir, choice)
         rows.append((choice, MENU_CHOICES[choice][0], table.count()))
     return spark.createDataFrame(rows, "choice string, result_table string, n_rows long")
+
+
+HOT_STREAK_AREAS_SQL = """
+WITH d AS (SELECT zip_code, city, CAST(updated_date AS DATE) AS day, max(temperature) AS max_temp
+           FROM weather_obs WHERE updated_date IS NOT NULL AND temperature IS NOT NULL
+           GROUP BY zip_code, city, CAST(updated_date AS DATE)),
+h AS (SELECT *, day - CAST(row_number() OVER (PARTITION BY zip_code, city ORDER BY day) AS INTEGER) AS run
+      FROM d WHERE max_temp > 83)
+SELECT zip_code, city, min(day) AS first_day, max(day) AS last_day, count(*) AS n_days, max(max_temp) AS peak_temp
+FROM h GROUP BY zip_code, city, run HAVING count(*) >= 3
+"""
+
+
+def hot_streak_areas(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Areas with daily maxima above 83 degrees on three or more consecutive days."""
+    return wx.hot_streaks(_obs(spark, tables_dir))

@@ -124,3 +124,13 @@ def test_movies_genres_and_ratings(spark):
     assert rated == [(1, "Adventure", 5)]
     top = [(r.rank, r.movie_id, r.n) for r in au.top_rated_movies(movies, ratings, "Adventure", 1, 5).collect()]
     assert top == [(1, 1, 2), (2, 2, 1)]
+
+
+def test_hot_streaks_need_consecutive_hot_days(spark):
+    # Made-up daily readings: a 3-day run, a 2-day run after a gap, a mild day between.
+    days = {1: 90.0, 2: 85.0, 3: 84.0, 4: 70.0, 5: 88.0, 6: 89.0, 8: 95.0}
+    rows = [("1", "a", t, T(2024, 1, d, 12, 0)) for d, t in days.items()] + [("1", "a", 60.0, T(2024, 1, 2, 1, 0))]
+    obs = spark.createDataFrame(rows, "zip_code string, city string, temperature float, updated_date timestamp_ntz")
+    got = [(r.first_day.day, r.last_day.day, r.n_days, r.peak_temp) for r in wx.hot_streaks(obs).collect()]
+    assert got == [(1, 3, 3, 90.0)]
+    assert wx.hot_streaks(obs, min_days=2).count() == 2
