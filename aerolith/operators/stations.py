@@ -134,3 +134,21 @@ def yearly_extremes(decoded: DataFrame) -> DataFrame:
         (-F.col("_hi.t")).alias("max_temp"),
         F.col("_hi.at").alias("max_at"),
     )
+
+
+def coverage_gaps(decoded: DataFrame) -> DataFrame:
+    """Per station, each year between its first and last year with a valid
+    reading that has no valid reading itself.
+
+    Years present are reduced to one row per station and year first; each
+    station then expands its own year range, and an anti-join keeps the missing
+    years, so the work follows the number of station-years, not readings.
+    """
+    present = (
+        decoded.where(is_valid_reading() & F.col("year").isNotNull())
+        .select("station_id", "year")
+        .distinct()
+    )
+    spans = present.groupBy("station_id").agg(F.min("year").alias("_lo"), F.max("year").alias("_hi"))
+    every = spans.select("station_id", F.explode(F.sequence("_lo", "_hi")).alias("year"))
+    return every.join(present, ["station_id", "year"], "left_anti")

@@ -230,3 +230,17 @@ FROM v WHERE year IS NOT NULL GROUP BY station_id, year
 def station_yearly_extremes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per station and year: lowest and highest valid temperature and when each was first seen."""
     return st.yearly_extremes(decoded_lines(spark, tables_dir))
+
+
+STATION_COVERAGE_GAPS_SQL = _PARSE_SQL + """
+, y AS (SELECT DISTINCT station_id, year FROM v WHERE year IS NOT NULL),
+s AS (SELECT station_id, min(year) AS lo, max(year) AS hi FROM y GROUP BY station_id),
+e AS (SELECT station_id, unnest(range(lo, hi + 1)) AS year FROM s)
+SELECT e.station_id, CAST(e.year AS INTEGER) AS year FROM e
+WHERE NOT EXISTS (SELECT 1 FROM y WHERE y.station_id = e.station_id AND y.year = e.year)
+"""
+
+
+def station_coverage_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Years without a valid reading inside each station's reporting span."""
+    return st.coverage_gaps(decoded_lines(spark, tables_dir))

@@ -64,3 +64,15 @@ def test_quality_summary_counts(spark):
     main = rows[("012345-99999", 1929)]
     assert (main.n_lines, main.n_valid, main.n_missing, main.n_malformed, main.n_bad_quality) == (4, 1, 1, 1, 1)
     assert rows[(None, None)].n_malformed == 1
+
+
+def test_coverage_gaps_list_missing_years_inside_each_span(spark):
+    lines = [
+        record(usaf="000001", when="190001010000"),
+        record(usaf="000001", when="190301010000"),
+        record(usaf="000001", when="190201010000", quality="3"),
+        record(usaf="000002", when="195001010000"),
+    ]
+    df = spark.createDataFrame([("f", i, l) for i, l in enumerate(lines)], "src_file string, line_no long, line string")
+    got = sorted((r.station_id, r.year) for r in st.coverage_gaps(st.decode_station_lines(df)).collect())
+    assert got == [("000001-99999", 1901), ("000001-99999", 1902)]
