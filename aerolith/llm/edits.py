@@ -38,8 +38,24 @@ def _last_row(pattern: str, text: str, anchored: bool) -> list[int]:
     return row
 
 
+def _shared(a: str, b: str) -> int:
+    """Length of the longest common start, by bisection."""
+    low, high = 0, min(len(a), len(b))
+    while low < high:
+        middle = (low + high + 1) // 2
+        if a[low:middle] == b[low:middle]:
+            low = middle
+        else:
+            high = middle - 1
+    return low
+
+
 def distance(a: str, b: str) -> int:
-    """Levenshtein distance of two strings."""
+    """Levenshtein distance of two strings. What they share at both ends costs nothing."""
+    start = _shared(a, b)
+    a, b = a[start:], b[start:]
+    end = _shared(a[::-1], b[::-1])
+    a, b = a[:len(a) - end], b[:len(b) - end]
     if len(a) > len(b):
         a, b = b, a
     return _last_row(a, b, True)[-1] if a else len(b)

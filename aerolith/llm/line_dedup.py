@@ -1,9 +1,9 @@
 """Lines that repeat across documents, exactly or with small edits.
 
-Lines are compared by their words alone. Each gets a 64-bit SimHash; like lines
-differ in few bits, so of four blocks of bits one is equal, which makes an
-equality join. Lines that are then verified by edit distance form groups, and one
-occurrence of each group stays in the corpus.
+Lines are compared by their words alone. Each gets a 64-bit SimHash of its pairs of
+adjacent words, which common words do not dominate, cut into three blocks. Lines whose hashes differ in one or two bits have an equal block, which makes
+an equality join; it also finds many lines that differ in more bits. Lines that are
+then verified by edit distance form groups, and one occurrence of each stays.
 """
 
 from __future__ import annotations
@@ -20,15 +20,16 @@ from aerolith.llm.hashing import BYTE_CODES, chunks, mix, word_hashes
 from aerolith.llm.linking import linked_groups
 from aerolith.llm.storage import Workspace
 
-MAX_BITS = 3
-BLOCK_BITS = 64 // (MAX_BITS + 1)
+BLOCKS = [(0, 21), (21, 21), (42, 22)]
+#: Hashes that differ in more bits belong to unlike lines, whatever block they share.
+MAX_BITS = 12
 
 _BLANKS = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 _CODES = np.where([chr(b).isdigit() and b < 128 for b in range(256)], BYTE_CODES[48], BYTE_CODES)
 
 
 def _majority(words: np.ndarray, starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """The bits that more than half of each line's word hashes have set.
+    """The bits that more than half of each line's hashes have set.
 
     Four 16-bit counters share an integer; lines with more words than one can count
     are counted bit by bit.
@@ -59,7 +60,9 @@ def fingerprints(lines: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         starts = np.cumsum(counts[filled]) - counts[filled]
         place = np.arange(len(words)) - np.repeat(starts, counts[filled])
         identity[filled] = mix(np.add.reduceat(mix(words + place.astype(np.uint64)), starts))
-        simhash[filled] = _majority(words, starts, counts[filled])
+        before = np.roll(words, 1)
+        before[starts] = 0
+        simhash[filled] = _majority(mix(before + mix(words)), starts, counts[filled])
     return identity, simhash, counts
 
 
@@ -90,8 +93,7 @@ def _bits_apart(left: str, right: str) -> Column:
 def _like_lines(texts: DataFrame, distinct: DataFrame, similarity: float, work: Workspace) -> DataFrame:
     """Groups (id, component) of different lines that are alike."""
     blocks = [
-        F.shiftrightunsigned("simhash", i * BLOCK_BITS).bitwiseAND(F.lit((1 << BLOCK_BITS) - 1)) + F.lit(i << BLOCK_BITS)
-        for i in range(MAX_BITS + 1)
+        F.shiftrightunsigned("simhash", first).bitwiseAND(F.lit((1 << size) - 1)) + F.lit(first << 32) for first, size in BLOCKS
     ]
     members = distinct.select(F.explode(F.array(*blocks)).alias("bucket"), "id", "simhash")
     close = members.alias("l").join(
@@ -123,8 +125,8 @@ def drop_repeated_lines(documents: DataFrame, work: Workspace, similarity: float
 
     Returns the documents with all their columns, ``text`` without the repeated lines,
     and ``removed``, the number of lines taken out. Lines are alike if their words are
-    equal, or if their SimHashes differ in at most three bits and edits of at most
-    1 - ``similarity`` of the longer line turn one into the other. The occurrence
+    equal, or if their SimHashes share a block and edits of at most 1 - ``similarity``
+    of the longer line turn one into the other. The occurrence
     with the smallest doc_id and line number stays. Lines without words and null
     texts are left as they are. Rows with equal doc_id and text are one document:
     they lose the same lines.
