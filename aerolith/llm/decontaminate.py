@@ -80,8 +80,9 @@ def _finders(benchmark: DataFrame, max_error: float, min_chars: int, block_chars
     chars = items.agg(F.sum(F.length("text"))).first()[0] or 0
     blocks = -(-chars // block_chars)
     for block in range(blocks):
-        part = items.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block)
-        yield ItemFinder([tuple(r) for r in part.sort("item_id", "text").collect()], max_error)
+        part = items.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block).sort("item_id", "text").collect()
+        if part:
+            yield ItemFinder([tuple(r) for r in part], max_error)
 
 
 def find_leaks(
