@@ -6,20 +6,13 @@ The folder holding ``sf0.001``, ``sf0.01`` and ``sf0.1`` comes from the
 
 from __future__ import annotations
 
-import math
 import os
 import tempfile
-from collections import Counter
 
-import duckdb
 import pytest
 
 from aerolith.session import RESULTS_CONF, build_session
 
-TABLES = [
-    "zip_list", "api_responses", "weather_msgs", "weather_obs", "station_lines", "text_lines",
-    "members", "page_visits", "movies", "ratings", "staff_records", "stock_quotes",
-]
 
 
 def _worker_path() -> None:
@@ -53,28 +46,3 @@ def data_root() -> str:
 @pytest.fixture(scope="session")
 def tables(data_root) -> str:
     return os.path.join(data_root, "sf0.01")
-
-
-def normalize(value):
-    if isinstance(value, float):
-        return "nan" if math.isnan(value) else float(f"{value:.5g}")
-    return value
-
-
-def as_bag(rows) -> Counter:
-    return Counter(tuple(normalize(v) for v in row) for row in rows)
-
-
-def duck_rows(tables_dir: str, sql: str):
-    con = duckdb.connect()
-    con.execute("SET TimeZone='UTC'")
-    for t in TABLES:
-        path = os.path.join(tables_dir, f"{t}.parquet")
-        if os.path.exists(path):
-            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
-    return con.execute(sql).fetchall()
-
-
-def assert_same_rows(df, tables_dir: str, sql: str) -> None:
-    got, want = as_bag(df.collect()), as_bag(duck_rows(tables_dir, sql))
-    assert got == want, (list((got - want).items())[:3], list((want - got).items())[:3])

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from aerolith.plans import weather_reports as wr
-from conftest import assert_same_rows, duck_rows
+from sql_rows import assert_same_rows, duck_rows
 
 
 def test_batch_reports_build_tables_views_and_top_ten(spark, tables):
