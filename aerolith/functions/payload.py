@@ -69,9 +69,24 @@ READING_SCHEMA = T.StructType(
 )
 
 
+# A decimal number written as text.
+_NUMBER = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
+
+
+def parse_whole_json(text: Column) -> Column:
+    """``text`` as VARIANT; null unless it is one JSON value with nothing after it.
+
+    Spark's parser stops behind the first value. Inside brackets, text that follows
+    makes the array invalid or longer than one element.
+    """
+    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    values = F.try_variant_get(wrapped, "$", "array<variant>")
+    return F.when(F.size(values) == 1, F.get(values, F.lit(0)))
+
+
 def is_json_object(body: Column) -> Column:
     """True when ``body`` is well-formed JSON whose top level is an object."""
-    return F.ltrim(body).startswith("{") & F.try_parse_json(body).isNotNull()
+    return F.coalesce(F.schema_of_variant(parse_whole_json(body)).startswith("OBJECT"), F.lit(False))
 
 
 def parse_payload(body: Column) -> Column:
@@ -92,7 +107,7 @@ def parsed_message(value: Column) -> Column:
     Compute it once as a column and pass it to ``message_reject_reason`` and
     ``message_readings``, so each message is parsed a single time.
     """
-    return F.try_parse_json(value)
+    return parse_whole_json(value)
 
 
 def _elements(parsed: Column) -> Column:
@@ -106,7 +121,7 @@ def _is_object(e: Column) -> Column:
 def _bad_temp(e: Column) -> Column:
     temp = F.variant_get(e, "$.temp", "variant")
     is_text = F.schema_of_variant(temp) == "STRING"
-    return is_text & F.try_variant_get(e, "$.temp", "double").isNull()
+    return is_text & ~F.try_variant_get(e, "$.temp", "string").rlike(_NUMBER)
 
 
 def message_reject_reason(value: Column, parsed: Column | None = None) -> Column:

@@ -14,7 +14,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # yyyy-MM-dd HH:mm:ss, digits only, nothing before or after.
-_DASHED = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})$"
+_DASHED = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):([0-5]\d)$"
 # yyyyMMddHHmm, as in fixed-width station records.
 _COMPACT = r"^(\d{4})(\d{2})(\d{2})(\d{2})(\d{2})$"
 

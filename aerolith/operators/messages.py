@@ -247,12 +247,13 @@ def value_digest(value: Column) -> Column:
 
 
 def first_copies(messages: DataFrame) -> DataFrame:
-    """Only the first delivery (smallest offset) of each ``(msg_key, msg_value)``;
+    """Only the first delivery (smallest offset, then partition) of each ``(msg_key, msg_value)``;
     null keys equal each other. Copies are grouped on the value's digest, so the
     shuffle carries 32 bytes per message instead of the message text."""
-    digests = messages.select("msg_offset", "msg_key", value_digest(F.col("msg_value")).alias("_digest"))
-    firsts = digests.groupBy("msg_key", "_digest").agg(F.min("msg_offset").alias("msg_offset"))
-    return messages.join(firsts.select("msg_offset"), "msg_offset", "left_semi")
+    place = F.struct("msg_offset", "msg_partition").alias("_place")
+    digests = messages.select(place, "msg_key", value_digest(F.col("msg_value")).alias("_digest"))
+    firsts = digests.groupBy("msg_key", "_digest").agg(F.min("_place").alias("_place"))
+    return messages.join(firsts.select("_place.*"), ["msg_offset", "msg_partition"], "left_semi")
 
 
 def normalize_readings(readings: DataFrame) -> DataFrame:

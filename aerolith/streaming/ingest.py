@@ -76,7 +76,6 @@ def ingest_first_copies(
     files_per_batch: int | None = None,
     kafka_servers: str | None = None,
     available_now: bool = True,
-    redelivery_window: int | None = None,
 ) -> DataFrame:
     """Ingest that lands each distinct ``(msg_key, msg_value)`` once.
 
@@ -84,19 +83,18 @@ def ingest_first_copies(
     in an earlier batch is decoded. Seen messages are kept as ``(msg_key,
     value_hash)`` in ``<out_root>/seen``; rows go to ``<out_root>/rows``. Both are
     written per batch and replaced on a rerun, so restarts repeat nothing.
-    With ``redelivery_window`` only that many earlier batches are compared
-    against (the state folders are partitioned by batch, so older ones are pruned
-    from the scan); by default every earlier batch is.
+    Offsets repeat across partitions, so a message is known by both.
     """
     seen_root, rows_root = f"{out_root}/seen", f"{out_root}/rows"
 
     def land(batch: DataFrame, batch_id: int) -> None:
-        hashed = batch.withColumn("value_hash", value_digest(F.col("msg_value")))
+        place = F.struct("msg_offset", "msg_partition")
+        hashed = batch.withColumn("value_hash", value_digest(F.col("msg_value"))).withColumn("msg_place", place)
         firsts = bt.first_seen(
-            spark, hashed, batch_id, ["msg_key", "value_hash"], "msg_offset", seen_root,
-            "msg_key string, value_hash string, msg_offset long", redelivery_window,
+            spark, hashed, batch_id, ["msg_key", "value_hash"], "msg_place", seen_root,
+            "msg_key string, value_hash string, msg_place struct<msg_offset: long, msg_partition: int>",
         )
-        kept = batch.join(firsts.select("msg_offset"), "msg_offset", "left_semi")
+        kept = batch.join(firsts.select("msg_place.*"), ["msg_offset", "msg_partition"], "left_semi")
         bt.write_batch(unpack_messages(kept), rows_root, batch_id)
 
     stream = message_stream(spark, source, kafka_servers, files_per_batch)

@@ -84,7 +84,7 @@ def test_pack_then_unpack_gives_the_readings_back(spark):
 def test_first_copies_keep_smallest_offset_and_null_keys_match(spark):
     rows = [(1, None, "[]"), (2, None, "[]"), (3, "a", "[]"), (4, "a", "[1]")]
     df = spark.createDataFrame(rows, "msg_offset long, msg_key string, msg_value string")
-    assert sorted(r.msg_offset for r in msg.first_copies(df).collect()) == [1, 3, 4]
+    assert sorted(r.msg_offset for r in msg.first_copies(df.withColumn("msg_partition", F.lit(0))).collect()) == [1, 3, 4]
 
 
 def test_payload_fields_of_the_wrong_json_type_are_null(spark):
