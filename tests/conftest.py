@@ -14,7 +14,6 @@ import pytest
 from aerolith.session import RESULTS_CONF, build_session
 
 
-
 def _worker_path() -> None:
     """Let Python workers import the repository and test modules (fakes passed to tasks)."""
     here = os.path.dirname(os.path.abspath(__file__))
