@@ -157,6 +157,19 @@ def failed_key_suppression(responses: DataFrame, banned: Callable[[Column], Colu
     return spread.join(sweeps, "_seq", "inner").select("sweep_id", "zipcode", "first_failed_sweep")
 
 
+def replayed_requests(responses: DataFrame, keys: DataFrame, banned: Callable[[Column], Column] = bans_key) -> DataFrame:
+    """The stored responses that sweeps over the listed ``keys`` (zipcode) would get.
+
+    A sweep asks for each listed key once, whose first stored response answers it, and
+    skips keys that failed in an earlier sweep.
+    """
+    asked = responses.join(keys.select("zipcode").distinct(), "zipcode", "left_semi")
+    once = asked.groupBy("sweep_id", "zipcode").agg(F.min("request_id").alias("request_id"))
+    answers = asked.join(once, ["sweep_id", "zipcode", "request_id"], "left_semi").dropDuplicates(["sweep_id", "zipcode"])
+    allowed = answers.join(first_failures(responses, banned), "zipcode", "left")
+    return allowed.where("first_failed_sweep is null or sweep_id <= first_failed_sweep").drop("first_failed_sweep")
+
+
 def request_chunks(responses: DataFrame, chunk_size: int = CHUNK_SIZE) -> DataFrame:
     """``request_id, sweep_id, chunk_no``: requests numbered from 0 in
     ``request_id`` order within each sweep, cut into chunks of ``chunk_size``."""

@@ -106,48 +106,46 @@ def top_cities(city_means: DataFrame, k: int = 10) -> DataFrame:
 def daily_area_avg(obs: DataFrame, day: str | dt.date | None = None) -> DataFrame:
     """Mean temperature and row count per area on one calendar day.
 
-    Without ``day`` the latest calendar date in the table is used; it comes from a
-    one-row aggregate that is broadcast to the join (its size is fixed at one row).
-    That aggregate's scan reads only the timestamp column.
+    Without ``day`` the latest calendar date in the table is used, read beforehand from
+    the timestamp column alone. Either way the day's bounds are literals that reach
+    the Parquet scan, which skips row groups of other days.
     """
-    dated = obs.withColumn("_day", F.to_date("updated_date"))
     if day is None:
-        target = dated.agg(F.max("_day").alias("_day"))
-        kept = dated.join(F.broadcast(target), "_day", "inner")
-    else:
-        start = dt.datetime.combine(dt.date.fromisoformat(str(day)), dt.time())
-        end = start + dt.timedelta(days=1)
-        kept = dated.where(
-            (F.col("updated_date") >= ntz_literal(start)) & (F.col("updated_date") < ntz_literal(end))
-        )
+        latest = obs.agg(F.max("updated_date")).first()[0]
+        day = latest.date() if latest else dt.date.min
+    start = dt.datetime.combine(dt.date.fromisoformat(str(day)), dt.time())
+    end = start + dt.timedelta(days=1)
+    kept = obs.where((F.col("updated_date") >= ntz_literal(start)) & (F.col("updated_date") < ntz_literal(end)))
     return kept.groupBy(*AREA).agg(
         F.avg(F.col("temperature").cast("double")).alias("avgTemp"),
         F.count(F.lit(1)).alias("n_rows"),
     )
 
 
-def latest_area_temperature(obs: DataFrame) -> DataFrame:
+def latest_area_times(obs: DataFrame) -> DataFrame:
+    """The latest reading time of every area: ``latest_zip, latest_city, latest``."""
+    areas = obs.where(F.col("updated_date").isNotNull()).groupBy(*AREA).agg(F.max("updated_date").alias("latest"))
+    return areas.toDF("latest_zip", "latest_city", "latest")
+
+
+def latest_area_temperature(obs: DataFrame, latest: DataFrame | None = None) -> DataFrame:
     """Per area: the latest reading time, the summed temperature of the rows tied
     at it (a repeated row adds twice) and how many rows tie.
 
-    Written as two partial-aggregating steps instead of a window over each area:
-    first one row per ``(area, second)``, then ``max_by`` over those. A dominant
-    ZIP is therefore never held by a single task.
+    ``latest`` is a stored result of ``latest_area_times``. It has one row per area,
+    so while its files are small Spark broadcasts it and the readings are not
+    shuffled; beyond that size Spark picks a shuffled join by itself.
     """
-    per_second = (
-        obs.where(F.col("updated_date").isNotNull())
-        .groupBy(*AREA, "updated_date")
-        .agg(
-            F.sum(F.col("temperature").cast("double")).alias("_sum"),
-            F.count(F.lit(1)).alias("_n"),
-        )
+    latest = latest_area_times(obs) if latest is None else latest
+    tied = obs.join(
+        latest,
+        F.col("zip_code").eqNullSafe(F.col("latest_zip"))
+        & F.col("city").eqNullSafe(F.col("latest_city"))
+        & (F.col("updated_date") == F.col("latest")),
     )
-    # One row per (area, second), so both max_by pick the same row; primitive
-    # values keep the step a hash aggregate (a struct value would force a sort).
-    return per_second.groupBy(*AREA).agg(
-        F.max("updated_date").alias("latest"),
-        F.max_by("_sum", "updated_date").alias("temperature"),
-        F.max_by("_n", "updated_date").alias("n_tied"),
+    return tied.groupBy(*AREA, "latest").agg(
+        F.sum(F.col("temperature").cast("double")).alias("temperature"),
+        F.count(F.lit(1)).alias("n_tied"),
     )
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerolith.operators import weather as wx
-from aerolith.session import read_table, run_dir
+from aerolith.session import materialize, read_table, run_dir
 from aerolith.sinks.catalog import day_partitioned_table, replace_table, replace_view
 
 OBSERVATIONS = "weather_obs"
@@ -165,7 +165,9 @@ GROUP BY m.zip_code, m.city, m.latest
 
 def latest_area_temperature(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Dashboard live view: temperature at each area's latest reading time."""
-    return wx.latest_area_temperature(_obs(spark, tables_dir))
+    obs = _obs(spark, tables_dir)
+    latest = materialize(wx.latest_area_times(obs), run_dir(spark, "latest_area_times"))
+    return wx.latest_area_temperature(obs, latest)
 
 
 AREA_DAILY_SUMMARY_SQL = """

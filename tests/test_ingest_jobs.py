@@ -15,11 +15,17 @@ def test_replayed_sweeps_publish_the_allowed_readings(spark, data_root):
     packed = ingest_jobs.weather_poll_sweep(spark, tables)
     as_topic = packed.withColumn("msg_offset", F.monotonically_increasing_id())
     got = msg.unpack_messages(as_topic).select("zip_code", "city", "temperature", "updated_date")
-    responses = spark.read.parquet(f"{tables}/api_responses.parquet")
-    keys = spark.read.parquet(f"{tables}/zip_list.parquet").select("zipcode").distinct()
-    banned = msg.failed_key_suppression(responses).select("sweep_id", "zipcode")
-    allowed = responses.join(keys, "zipcode", "left_semi").join(banned, ["sweep_id", "zipcode"], "left_anti")
-    want = msg.fetch_observations(allowed).select("zip_code", "city", "temperature", "updated_date")
+    responses = sorted(spark.read.parquet(f"{tables}/api_responses.parquet").collect(), key=lambda r: r.request_id)
+    listed = {r.zipcode for r in spark.read.parquet(f"{tables}/zip_list.parquet").collect()}
+    failed, answers = {}, {}
+    for r in responses:
+        if r.status not in (None, 200):
+            failed[r.zipcode] = min(r.sweep_id, failed.get(r.zipcode, r.sweep_id))
+        if r.zipcode in listed:
+            answers.setdefault((r.sweep_id, r.zipcode), r.request_id)
+    asked = [request for (sweep, key), request in answers.items() if sweep <= failed.get(key, sweep)]
+    stored = ingest_jobs.fetch_observations(spark, tables)
+    want = stored.where(F.col("request_id").isin(asked)).select("zip_code", "city", "temperature", "updated_date")
     assert sorted(got.collect(), key=repr) == sorted(want.collect(), key=repr)
     assert packed.agg(F.max("n_readings")).first()[0] <= msg.CHUNK_SIZE
 
@@ -31,3 +37,14 @@ def test_message_pack_unpacks_to_the_observations(spark, data_root):
     got = msg.unpack_messages(as_topic).select("zip_code", "city", "temperature", "updated_date")
     want = ingest_jobs.fetch_observations(spark, tables).select("zip_code", "city", "temperature", "updated_date")
     assert sorted(got.collect(), key=repr) == sorted(want.collect(), key=repr)
+
+
+def test_a_sweep_asks_for_each_listed_key_once_until_it_fails(spark):
+    rows = [
+        (1, 1, "10001", 200), (2, 1, "10001", 200), (3, 1, "10002", 404), (4, 1, "10003", None), (5, 1, "99999", 200),
+        (6, 2, "10001", 200), (6, 2, "10001", 200), (7, 2, "10002", 200), (8, 2, "10003", 200), (9, 2, None, 200),
+    ]
+    responses = spark.createDataFrame(rows, "request_id long, sweep_id long, zipcode string, status int")
+    keys = spark.createDataFrame([("10001",), ("10001",), ("10002",), ("10003",), (None,)], "zipcode string")
+    got = sorted(r.request_id for r in msg.replayed_requests(responses, keys).collect())
+    assert got == [1, 3, 4, 6, 8]

@@ -27,3 +27,15 @@ def test_reports_aggregate_before_the_shuffle(spark, tables):
     obs = spark.read.parquet(f"{tables}/weather_obs.parquet")
     plan = plan_text(wx.latest_area_temperature(obs))
     assert "partial_max" in plan and "SortAggregate" not in plan
+
+
+def test_stored_latest_times_spare_the_readings_a_shuffle(spark, tables, tmp_path):
+    obs = spark.read.parquet(f"{tables}/weather_obs.parquet")
+    wx.latest_area_times(obs).write.parquet(str(tmp_path / "latest"))
+    plan = plan_text(wx.latest_area_temperature(obs, spark.read.parquet(str(tmp_path / "latest"))))
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_latest_day_reaches_the_scan(spark, tables):
+    plan = plan_text(wx.daily_area_avg(spark.read.parquet(f"{tables}/weather_obs.parquet")))
+    assert "GreaterThanOrEqual(updated_date," in plan and "LessThan(" in plan
