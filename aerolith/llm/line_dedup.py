@@ -1,9 +1,10 @@
 """Lines that repeat across documents, exactly or with small edits.
 
 Lines are compared by their words alone. Each gets a 64-bit SimHash of its pairs of
-adjacent words, which common words do not dominate, cut into three blocks. Lines whose hashes differ in one or two bits have an equal block, which makes
-an equality join; it also finds many lines that differ in more bits. Lines that are
-then verified by edit distance form groups, and one occurrence of each stays.
+adjacent words, which common words do not dominate, cut into three blocks. Lines whose
+hashes differ in one or two bits have an equal block, which makes an equality join; it
+also finds many lines that differ in more bits. Lines that are then verified by edit
+distance form groups, and one occurrence of each stays.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 
 from aerolith.llm.edits import distance
 from aerolith.llm.hashing import BYTE_CODES, chunks, mix, word_hashes
-from aerolith.llm.linking import linked_groups
+from aerolith.llm.linking import likely_rows, linked_groups
 from aerolith.llm.storage import Workspace
 
 BLOCKS = [(0, 21), (21, 21), (42, 22)]
@@ -95,7 +96,7 @@ def _like_lines(texts: DataFrame, distinct: DataFrame, similarity: float, work:
     blocks = [
         F.shiftrightunsigned("simhash", first).bitwiseAND(F.lit((1 << size) - 1)) + F.lit(first << 32) for first, size in BLOCKS
     ]
-    members = distinct.select(F.explode(F.array(*blocks)).alias("bucket"), "id", "simhash")
+    members = distinct.select("id", "simhash", F.explode(F.array(*blocks)).alias("bucket"))
     close = members.alias("l").join(
         members.alias("r"),
         (F.col("l.bucket") == F.col("r.bucket")) & (F.col("l.id") != F.col("r.id")) & _bits_apart("l", "r"),
@@ -106,7 +107,7 @@ def _like_lines(texts: DataFrame, distinct: DataFrame, similarity: float, work:
         distinct.join(close.select("id").distinct(), "id", "left_semi").select("id", "simhash", "first.doc", "first.line_no")
     )
     wanted = work.save(marks.groupBy("doc").agg(F.collect_list(F.struct("id", "simhash", "line_no")).alias("wanted")))
-    found = texts.join(wanted, "doc").dropDuplicates(["doc"]).select(F.explode("wanted").alias("w"), F.split("text", "\n").alias("lines"))
+    found = likely_rows(texts, wanted, "doc").join(wanted, "doc").dropDuplicates(["doc"]).select(F.explode("wanted").alias("w"), F.split("text", "\n").alias("lines"))
     words = F.trim(F.regexp_replace(F.lower(F.get("lines", F.col("w.line_no"))), r"[\x00-\x2f\x3a-\x40\x5b-\x60\x7b-\x7f]+", " "))
     lines = work.save(found.select("w.id", "w.simhash", words.alias("line")))
     edits = F.pandas_udf(_edits, "int")
@@ -134,18 +135,18 @@ def drop_repeated_lines(documents: DataFrame, work: Workspace, similarity: float
     keyed = documents.drop("removed").withColumn("_doc", F.xxhash64("doc_id", "text"))
     texts = keyed.where("text is not null").select(F.col("_doc").alias("doc"), "doc_id", "text")
     lines = work.save(texts.mapInPandas(_lines, "doc long, doc_id long, line_no int, id long, simhash long"))
-    place = F.struct("doc_id", "line_no", "doc").alias("place")
+    place = F.struct("doc_id", "line_no", "doc")
     distinct = work.save(
-        lines.groupBy("id").agg(F.min(place).alias("first"), F.max(place).alias("last"), F.first("simhash").alias("simhash"))
+        lines.groupBy("id").agg(F.min(place).alias("first"), F.count("*").alias("times"), F.first("simhash").alias("simhash"))
     )
     groups = _like_lines(texts.select("doc", "text"), distinct, similarity, work)
     grouped = distinct.join(groups, "id")
     keep = work.save(grouped.groupBy("component").agg(F.min("first").alias("keep")))
     stays = work.save(
-        distinct.join(groups, "id", "left_anti").where("first <> last").select("id", F.col("first").alias("keep"))
+        distinct.join(groups, "id", "left_anti").where("times > 1").select("id", F.col("first").alias("keep"))
         .unionByName(grouped.join(keep, "component").select("id", "keep"))
     )
-    repeats = lines.select("id", "doc", "line_no", place).join(stays, "id").where(~F.col("place").eqNullSafe(F.col("keep")))
+    repeats = lines.drop("simhash").join(stays, "id").where(~place.eqNullSafe(F.col("keep")))
     gone = work.save(repeats.groupBy(F.col("doc").alias("_doc")).agg(F.collect_set("line_no").alias("_gone")))
     left = F.filter(F.split("text", "\n"), lambda line, i: ~F.array_contains("_gone", i))
     return keyed.join(gone, "_doc", "left").withColumns({

@@ -16,6 +16,20 @@ from pyspark.sql import functions as F
 from aerolith.llm.storage import Workspace
 
 MAX_ROUNDS = 60
+MAP_WORDS = 1 << 18
+
+
+def likely_rows(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+    """Rows whose ``key``, a 64-bit hash, is among ``keys``, and a few others.
+
+    Worth its pass before a join of long rows with few keys, as the others need not be
+    shuffled. The keys are marked in a bitmap of at most ``MAP_WORDS`` 64-bit words, so
+    what is broadcast stays under 10 MB; with more keys than bits it lets most rows pass.
+    """
+    slot = F.pmod(F.col(key), F.lit(64 * MAP_WORDS)).cast("int")
+    word, bit = F.shiftright(slot, 6), F.call_function("shiftleft", F.lit(1).cast("long"), slot.bitwiseAND(F.lit(63)))
+    marks = keys.select(word.alias("_word"), bit.alias("_bit")).groupBy("_word").agg(F.bit_or("_bit").alias("_bits"))
+    return rows.join(F.broadcast(marks), (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bit) != 0), "left_semi")
 
 
 def connected_components(edges: DataFrame, work: Workspace) -> DataFrame:

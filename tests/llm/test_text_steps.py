@@ -6,6 +6,7 @@ import os
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from aerolith.llm.decontaminate import drop_leaks, find_leaks
 from aerolith.llm.edits import distance, find
@@ -13,6 +14,7 @@ from aerolith.llm.language_id import identify_language, learn_languages
 from aerolith.llm.license_scan import find_licenses, match_licenses
 from aerolith.llm.license_texts import LICENSE_TEXTS
 from aerolith.llm.line_dedup import drop_repeated_lines
+from aerolith.llm.linking import likely_rows
 from aerolith.llm.minhash import group_near_duplicates, keep_one_per_group
 from aerolith.llm.pieces import PieceModel, apply_changes, decode_pieces, encode_pieces
 from aerolith.llm.storage import Workspace
@@ -96,6 +98,15 @@ def test_line_dedup_keeps_one_of_each_group(spark):
     assert drop_repeated_lines(documents(spark, []), Workspace(spark, "test")).count() == 0
 
 
+def test_likely_rows_hold_all_keys_and_few_others(spark):
+    rows = spark.range(5000).select(F.xxhash64("id").alias("key"), "id")
+    keys = rows.where("id % 50 = 0").select("key")
+    found = [r.id for r in likely_rows(rows, keys, "key").collect()]
+    assert len(found) == len(set(found)) < 200
+    assert set(range(0, 5000, 50)) <= set(found)
+    assert likely_rows(rows, keys.limit(0), "key").count() == 0
+
+
 def test_near_duplicates_form_groups(spark):
     base, other = words(5, 200), words(6, 200)
     changed = base[:100] + ["changed"] + base[101:]
