@@ -146,7 +146,7 @@ def drop_repeated_lines(documents: DataFrame, work: Workspace, similarity: float
         distinct.join(groups, "id", "left_anti").where("times > 1").select("id", F.col("first").alias("keep"))
         .unionByName(grouped.join(keep, "component").select("id", "keep"))
     )
-    repeats = lines.drop("simhash").join(stays, "id").where(~place.eqNullSafe(F.col("keep")))
+    repeats = likely_rows(lines.drop("simhash"), stays, "id").join(stays, "id").where(~place.eqNullSafe(F.col("keep")))
     gone = work.save(repeats.groupBy(F.col("doc").alias("_doc")).agg(F.collect_set("line_no").alias("_gone")))
     left = F.filter(F.split("text", "\n"), lambda line, i: ~F.array_contains("_gone", i))
     return keyed.join(gone, "_doc", "left").withColumns({
