@@ -1,14 +1,15 @@
 """Lines that repeat across documents, exactly or with small edits.
 
-Lines are compared by their words alone. Each gets a 64-bit SimHash of its pairs of
-adjacent words, which common words do not dominate, cut into three blocks. Lines whose
-hashes differ in one or two bits have an equal block, which makes an equality join; it
-also finds many lines that differ in more bits. Lines that are then verified by edit
-distance form groups, and one occurrence of each stays.
+Lines are compared by their words alone. MinHashes of a line's words, several to a band,
+put lines that share most words into a common bucket, which makes an equality join. One
+edit changes a large share of a line of few words, so such lines are also bucketed by
+runs of three bytes. Lines that are then verified by edit distance form groups, and one
+occurrence of each stays.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,12 +22,17 @@ from aerolith.llm.hashing import BYTE_CODES, chunks, mix, word_hashes
 from aerolith.llm.linking import likely_rows, linked_groups
 from aerolith.llm.storage import Workspace
 
-BLOCKS = [(0, 21), (21, 21), (42, 22)]
-#: Hashes that differ in more bits belong to unlike lines, whatever block they share.
-MAX_BITS = 12
+BANDS = 12
+#: MinHashes that a band joins. Lines that share 80 % of their words miss all bands once in 40 cases.
+WORDS_PER_BAND, RUNS_PER_BAND = 6, 5
+#: Lines with fewer words are bucketed by runs of bytes too.
+FEW_WORDS = 16
+#: SimHashes of like lines with more words differ in about 10 bits, those of unlike lines in 32.
+MAX_BITS = 22
 
 _BLANKS = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 _CODES = np.where([chr(b).isdigit() and b < 128 for b in range(256)], BYTE_CODES[48], BYTE_CODES)
+_BREAKS = r"[\x00-\x2f\x3a-\x40\x5b-\x60\x7b-\x7f]+"
 
 
 def _majority(words: np.ndarray, starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
@@ -49,22 +55,49 @@ def _majority(words: np.ndarray, starts: np.ndarray, counts: np.ndarray) -> np.n
     return out
 
 
-def fingerprints(lines: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Identity, SimHash and number of words of each lower-case line.
+def _bands(hashes: np.ndarray, starts: np.ndarray, size: int) -> np.ndarray:
+    """A key per line and band, equal for lines with the same ``size`` MinHashes."""
+    keys = np.zeros((len(starts), BANDS), dtype=np.uint64)
+    factors = mix(np.arange(1, BANDS * size + 1)) | np.uint64(1)
+    for i, factor in enumerate(factors):
+        keys[:, i % BANDS] = mix(keys[:, i % BANDS] + np.minimum.reduceat(hashes * factor, starts))
+    return keys.astype(np.uint32).view(np.int32)
 
-    Two lines have one identity if their words are equal; digits count as equal.
+
+def _runs(lines: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all runs of three bytes of lines with words, and where each line's start."""
+    plain = [f" {re.sub(_BREAKS, ' ', line).strip()} ".encode("utf-8", "surrogatepass") for line in lines]
+    data = np.frombuffer(b"".join(plain), dtype=np.uint8).astype(np.uint64)
+    ends = np.cumsum([len(line) for line in plain])
+    whole = np.ones(len(data), dtype=bool)
+    whole[ends - 1] = whole[ends - 2] = False
+    at = np.flatnonzero(whole)
+    runs = mix(data[at] + (data[at + 1] << np.uint64(8)) + (data[at + 2] << np.uint64(16)) + np.uint64(1 << 24))
+    return runs, np.searchsorted(at, np.concatenate([[0], ends[:-1]]))
+
+
+def fingerprints(lines: list[str]) -> tuple[np.ndarray, np.ndarray, list[np.ndarray], np.ndarray]:
+    """Identity, SimHash, bucket keys and number of words of each lower-case line.
+
+    Two lines have one identity if their words are equal; digits count as equal. The keys of a line with few
+    words are twice as many.
     """
     words, counts = word_hashes(lines, _BLANKS, _CODES)
     filled = np.flatnonzero(counts)
     identity, simhash = np.zeros(len(lines), dtype=np.uint64), np.zeros(len(lines), dtype=np.uint64)
+    keys = [np.zeros(0, dtype=np.int32)] * len(lines)
     if len(filled):
         starts = np.cumsum(counts[filled]) - counts[filled]
         place = np.arange(len(words)) - np.repeat(starts, counts[filled])
         identity[filled] = mix(np.add.reduceat(mix(words + place.astype(np.uint64)), starts))
-        before = np.roll(words, 1)
-        before[starts] = 0
-        simhash[filled] = _majority(mix(before + mix(words)), starts, counts[filled])
-    return identity, simhash, counts
+        simhash[filled] = _majority(words, starts, counts[filled])
+        for i, own in zip(filled, _bands(words, starts, WORDS_PER_BAND)):
+            keys[i] = own
+        few = filled[counts[filled] < FEW_WORDS]
+        if len(few):
+            for i, own in zip(few, _bands(*_runs([lines[i] for i in few]), RUNS_PER_BAND)):
+                keys[i] = np.concatenate([keys[i], own])
+    return identity, simhash, keys, counts
 
 
 def _lines(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -73,13 +106,14 @@ def _lines(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for start, end in chunks(texts):
             split = [text.lower().split("\n") for text in texts[start:end]]
             sizes = [len(lines) for lines in split]
-            identity, simhash, words = fingerprints([line for lines in split for line in lines])
+            identity, simhash, keys, words = fingerprints([line for lines in split for line in lines])
             number = np.concatenate([np.arange(n, dtype=np.int32) for n in sizes])
             rows = pd.DataFrame({
                 "doc": np.repeat(batch["doc"].to_numpy()[start:end], sizes),
                 "doc_id": np.repeat(batch["doc_id"].astype("Int64").array[start:end], sizes),
-                "line_no": number, "id": identity.view(np.int64), "simhash": simhash.view(np.int64),
+                "line_no": number, "id": identity.view(np.int64), "simhash": pd.array(simhash.view(np.int64), dtype="Int64"), "keys": keys,
             })
+            rows.loc[words < FEW_WORDS, "simhash"] = pd.NA
             yield rows[words > 0]
 
 
@@ -87,38 +121,40 @@ def _edits(left: pd.Series, right: pd.Series) -> pd.Series:
     return pd.Series([distance(a, b) for a, b in zip(left, right)], dtype="int32")
 
 
-def _bits_apart(left: str, right: str) -> Column:
-    return F.bit_count(F.col(f"{left}.simhash").bitwiseXOR(F.col(f"{right}.simhash"))) <= MAX_BITS
+def _may_link(left: str, right: str) -> Column:
+    """Lines with few words have no SimHash and may be like any other."""
+    apart = F.bit_count(F.col(f"{left}.simhash").bitwiseXOR(F.col(f"{right}.simhash")))
+    return F.coalesce(apart <= MAX_BITS, F.lit(True))
 
 
 def _like_lines(texts: DataFrame, distinct: DataFrame, similarity: float, work: Workspace) -> DataFrame:
     """Groups (id, component) of different lines that are alike."""
-    blocks = [
-        F.shiftrightunsigned("simhash", first).bitwiseAND(F.lit((1 << size) - 1)) + F.lit(first << 32) for first, size in BLOCKS
-    ]
-    members = distinct.select("id", "simhash", F.explode(F.array(*blocks)).alias("bucket"))
+    members = distinct.select("id", "simhash", F.posexplode("keys").alias("band", "key")).select(
+        "id", "simhash", (F.shiftleft(F.col("band").cast("long"), 32) + F.col("key")).alias("bucket")
+    )
     close = members.alias("l").join(
         members.alias("r"),
-        (F.col("l.bucket") == F.col("r.bucket")) & (F.col("l.id") != F.col("r.id")) & _bits_apart("l", "r"),
+        (F.col("l.bucket") == F.col("r.bucket")) & (F.col("l.id") != F.col("r.id")) & _may_link("l", "r"),
         "left_semi",
     )
     close = work.save(close)
     marks = work.save(
-        distinct.join(close.select("id").distinct(), "id", "left_semi").select("id", "simhash", "first.doc", "first.line_no")
+        distinct.join(close.select("id").distinct(), "id", "left_semi").select("id", "first.doc", "first.line_no")
     )
-    wanted = work.save(marks.groupBy("doc").agg(F.collect_list(F.struct("id", "simhash", "line_no")).alias("wanted")))
+    wanted = work.save(marks.groupBy("doc").agg(F.collect_list(F.struct("id", "line_no")).alias("wanted")))
     found = likely_rows(texts, wanted, "doc").join(wanted, "doc").dropDuplicates(["doc"]).select(F.explode("wanted").alias("w"), F.split("text", "\n").alias("lines"))
-    words = F.trim(F.regexp_replace(F.lower(F.get("lines", F.col("w.line_no"))), r"[\x00-\x2f\x3a-\x40\x5b-\x60\x7b-\x7f]+", " "))
-    lines = work.save(found.select("w.id", "w.simhash", words.alias("line")))
+    words = F.trim(F.regexp_replace(F.lower(F.get("lines", F.col("w.line_no"))), _BREAKS, " "))
+    lines = work.save(found.select("w.id", words.alias("line")))
     edits = F.pandas_udf(_edits, "int")
 
     def measure(pairs: DataFrame) -> DataFrame:
-        left, right = lines.toDF("a", "_sa", "_a"), lines.toDF("b", "_sb", "_b")
-        both = pairs.join(left, "a").join(right, "b").where(F.bit_count(F.col("_sa").bitwiseXOR(F.col("_sb"))) <= MAX_BITS)
-        scored = both.select("a", "b", edits("_a", "_b").cast("double").alias("distance"), F.greatest(F.length("_a"), F.length("_b")).alias("_n"))
+        both = pairs.join(lines.toDF("a", "_a"), "a").join(lines.toDF("b", "_b"), "b")
+        both = both.withColumn("_n", F.greatest(F.length("_a"), F.length("_b")))
+        both = both.where(F.abs(F.length("_a") - F.length("_b")) <= (1 - similarity) * F.col("_n"))
+        scored = both.select("a", "b", edits("_a", "_b").cast("double").alias("distance"), "_n")
         return scored.withColumn("linked", F.col("distance") <= (1 - similarity) * F.col("_n")).drop("_n")
 
-    return linked_groups(close, measure, _bits_apart, work)
+    return linked_groups(close, measure, _may_link, work)
 
 
 def drop_repeated_lines(documents: DataFrame, work: Workspace, similarity: float = 0.9) -> DataFrame:
@@ -126,7 +162,7 @@ def drop_repeated_lines(documents: DataFrame, work: Workspace, similarity: float
 
     Returns the documents with all their columns, ``text`` without the repeated lines,
     and ``removed``, the number of lines taken out. Lines are alike if their words are
-    equal, or if their SimHashes share a block and edits of at most 1 - ``similarity``
+    equal, or if they share a bucket and edits of at most 1 - ``similarity``
     of the longer line turn one into the other. The occurrence
     with the smallest doc_id and line number stays. Lines without words and null
     texts are left as they are. Rows with equal doc_id and text are one document:
@@ -134,10 +170,12 @@ def drop_repeated_lines(documents: DataFrame, work: Workspace, similarity: float
     """
     keyed = documents.drop("removed").withColumn("_doc", F.xxhash64("doc_id", "text"))
     texts = keyed.where("text is not null").select(F.col("_doc").alias("doc"), "doc_id", "text")
-    lines = work.save(texts.mapInPandas(_lines, "doc long, doc_id long, line_no int, id long, simhash long"))
+    lines = work.save(texts.mapInPandas(_lines, "doc long, doc_id long, line_no int, id long, simhash long, keys array<int>"))
     place = F.struct("doc_id", "line_no", "doc")
     distinct = work.save(
-        lines.groupBy("id").agg(F.min(place).alias("first"), F.count("*").alias("times"), F.first("simhash").alias("simhash"))
+        lines.groupBy("id").agg(
+            F.min(place).alias("first"), F.count("*").alias("times"), F.first("simhash").alias("simhash"), F.first("keys").alias("keys")
+        )
     )
     groups = _like_lines(texts.select("doc", "text"), distinct, similarity, work)
     grouped = distinct.join(groups, "id")
@@ -146,7 +184,7 @@ def drop_repeated_lines(documents: DataFrame, work: Workspace, similarity: float
         distinct.join(groups, "id", "left_anti").where("times > 1").select("id", F.col("first").alias("keep"))
         .unionByName(grouped.join(keep, "component").select("id", "keep"))
     )
-    repeats = likely_rows(lines.drop("simhash"), stays, "id").join(stays, "id").where(~place.eqNullSafe(F.col("keep")))
+    repeats = likely_rows(lines.drop("simhash", "keys"), stays, "id").join(stays, "id").where(~place.eqNullSafe(F.col("keep")))
     gone = work.save(repeats.groupBy(F.col("doc").alias("_doc")).agg(F.collect_set("line_no").alias("_gone")))
     left = F.filter(F.split("text", "\n"), lambda line, i: ~F.array_contains("_gone", i))
     return keyed.join(gone, "_doc", "left").withColumns({

@@ -94,10 +94,25 @@ def test_line_dedup_keeps_one_of_each_group(spark):
     rows = drop_repeated_lines(documents(spark, texts), Workspace(spark, "test")).sort("doc_id").collect()
     assert [r.text for r in rows][:2] == [texts[0], "own two"]
     assert rows[3].text is None and rows[4].text == "" and rows[5].text == "" and rows[5].removed == 1
-    assert rows[2].text in ("own three\n---", texts[2]) and rows[0].score == "own"
+    assert rows[2].text == "own three\n---" and rows[0].score == "own"
     assert drop_repeated_lines(documents(spark, []), Workspace(spark, "test")).count() == 0
 
 
+def test_line_dedup_finds_edited_lines(spark):
+    rng = random.Random(12)
+    lines = [" ".join(words(100 + i, 4 + i % 50)) for i in range(150)]
+    edited = []
+    for line in lines:
+        letters = list(line)
+        for _ in range(rng.randint(1, max(1, len(line) // 40))):
+            letters[rng.randrange(len(line))] = rng.choice("xyz")
+        edited.append("".join(letters))
+    alike = [i for i, (a, b) in enumerate(zip(lines, edited)) if levenshtein(a, b) <= 0.1 * max(len(a), len(b))]
+    rows = drop_repeated_lines(documents(spark, lines + edited), Workspace(spark, "test")).where("removed = 1").collect()
+    gone = {r.doc_id - len(lines) for r in rows}
+    assert gone <= set(alike) and len(alike) > 140 and len(gone) >= 0.95 * len(alike)
+
+
 def test_likely_rows_hold_all_keys_and_few_others(spark):
     rows = spark.range(5000).select(F.xxhash64("id").alias("key"), "id")
     keys = rows.where("id % 50 = 0").select("key")
