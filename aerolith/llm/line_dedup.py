@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aerolith.llm.edits import distance
-from aerolith.llm.hashing import BYTE_CODES, chunks, mix, word_hashes
+from aerolith.llm.hashing import chunks, mix, word_hashes
 from aerolith.llm.linking import likely_rows, linked_groups
 from aerolith.llm.storage import Workspace
 
@@ -31,7 +31,6 @@ FEW_WORDS = 16
 MAX_BITS = 22
 
 _BLANKS = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
-_CODES = np.where([chr(b).isdigit() and b < 128 for b in range(256)], BYTE_CODES[48], BYTE_CODES)
 _BREAKS = r"[\x00-\x2f\x3a-\x40\x5b-\x60\x7b-\x7f]+"
 
 
@@ -79,10 +78,10 @@ def _runs(lines: list[str]) -> tuple[np.ndarray, np.ndarray]:
 def fingerprints(lines: list[str]) -> tuple[np.ndarray, np.ndarray, list[np.ndarray], np.ndarray]:
     """Identity, SimHash, bucket keys and number of words of each lower-case line.
 
-    Two lines have one identity if their words are equal; digits count as equal. The keys of a line with few
+    Two lines have one identity if their words are equal. The keys of a line with few
     words are twice as many.
     """
-    words, counts = word_hashes(lines, _BLANKS, _CODES)
+    words, counts = word_hashes(lines, _BLANKS)
     filled = np.flatnonzero(counts)
     identity, simhash = np.zeros(len(lines), dtype=np.uint64), np.zeros(len(lines), dtype=np.uint64)
     keys = [np.zeros(0, dtype=np.int32)] * len(lines)

@@ -113,6 +113,12 @@ def test_line_dedup_finds_edited_lines(spark):
     assert gone <= set(alike) and len(alike) > 140 and len(gone) >= 0.95 * len(alike)
 
 
+def test_line_dedup_keeps_lines_with_other_numbers(spark):
+    texts = ["2023-01-05 17.4", "1999-12-31 02.1", "2023 01 05 17,4"]
+    rows = drop_repeated_lines(documents(spark, texts), Workspace(spark, "test")).sort("doc_id").collect()
+    assert [r.text for r in rows] == [texts[0], texts[1], ""]
+
+
 def test_likely_rows_hold_all_keys_and_few_others(spark):
     rows = spark.range(5000).select(F.xxhash64("id").alias("key"), "id")
     keys = rows.where("id % 50 = 0").select("key")
