@@ -1,8 +1,8 @@
 """URL verdicts from host rules and from trust that flows along links.
 
 Rules decide the URLs they fit. For the others the host decides: trust starts at
-hosts whose pages the rules mostly allow and follows links, distrust starts at
-hosts whose pages they mostly block and follows links backwards, to those who link
+hosts with pages that the rules allow and follows links, distrust starts at
+hosts with pages they block and follows links backwards, to those who link
 there. Both are personalised PageRanks over the graph of hosts.
 """
 
@@ -57,11 +57,11 @@ def propagate(links: DataFrame, seeds: DataFrame, work: Workspace, rounds: int =
     """Trust and distrust of every host reached from ``seeds`` (host, kind, weight).
 
     ``kind`` is ``trust``, which flows from a host to those it links to, or
-    ``distrust``, which flows to those that link to it. Each kind's seeds add up to
-    1. Returns (host, kind, score).
+    ``distrust``, which flows to those that link to it. Both start
+    from the weights as they are, so that a host's two scores can be compared, however
+    many seeds each kind has. Returns (host, kind, score).
     """
-    totals = seeds.groupBy("kind").agg(F.sum("weight").alias("_total"))
-    start = work.save(seeds.join(F.broadcast(totals), "kind").select("host", "kind", (F.col("weight") / F.col("_total")).alias("score")))
+    start = work.save(seeds.select("host", "kind", F.col("weight").alias("score")))
     flows = links.select(F.lit("trust").alias("kind"), "src", "dst", "links").unionByName(
         links.select(F.lit("distrust").alias("kind"), F.col("dst").alias("src"), F.col("src").alias("dst"), "links")
     )
@@ -84,17 +84,19 @@ def propagate(links: DataFrame, seeds: DataFrame, work: Workspace, rounds: int =
 def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]], work: Workspace, distrust_share: float = 0.5) -> DataFrame:
     """Verdict of every page (page_id, url, html): page_id, host, path, rule, verdict.
 
+    The pages of a host that rules fit are the evidence for its others: their shares of
+    allowed and blocked pages are its trust and distrust before any link is followed.
     Without a fitting rule a page is blocked if distrust makes up more than
     ``distrust_share`` of what its host has gathered; a host that neither trust nor
     distrust reaches is allowed, as are null and broken URLs.
     """
     urls = pages.select("page_id", url_host().alias("host"), url_path().alias("path"), "html")
     ruled = apply_rules(urls, rules)
-    hosts = ruled.where("host <> ''").groupBy("host").agg(
+    hosts = ruled.where("host <> '' and ruled is not null").groupBy("host").agg(
         F.avg(F.when(F.col("ruled") == "allow", 1.0).otherwise(0.0)).alias("trust"),
         F.avg(F.when(F.col("ruled") == "block", 1.0).otherwise(0.0)).alias("distrust"),
     )
-    seeds = hosts.unpivot("host", ["trust", "distrust"], "kind", "weight").where("weight > 0.5")
+    seeds = hosts.unpivot("host", ["trust", "distrust"], "kind", "weight").where("weight > 0")
     scores = propagate(host_links(urls), work.save(seeds), work)
     trust, distrust = (F.sum(F.when(F.col("kind") == kind, F.col("score")).otherwise(0.0)) for kind in ("trust", "distrust"))
     blocked = work.save(

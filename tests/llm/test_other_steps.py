@@ -86,6 +86,15 @@ def test_trust_and_distrust_follow_links(spark):
     assert {r.page_id: r.verdict for r in rows} == {1: "allow", 2: "allow", 3: "block", 4: "block", 5: "allow", 6: "allow"}
 
 
+def test_ruled_pages_decide_the_others_of_their_host(spark):
+    urls = ["http://bad.net/es/1", *(f"http://bad.net/en/{i}" for i in range(3))]
+    urls += ["http://mixed.net/ok/1", "http://mixed.net/ok/2", "http://mixed.net/es/1", "http://mixed.net/en/1"]
+    urls += [f"http://fine{i}.net/ok/1" for i in range(9)]
+    pages = spark.createDataFrame([(i, url, "") for i, url in enumerate(urls)], "page_id long, url string, html string")
+    rows = judge_urls(pages, [("block", "net/es/"), ("allow", "net/ok/")], Workspace(spark, "test")).collect()
+    assert {r.page_id for r in rows if r.verdict == "block"} == {0, 1, 2, 3, 6}
+
+
 def test_forest_tells_secrets_from_long_words(spark):
     """The keys are random characters made up for the test."""
     rng = np.random.default_rng(8)
