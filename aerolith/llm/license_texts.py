@@ -1,4 +1,10 @@
-"""Texts of common open-source licences and of the one-line notices that name one."""
+"""Texts of common open-source licences and of the one-line notices that name one.
+
+Long licences are files in the folder ``licenses``, named after the licence. Every full
+text is listed with and without its title, as both are in use.
+"""
+
+from importlib.resources import files
 
 _AS_IS = """THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS SOFTWARE INCLUDING \
 ALL IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL THE AUTHOR BE LIABLE FOR ANY SPECIAL, DIRECT, \
@@ -60,3 +66,30 @@ granted.
     ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
 ]
+
+_TITLES = {
+    "MIT": ["MIT License", "The MIT License", "The MIT License (MIT)", "MIT License (MIT)"],
+    "ISC": ["ISC License", "The ISC License", "ISC License (ISC)"],
+    "0BSD": ["BSD Zero Clause License", "Zero-Clause BSD", "Zero-Clause BSD License", "0BSD License"],
+    "BSD-2-Clause": ["BSD 2-Clause License", "The BSD 2-Clause License", 'BSD 2-Clause "Simplified" License', "Simplified BSD License"],
+    "BSD-3-Clause": [
+        "BSD 3-Clause License", "The BSD 3-Clause License", 'BSD 3-Clause "New" or "Revised" License', "New BSD License",
+        "Modified BSD License",
+    ],
+}
+
+
+def _stored_texts() -> list[tuple[str, str]]:
+    """The licences of the folder, those with a title of their own also without it."""
+    found = []
+    for file in sorted((files(__package__) / "licenses").iterdir(), key=lambda file: file.name):
+        name, text = file.name.removesuffix(".txt"), file.read_text("utf-8").strip()
+        found.append((name, text))
+        if name not in _TITLES:
+            found.append((name, text.partition("\n\n")[2]))
+    return found
+
+
+_STORED = _stored_texts()
+_FULL = [(name, text) for name, text in LICENSE_TEXTS + _STORED if name in _TITLES and "\n" in text]
+LICENSE_TEXTS += _STORED + [(name, f"{title}\n\n{text}") for name, text in _FULL for title in _TITLES[name]]

@@ -8,6 +8,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from aerolith.llm import license_texts
 from aerolith.llm.decontaminate import drop_leaks, find_leaks
 from aerolith.llm.edits import distance, find
 from aerolith.llm.language_id import identify_language, learn_languages
@@ -165,6 +166,21 @@ def test_licences_survive_rewording(spark):
     assert [r.doc_id for r in match_licenses(documents(spark, texts), known).collect()] == [0]
 
 
+def test_full_licence_files_are_known(spark):
+    mit, isc = LICENSE_TEXTS[0][1], LICENSE_TEXTS[1][1]
+    notice = "\n\nCopyright (c) 2020 An Invented Name\n\n"
+    folder = os.path.join(os.path.dirname(license_texts.__file__), "licenses")
+    names = sorted(name.removesuffix(".txt") for name in os.listdir(folder))
+    assert {"Apache-2.0", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "MPL-2.0", "CC0-1.0"} <= set(names)
+    texts = ["MIT License" + notice + mit, "The MIT License (MIT)" + notice + mit, "ISC License" + notice + isc]
+    for name in names:
+        with open(os.path.join(folder, name + ".txt"), encoding="utf-8") as file:
+            texts.append(file.read())
+    known = spark.createDataFrame(LICENSE_TEXTS, "license string, text string")
+    found = {r.doc_id: r.license for r in find_licenses(documents(spark, texts), known).where("line_no = 0").collect()}
+    assert [found.get(i) for i in range(len(texts))] == ["MIT", "MIT", "ISC", *names]
+
+
 def test_languages_of_held_out_documents(spark, tables):
     docs = spark.read.parquet(f"{tables}/documents.parquet")
     rows = identify_language(docs.where("doc_id % 3 = 1"), learn_languages(docs.where("doc_id % 3 <> 1"))).collect()
