@@ -1,6 +1,7 @@
 """Secrets in documents, told from harmless long strings by a random forest.
 
-A wide pattern finds every string that could be a key, token or password. A random
+Wide patterns find long strings that could be a key or token, and values of any kind that
+are assigned to a password, key or token or stand as a password in a URL. A random
 forest trained on labelled findings removes the false positives: it looks at a
 candidate's length, how its characters follow one another, how much of it
 dictionary words cover, where the document comes from and the words beside it.
@@ -19,12 +20,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 FEATURES = [
-    "length", "digits", "upper", "vowels", "class_changes", "distinct_chars", "covered",
+    "length", "digits", "upper", "vowels", "class_changes", "distinct_chars", "covered", "symbols",
     "keyword_before", "keyword_after", "assigned", "test_path",
 ]
 
 _CANDIDATE = re.compile(r"[A-Za-z0-9+/_\-]{16,}={0,2}")
-_KEYWORD = re.compile(r"(?i)secret|token|passw|passphrase|credential|api.?key|access.?key|private.?key|auth")
+#: A value with its quotes, or up to the next blank.
+_ASSIGNED = re.compile(
+    r"""(?i)(?:passw|passphrase|pwd|secret|token|credential|(?:api|access|private|auth)[ _-]?key|(?<![^\W_])key)[\w-]{0,40}"""
+    r"""["']?\s{0,9}[:=]\s{0,9}(?:"([^"\n]{4,})"|'([^'\n]{4,})'|([^\s"',;]{4,}))|://[^\s/:@]{1,99}:([^\s/@]{4,})@"""
+)
+_KEYWORD = re.compile(r"(?i)secret|token|passw|pwd|passphrase|credential|api.?key|access.?key|private.?key|auth")
 _TEST_PATH = re.compile(r"(?i)test|example|sample|fixture|mock|docs?\b")
 _NEIGHBOURS = 40
 
@@ -43,19 +49,31 @@ def _coverage(value: str, dictionary: frozenset[str], longest: int) -> float:
     return covered / len(low)
 
 
+def _spans(text: str) -> list[tuple[int, int]]:
+    """Where assigned values stand, and long strings outside them."""
+    assigned = [match.span(match.lastindex) for match in _ASSIGNED.finditer(text)]
+    spans, at = list(assigned), 0
+    for match in _CANDIDATE.finditer(text):
+        start, end = match.span()
+        while at < len(assigned) and assigned[at][1] <= start:
+            at += 1
+        if at == len(assigned) or end <= assigned[at][0]:
+            spans.append((start, end))
+    return sorted(spans)
+
+
 def describe(text: str, source: str | None, dictionary: frozenset[str], longest: int) -> Iterator[tuple]:
     """Every candidate of a text: start, end, value and its features."""
     test_path = float(bool(_TEST_PATH.search(source or "")))
-    for match in _CANDIDATE.finditer(text):
-        start, end = match.span()
-        value = match.group()
+    for start, end in _spans(text):
+        value = text[start:end]
         kinds = [_kind(c) for c in value]
         before, after = text[max(0, start - _NEIGHBOURS):start], text[end:end + _NEIGHBOURS]
         size = end - start
         yield (
             start, end, value, float(size), kinds.count(0) / size, kinds.count(1) / size,
             sum(c in "aeiouAEIOU" for c in value) / size, sum(a != b for a, b in zip(kinds, kinds[1:])) / size,
-            len(set(value)) / size, _coverage(value, dictionary, longest),
+            len(set(value)) / size, _coverage(value, dictionary, longest), kinds.count(3) / size,
             float(bool(_KEYWORD.search(before))), float(bool(_KEYWORD.search(after))),
             float(before.rstrip(" \"'")[-1:] in ("=", ":") if before else False), test_path,
         )
@@ -93,9 +111,13 @@ def _assemble(findings: DataFrame) -> DataFrame:
 def train_forest(findings: DataFrame, max_findings: int = 20_000, trees: int = 30) -> RandomForestClassificationModel:
     """Learn from labelled findings: features and ``label``, 1 for a secret, 0 for a false alarm.
 
-    At most ``max_findings`` findings are learned from, picked by a hash.
+    At most ``max_findings`` findings are learned from, picked by a hash, half of them
+    from each label, so that secrets count however rare they are.
     """
-    sample = findings.where("label is not null").orderBy(F.xxhash64("value")).limit(max_findings)
+    secrets, others = (
+        findings.where(F.col("label") == label).orderBy(F.xxhash64("value")).limit(max_findings // 2) for label in (1, 0)
+    )
+    sample = secrets.unionByName(others)
     forest = RandomForestClassifier(featuresCol="_features", labelCol="label", numTrees=trees, maxDepth=6, seed=7)
     return forest.fit(_assemble(sample.withColumn("label", F.col("label").cast("double"))).select("_features", "label"))
 

@@ -107,3 +107,12 @@ def test_forest_tells_secrets_from_long_words(spark):
     forest = train_forest(labelled.where("doc_id < 150"), trees=10)
     kept = keep_secrets(found.where("doc_id >= 150"), forest).collect()
     assert len(kept) == 150 and all(texts[r.doc_id][r.start - 1] == '"' for r in kept)
+
+
+def test_assigned_values_of_any_kind_are_candidates(spark):
+    """The passwords are made up for the test."""
+    texts = ['password = "p$9!xQ"', "DB_PASSWORD: h&7#kk2 next", "see https://me:s3cr!t@host.example/x", "plain words only", "api_key='a b-c?1'"]
+    docs = spark.createDataFrame([(i, t, None) for i, t in enumerate(texts)], "doc_id long, text string, source string")
+    rows = find_candidates(docs, ["plain"]).collect()
+    assert {(r.doc_id, r.value) for r in rows} == {(0, "p$9!xQ"), (1, "h&7#kk2"), (2, "s3cr!t"), (4, "a b-c?1")}
+    assert all(texts[r.doc_id][r.start:r.end] == r.value for r in rows)
