@@ -16,6 +16,7 @@ from aerolith.llm.minhash import group_near_duplicates
 from aerolith.llm.pieces import PieceModel, encode_pieces
 from aerolith.llm.sharding import assign_shards, text_bytes, write_shards
 from aerolith.llm.storage import Workspace
+from aerolith.llm.substring_dedup import drop_repeated_passages
 from aerolith.llm.url_filter import judge_urls
 from aerolith.llm.vector_dedup import link_vectors
 from aerolith.session import read_table
@@ -94,3 +95,10 @@ def identify_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     documents = read_table(spark, tables_dir, "documents")
     model = learn_languages(documents.where("doc_id is not null").where(~held_out()))
     return identify_language(documents.select("doc_id", "text", held_out().alias("held_out")), model).drop("text")
+
+
+def dedup_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of every document is left without passages that occur earlier, and its digest."""
+    documents = read_table(spark, tables_dir, "documents")
+    left = drop_repeated_passages(documents, Workspace(spark, "dedup_passages"))
+    return left.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
