@@ -27,7 +27,7 @@ SLOT_CHARS = 32 << 20
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 PACKED = "slot long, hashes binary, docs binary, places binary"
-PLACES = "doc_id long, places array<int>"
+PLACES = "doc_id long, place int"
 
 
 def _run_hashes(words: np.ndarray, length: int) -> np.ndarray:
@@ -76,14 +76,6 @@ def _unpack(rows: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return tuple(np.frombuffer(b"".join(rows[c].to_pylist()), dtype=kind) for c, kind in kinds.items())
 
 
-def _per_document(docs: np.ndarray, places: np.ndarray) -> pa.Table:
-    """The places of every document as one list."""
-    order = np.lexsort((places, docs))
-    ids, starts = np.unique(docs[order], return_index=True)
-    offsets = pa.array(np.append(starts, len(order)).astype(np.int32))
-    return pa.table({"doc_id": pa.array(ids), "places": pa.ListArray.from_arrays(offsets, pa.array(places[order]))})
-
-
 def _same(hashes: np.ndarray) -> np.ndarray:
     """Which of the sorted ``hashes`` equal the one before."""
     return np.concatenate([[False], hashes[1:] == hashes[:-1]]) if len(hashes) else np.zeros(0, dtype=bool)
@@ -124,7 +116,7 @@ def _repeated_anchors(docs: DataFrame, width: int, slots: int) -> DataFrame:
         again = _same(hashes[order])
         found = order[again | np.append(again[1:], False)[: len(again)]]
         _, known_ids, known_places = _unpack(rows.filter(settled))
-        return _per_document(np.concatenate([ids[found], known_ids]), np.concatenate([places[found], known_places]))
+        return pa.table({"doc_id": np.append(ids[found], known_ids), "place": np.append(places[found], known_places)})
 
     packed = docs.mapInPandas(hash_anchors, PACKED)
     return _gather(packed.groupBy("slot").applyInArrow(keep_repeated, PLACES), "anchors")
@@ -154,14 +146,15 @@ def _earliest_passages(docs: DataFrame, width: int, slots: int) -> DataFrame:
         hashes, ids, places = _unpack(rows)
         order = np.lexsort((places, ids, hashes))
         first = order[~_same(hashes[order])]
-        return _per_document(ids[first], places[first])
+        return pa.table({"doc_id": ids[first], "place": places[first]})
 
     packed = docs.mapInPandas(hash_passages, PACKED)
     return _gather(packed.groupBy("slot").applyInArrow(keep_earliest, PLACES), "earliest")
 
 
 def _gather(found: DataFrame, name: str) -> DataFrame:
-    return found.groupBy("doc_id").agg(F.flatten(F.collect_list("places")).alias(name))
+    """The places found in every document as one list."""
+    return found.groupBy("doc_id").agg(F.collect_list("place").alias(name))
 
 
 def drop_repeated_passages(documents: DataFrame, work: Workspace, width: int = 20) -> DataFrame:
