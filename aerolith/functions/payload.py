@@ -9,7 +9,7 @@ of leaking partial rows.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -73,15 +73,31 @@ READING_SCHEMA = T.StructType(
 _NUMBER = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
 
 
+def accept_repeated_names(spark: SparkSession) -> None:
+    """Let JSON objects repeat a field name, as the format allows; the last value counts.
+
+    Spark's VARIANT parser refuses them by default and reads this setting from the session.
+    """
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def parse_whole_json(text: Column) -> Column:
     """``text`` as VARIANT; null unless it is one JSON value with nothing after it.
 
-    Spark's parser stops behind the first value. Inside brackets, text that follows
-    makes the array invalid or longer than one element.
+    Spark's parser stops behind the first value, so the text is put into an array and
+    followed by its own hash. Unless the hash comes out as the second of two elements,
+    the text closed the array itself or held more than one value.
     """
-    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    mark = F.xxhash64(text)
+    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), mark.cast("string"), F.lit("]")))
     values = F.try_variant_get(wrapped, "$", "array<variant>")
-    return F.when(F.size(values) == 1, F.get(values, F.lit(0)))
+    whole = (F.size(values) == 2) & (F.try_variant_get(wrapped, "$[1]", "long") == mark)
+    return F.when(whole, F.get(values, F.lit(0)))
+
+
+def is_json_number(value: Column) -> Column:
+    """True when a VARIANT holds a JSON number; text such as ``"NaN"`` is none."""
+    return F.schema_of_variant(value).rlike("^(BIGINT|DECIMAL|DOUBLE|FLOAT)")
 
 
 def is_json_object(body: Column) -> Column:

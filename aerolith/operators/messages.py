@@ -11,7 +11,7 @@ as a unit, with a reason) and accepted ones are unpacked into observation rows.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,12 +19,14 @@ from pyspark.sql import types as T
 
 from aerolith.functions.payload import (
     PAYLOAD_SCHEMA,
-    parsed_message,
-    is_json_object,
+    accept_repeated_names,
+    is_json_number,
     message_readings,
     message_reject_reason,
     normalized_observation,
     parse_payload,
+    parse_whole_json,
+    parsed_message,
     reading_struct,
 )
 from aerolith.functions.times import epoch_millis, seconds_between, truncate_to_second
@@ -65,21 +67,20 @@ PAYLOAD_FIELDS = {
 def parse_payloads(responses: DataFrame) -> DataFrame:
     """Typed payload fields of every status-200 response, keyed by ``request_id``.
 
-    A field that is absent, JSON null or of another JSON type (a number where
-    text is expected, say) is null; unknown fields are ignored. A body that is
-    not a JSON object keeps its row with every field null.
+    A field that is absent, JSON null or of another JSON type (a number where text is
+    expected, or text such as ``"NaN"`` where a number is) is null; unknown fields are
+    ignored. A body that is not a JSON object keeps its row with every field null.
     """
+    accept_repeated_names(responses.sparkSession)
     parsed = responses.where(F.col("status") == OK_STATUS).select(
         "request_id", parse_payload(F.col("body")).alias("p"), F.try_parse_json("body").alias("v")
     )
     text_paths = _string_paths(PAYLOAD_SCHEMA)
 
     def field(path: str):
-        value = F.col(f"p.{path}")
-        if path not in text_paths:
-            return value
-        # from_json renders a number or an object as text; only a JSON string counts.
-        return F.when(F.schema_of_variant(F.variant_get("v", "$." + path, "variant")) == "STRING", value)
+        raw = F.variant_get("v", "$." + path, "variant")
+        right_type = F.schema_of_variant(raw) == "STRING" if path in text_paths else is_json_number(raw)
+        return F.when(right_type, F.col(f"p.{path}"))
 
     return parsed.select(
         "request_id", *[field(path).alias(name) for name, path in PAYLOAD_FIELDS.items()]
@@ -101,18 +102,23 @@ def fetch_observations(responses: DataFrame) -> DataFrame:
 
     Only status 200 with a JSON-object body gives a row. ``zip_code`` is the key
     as requested, ``city`` the location name, ``temperature`` the Fahrenheit
-    reading and ``updated_date`` the fetch time cut to whole seconds.
+    reading (null unless it is a JSON number) and ``updated_date`` the fetch time cut to
+    whole seconds. Each body is parsed once: a filter on the parsed value would be pushed
+    down and parse it again, so rows are dropped by exploding an empty array instead.
     """
-    ok = responses.where((F.col("status") == OK_STATUS) & is_json_object(F.col("body")))
-    payload = F.from_json(
-        F.col("body"), "location STRUCT<name: STRING>, current STRUCT<temp_f: FLOAT>"
+    accept_repeated_names(responses.sparkSession)
+    ok = responses.where(F.col("status") == OK_STATUS)
+    parsed = ok.select("request_id", "sweep_id", "zipcode", "fetched_at", parse_whole_json(F.col("body")).alias("_v"))
+    name, temp = (F.try_variant_get("_v", path, "variant") for path in ("$.location.name", "$.current.temp_f"))
+    reading = F.struct(
+        F.when(F.schema_of_variant(name) == "STRING", F.try_variant_get("_v", "$.location.name", "string")).alias("city"),
+        F.when(is_json_number(temp), F.try_variant_get("_v", "$.current.temp_f", "float")).alias("temperature"),
     )
-    return ok.select(
-        "request_id",
-        "sweep_id",
-        F.col("zipcode").alias("zip_code"),
-        payload["location"]["name"].alias("city"),
-        payload["current"]["temp_f"].alias("temperature"),
+    is_object = F.schema_of_variant("_v").startswith("OBJECT")
+    return parsed.select(
+        "request_id", "sweep_id", "zipcode", "fetched_at", F.inline(F.when(is_object, F.array(reading)))
+    ).select(
+        "request_id", "sweep_id", F.col("zipcode").alias("zip_code"), "city", "temperature",
         truncate_to_second(F.col("fetched_at")).alias("updated_date"),
     )
 
@@ -209,6 +215,7 @@ def pack_messages(responses: DataFrame, chunk_size: int = CHUNK_SIZE) -> DataFra
 
 def _decoded(messages: DataFrame) -> DataFrame:
     """Messages with ``_reason`` and ``_items``, each value parsed once."""
+    accept_repeated_names(messages.sparkSession)
     parsed = messages.withColumn("_parsed", parsed_message(F.col("msg_value")))
     return parsed.withColumns(
         {
@@ -226,6 +233,7 @@ def _accepted_items():
 
 def message_reasons(messages: DataFrame, value_col: str = "msg_value") -> DataFrame:
     """Messages with a ``reason`` column, null for accepted messages."""
+    accept_repeated_names(messages.sparkSession)
     return messages.withColumn("reason", message_reject_reason(F.col(value_col)))
 
 
@@ -240,15 +248,16 @@ def quarantine(messages: DataFrame) -> DataFrame:
     return decoded.select("msg_offset", "msg_key", "msg_value", reason.alias("reason"))
 
 
-def unpack_messages(messages: DataFrame) -> DataFrame:
-    """Observation rows of accepted messages, one per array element, with ``msg_offset``.
+def unpack_messages(messages: DataFrame, keep: Sequence[str] = ("msg_offset",)) -> DataFrame:
+    """Observation rows of accepted messages, one per array element, with the ``keep``
+    columns of the message.
 
     Rejected messages give nothing; ``[]`` gives no rows; repeated deliveries
     are all unpacked.
     """
-    items = _decoded(messages).select("msg_offset", F.inline(_accepted_items()))
+    items = _decoded(messages).select(*keep, F.inline(_accepted_items()))
     return items.select(
-        "msg_offset",
+        *keep,
         *normalized_observation(F.col("zipcode"), F.col("city"), F.col("temp"), F.col("updatedDate")),
     )
 
@@ -303,9 +312,10 @@ def sweep_health(responses: DataFrame) -> DataFrame:
 def message_lag(messages: DataFrame) -> DataFrame:
     """Per accepted message with readings: its publication time, the newest
     reading time it carries and the lag between them in whole seconds (rounded
-    down; negative when a reading is dated after its message)."""
-    rows = unpack_messages(messages).groupBy("msg_offset").agg(F.max("updated_date").alias("newest_reading"))
-    timed = messages.select("msg_offset", "msg_time").join(rows, "msg_offset", "inner")
+    down; negative when a reading is dated after its message). Offsets repeat from one
+    topic partition to the next, so a message is known by both."""
+    place = ["msg_offset", "msg_partition", "msg_time"]
+    timed = unpack_messages(messages, place).groupBy(*place).agg(F.max("updated_date").alias("newest_reading"))
     lag = seconds_between(F.col("newest_reading"), F.col("msg_time"))
     return timed.select("msg_offset", "msg_time", "newest_reading", lag.alias("lag_seconds"))
 
