@@ -78,6 +78,11 @@ def truncate_to_second(ts: Column) -> Column:
     )
 
 
+def truncate_to_hour(ts: Column) -> Column:
+    """A TIMESTAMP_NTZ cut to the full hour, computed from its fields."""
+    return F.make_timestamp_ntz(F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts), F.lit(0), F.lit(0))
+
+
 def epoch_millis(ts: Column) -> Column:
     """Milliseconds from 1970-01-01 00:00:00 to a TIMESTAMP_NTZ, read as wall-clock time."""
     return F.timestamp_diff("MILLISECOND", ntz_literal(dt.datetime(1970, 1, 1)), ts)

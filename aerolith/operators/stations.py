@@ -152,3 +152,31 @@ def coverage_gaps(decoded: DataFrame) -> DataFrame:
     spans = present.groupBy("station_id").agg(F.min("year").alias("_lo"), F.max("year").alias("_hi"))
     every = spans.select("station_id", F.explode(F.sequence("_lo", "_hi")).alias("year"))
     return every.join(present, ["station_id", "year"], "left_anti")
+
+
+def climate_anomaly_by_year(decoded: DataFrame, first: int = 1961, last: int = 1990) -> DataFrame:
+    """Yearly departure of valid readings from their station's own monthly normals.
+
+    The normal of a station and calendar month is its mean over the years ``first`` to
+    ``last``. Readings without a normal are left out. Returns ``year, n_readings,
+    n_stations, avg_temp, avg_normal, anomaly``, every reading weighing the same, so the
+    anomalies of the normal years, weighted by their readings, add up to 0.
+
+    Readings are summed up in whole tenths per station and month first; all that follows
+    works on these sums. Normals are rounded to nine places
+    in the end, so that the order of the sums doesn't show.
+    """
+    place = ["station_id", "month"]
+    valid = decoded.where(is_valid_reading() & F.col("observed_at").isNotNull())
+    months = valid.groupBy("station_id", F.month("observed_at").alias("month"), F.year("observed_at").alias("year")).agg(
+        F.sum("raw").alias("tenths"), F.count("*").alias("n")
+    )
+    normals = months.where(F.col("year").between(first, last)).groupBy(*place).agg(
+        (F.sum("tenths") / F.sum("n") / 10).alias("normal")
+    )
+    years = months.join(normals, place).groupBy("year").agg(
+        F.sum("n").alias("n_readings"), F.count_distinct("station_id").alias("n_stations"),
+        (F.sum("tenths") / F.sum("n") / 10).alias("avg_temp"),
+        F.round(F.sum(F.col("normal") * F.col("n")) / F.sum("n"), 9).alias("avg_normal"),
+    )
+    return years.withColumn("anomaly", F.round(F.col("avg_temp") - F.col("avg_normal"), 9))

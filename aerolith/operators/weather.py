@@ -259,3 +259,26 @@ def hot_streaks(obs: DataFrame, above: float = HOT_ABOVE, min_days: int = 3) ->
         F.max("max_temp").alias("peak_temp"),
     )
     return streaks.where(F.col("n_days") >= min_days).drop("_run")
+
+
+def usual_city(obs: DataFrame) -> DataFrame:
+    """``zip_code, usual_city``: the city name found on most rows of each ZIP, without
+    spaces around it. Ties go to the smallest name; null where no row has one."""
+    name = F.nullif(F.trim("city"), F.lit(""))
+    counts = obs.groupBy("zip_code", name.alias("name")).agg(F.count("*").alias("n"))
+    most = F.min(F.when(F.col("name").isNotNull(), F.struct(-F.col("n"), F.col("name").alias("name"))))
+    return counts.groupBy("zip_code").agg(most.alias("most")).select("zip_code", F.col("most.name").alias("usual_city"))
+
+
+def curated_observations(obs: DataFrame) -> DataFrame:
+    """``zip_code, city, temperature, updated_date, day``: each reading once, with one city
+    name per ZIP. Rows without a temperature or a time are dropped."""
+    readings = obs.where("temperature is not null and updated_date is not null").select(
+        "zip_code", "temperature", "updated_date"
+    ).distinct()
+    cities = usual_city(obs).withColumnRenamed("zip_code", "known_zip")
+    named = readings.join(cities, F.col("zip_code").eqNullSafe(F.col("known_zip")))
+    return named.select(
+        "zip_code", F.col("usual_city").alias("city"), "temperature", "updated_date",
+        F.col("updated_date").cast("date").alias("day"),
+    )

@@ -10,8 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerolith.operators import audience as au
+from aerolith.operators import recommend, sessions
 from aerolith.session import materialize, read_table, run_dir
 from aerolith.sinks.files import delimited_sink, header_csv_sink
+from aerolith.sources.files import delimited_scan
 
 # Column names written in the header of the rated-movies file.
 RATED_HEADER = ("movieId", "genres", "rating", "title")
@@ -175,3 +177,28 @@ def read_back_header_file(spark: SparkSession, path: str) -> DataFrame:
         .csv(path)
         .select(F.col("movieId").cast("bigint"), "genres", F.col("rating").cast("int"), "title")
     )
+
+
+SIMILAR_MOVIES_SQL = """
+WITH l AS (SELECT DISTINCT user_id, movie_id FROM ratings WHERE rating >= 4),
+n AS (SELECT movie_id, count(*) AS n FROM l GROUP BY movie_id),
+p AS (SELECT a.movie_id, b.movie_id AS similar_id, count(*) AS n_both
+      FROM l a JOIN l b ON a.user_id = b.user_id AND a.movie_id <> b.movie_id GROUP BY ALL HAVING count(*) >= 5),
+s AS (SELECT p.*, n_both / (a.n + b.n - n_both) AS similarity
+      FROM p JOIN n a ON p.movie_id = a.movie_id JOIN n b ON p.similar_id = b.movie_id)
+SELECT movie_id, CAST(row_number() OVER (PARTITION BY movie_id ORDER BY similarity DESC, n_both DESC, similar_id) AS INTEGER) AS rank,
+       similar_id, n_both, similarity
+FROM s QUALIFY rank <= 10
+"""
+
+
+def similar_movies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every movie the ten movies most often liked by the same members."""
+    return recommend.similar_movies(_t(spark, tables_dir, "ratings"))
+
+
+def visit_sessions(spark: SparkSession, log_path: str) -> DataFrame:
+    """Browsing sessions from tab-separated visit logs without a header. A field that
+    doesn't convert is null and its row stays; visits without a member are then dropped."""
+    visits = delimited_scan(spark, log_path, "user_id BIGINT, page STRING, visited_at TIMESTAMP_NTZ", sep="\t")
+    return sessions.visit_sessions(visits)

@@ -244,3 +244,18 @@ WHERE NOT EXISTS (SELECT 1 FROM y WHERE y.station_id = e.station_id AND y.year =
 def station_coverage_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Years without a valid reading inside each station's reporting span."""
     return st.coverage_gaps(decoded_lines(spark, tables_dir))
+
+
+CLIMATE_ANOMALY_BY_YEAR_SQL = """
+WITH v AS (SELECT station_id, month(observed_at) AS month, year(observed_at) AS year, temperature
+           FROM (""" + VALID_STATION_READINGS_SQL + """) WHERE observed_at IS NOT NULL),
+n AS (SELECT station_id, month, avg(temperature) AS normal FROM v WHERE year BETWEEN 1961 AND 1990 GROUP BY ALL)
+SELECT year::INTEGER AS year, count(*) AS n_readings, count(DISTINCT station_id) AS n_stations,
+       avg(temperature) AS avg_temp, round(avg(normal), 9) AS avg_normal, round(avg(temperature) - avg(normal), 9) AS anomaly
+FROM v JOIN n USING (station_id, month) GROUP BY year
+"""
+
+
+def climate_anomaly_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Yearly temperature departure from each station's 1961 to 1990 monthly normals."""
+    return st.climate_anomaly_by_year(decode_station_lines(read_table(spark, tables_dir, LINES)))

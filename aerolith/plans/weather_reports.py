@@ -11,12 +11,25 @@ named ``weather_obs`` (default parameters); tests compare the jobs with them.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from aerolith.functions.times import as_date
+from aerolith.operators import forecast as fc
+from aerolith.operators import messages as msg
 from aerolith.operators import weather as wx
+from aerolith.operators.reconcile import missing_readings, reconcile_stages
+from aerolith.plans.ingest_jobs import ACCEPTED_READINGS_CTE, FETCH_OBSERVATIONS_SQL
 from aerolith.session import materialize, read_table, run_dir
-from aerolith.sinks.catalog import day_partitioned_table, replace_table, replace_view
+from aerolith.sinks.catalog import (
+    day_partitioned_table,
+    observation_append,
+    replace_stored_view,
+    replace_table,
+    replace_view,
+)
 
 OBSERVATIONS = "weather_obs"
 OBSERVATION_VIEW = "weather_observations"
@@ -271,3 +284,63 @@ FROM h GROUP BY zip_code, city, run HAVING count(*) >= 3
 def hot_streak_areas(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Areas with daily maxima above 83 degrees on three or more consecutive days."""
     return wx.hot_streaks(_obs(spark, tables_dir))
+
+
+CURATED_OBSERVATIONS_SQL = """
+WITH c AS (SELECT zip_code, trim(city, ' ') AS name, count(*) AS n FROM weather_obs GROUP BY ALL),
+u AS (SELECT zip_code, first(name ORDER BY n DESC, name) AS city FROM c WHERE name <> '' GROUP BY zip_code)
+SELECT DISTINCT o.zip_code, u.city, o.temperature, o.updated_date, o.updated_date::DATE AS day
+FROM weather_obs o LEFT JOIN u ON o.zip_code = u.zip_code
+WHERE o.temperature IS NOT NULL AND o.updated_date IS NOT NULL
+"""
+
+
+def curated_observations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rebuild the clean observation table, one folder a day, and serve it through the
+    persistent view ``observations``, which any session of the catalog can read."""
+    clean = wx.curated_observations(_obs(spark, tables_dir))
+    day_partitioned_table(clean, "curated_observations", run_dir(spark, "tables/curated_observations"))
+    return replace_stored_view(spark, "observations", "SELECT * FROM curated_observations")
+
+
+def next_day_forecast(spark: SparkSession, tables_dir: str, day: str = wx.DEFAULT_AS_OF) -> DataFrame:
+    """Forecast of every ZIP's mean temperature on ``day`` from earlier readings alone.
+
+    The error on the day before is saved beside that of the seven-day mean as the table
+    ``next_day_forecast_errors``. If the fitted forecast did worse there, the seven-day
+    mean is used.
+    """
+    coming = as_date(day)
+    daily = materialize(fc.daily_sums(_obs(spark, tables_dir), coming), run_dir(spark, "next_day_forecast"))
+    errors = _saved(fc.forecast_errors(daily, coming - dt.timedelta(days=1)), "next_day_forecast_errors").first()
+    worse = errors.n_zips > 0 and errors.forecast_error > errors.recent_mean_error
+    return fc.forecast_day(daily, coming, fc.RECENT_MEAN if worse else None)
+
+
+INGEST_RECONCILIATION_SQL = ACCEPTED_READINGS_CTE + """,
+firsts AS (SELECT first(msg_offset ORDER BY msg_offset, msg_partition) AS msg_offset FROM weather_msgs GROUP BY msg_key, msg_value),
+s AS (SELECT zip_code, updated_date, 1 AS f, 0 AS p, 0 AS l FROM (""" + FETCH_OBSERVATIONS_SQL + """)
+      UNION ALL SELECT zip_code, updated_date, 0, 1, 0 FROM r WHERE msg_offset IN (SELECT msg_offset FROM firsts)
+      UNION ALL SELECT zip_code, updated_date, 0, 0, 1 FROM weather_obs)
+SELECT zip_code, updated_date::DATE AS day, sum(f)::BIGINT AS n_fetched, sum(p)::BIGINT AS n_published,
+       sum(l)::BIGINT AS n_landed, greatest(sum(f) - sum(p), 0)::BIGINT AS lost_before_topic,
+       greatest(sum(p) - sum(l), 0)::BIGINT AS lost_after_topic
+FROM s WHERE updated_date IS NOT NULL GROUP BY ALL
+"""
+
+
+def ingest_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Readings fetched, published and landed per ZIP and day, redelivered messages once."""
+    published = msg.unpack_messages(msg.first_copies(read_table(spark, tables_dir, "weather_msgs")))
+    fetched = msg.fetch_observations(read_table(spark, tables_dir, "api_responses"))
+    return reconcile_stages(fetched, published, _obs(spark, tables_dir))
+
+
+def observation_backfill(spark: SparkSession, tables_dir: str, table: str, path: str) -> DataFrame:
+    """Append the stored API readings that ``table`` lacks and return them. A second run
+    finds none. The table is created at ``path`` if absent."""
+    readings = msg.fetch_observations(read_table(spark, tables_dir, "api_responses"))
+    landed = spark.table(table) if spark.catalog.tableExists(table) else readings.limit(0)
+    missing = materialize(missing_readings(readings, landed), run_dir(spark, "observation_backfill"))
+    observation_append(missing.select("zip_code", "city", "temperature", "updated_date"), table, path)
+    return missing

@@ -43,6 +43,13 @@ def replace_view(spark: SparkSession, name: str, df: DataFrame, temporary: bool
     return spark.table(name)
 
 
+def replace_stored_view(spark: SparkSession, name: str, query: str) -> DataFrame:
+    """Create or replace a view that the catalog stores, so that other sessions and later
+    applications on the same catalog can read it. ``query`` may use stored tables only."""
+    spark.sql(f"CREATE OR REPLACE VIEW {_quote(name)} AS {query}")
+    return spark.table(name)
+
+
 def observation_append(df: DataFrame, name: str, path: str) -> int:
     """Create the Parquet observation table if absent, then append ``df`` to it.
 

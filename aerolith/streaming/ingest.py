@@ -1,6 +1,6 @@
 """The consumer: message topic to observation table, and running views of it.
 
-All four jobs read the topic with ``aerolith.streaming.transport.message_stream``
+All jobs read the topic with ``aerolith.streaming.transport.message_stream``
 and decode messages with ``aerolith.operators.messages`` (a bad message is
 rejected whole). Each keeps its progress in a checkpoint, so a restart neither
 loses nor repeats messages.
@@ -8,9 +8,12 @@ loses nor repeats messages.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from aerolith.functions.times import truncate_to_hour
 from aerolith.operators.messages import unpack_messages, value_digest
 from aerolith.streaming import batches as bt
 from aerolith.streaming.transport import message_stream
@@ -28,9 +31,14 @@ def ingest_messages(
     kafka_servers: str | None = None,
     available_now: bool = True,
     processing_time: str = "250 milliseconds",
+    start: str = "earliest",
 ) -> DataFrame:
     """Decode each message and append its rows to a Parquet observation table.
 
+    ``start`` says where the first start begins: with all messages of the topic
+    ("earliest") or with those published from then on ("latest"). A restart ignores it
+    and goes on after the last message handled.
+
     The table is created at ``table_path`` if absent. The file sink commits each
     micro-batch once through its own log, so a restart from the checkpoint adds
     no duplicates; an empty micro-batch writes nothing. Redelivered messages are
@@ -40,7 +48,7 @@ def ingest_messages(
     Returns the table.
     """
     _check_table_location(spark, table, table_path)
-    rows = unpack_messages(message_stream(spark, source, kafka_servers, files_per_batch))
+    rows = unpack_messages(message_stream(spark, source, kafka_servers, files_per_batch, start, checkpoint))
     writer = (
         rows.writeStream.format("parquet")
         .outputMode("append")
@@ -132,6 +140,50 @@ def running_area_mean(
     return log.current()
 
 
+def hourly_weather(
+    spark: SparkSession,
+    source: str,
+    out_root: str,
+    checkpoint: str,
+    allowed_lag: dt.timedelta = dt.timedelta(hours=1),
+    files_per_batch: int | None = None,
+    kafka_servers: str | None = None,
+    available_now: bool = True,
+    snapshot_every: int = 20,
+) -> DataFrame:
+    """Readings, mean and highest temperature per ZIP and hour over the message stream.
+
+    A reading is late if it is dated more than ``allowed_lag`` before its own message was
+    published. Late readings go to the Parquet folder ``<out_root>/late`` and, like those
+    without a time, don't count. As lateness depends on nothing but the reading and its
+    message, no order of messages and no cut into micro-batches changes the result.
+
+    Hours are never closed, so the state store keeps one entry per ZIP and hour; a
+    watermark would drop readings by what other messages carry. Changed hours are written
+    to a change log per micro-batch. Returns ``zip_code, hour, n_readings, avg_temp,
+    max_temp``, with hours still running as they stand.
+    """
+    columns = ["msg_offset", "msg_partition", "msg_time"]
+
+    def readings() -> DataFrame:
+        rows = unpack_messages(message_stream(spark, source, kafka_servers, files_per_batch), columns)
+        oldest = F.col("msg_time") - F.lit(allowed_lag)
+        return rows.where("updated_date is not null").withColumn("late", F.coalesce(F.col("updated_date") < oldest, F.lit(False)))
+
+    late = readings().where("late").drop("late").writeStream.format("parquet").option("path", f"{out_root}/late")
+    bt.start(late, f"{checkpoint}/late", available_now)
+    hours = readings().where("not late").groupBy("zip_code", truncate_to_hour(F.col("updated_date")).alias("hour")).agg(
+        F.count("*").alias("n_readings"), F.avg(F.col("temperature").cast("double")).alias("avg_temp"),
+        F.max("temperature").alias("max_temp"),
+    )
+    log = bt.ChangeLog(
+        spark, f"{out_root}/hours", ["zip_code", "hour"], ["n_readings", "avg_temp", "max_temp"],
+        "zip_code string, hour timestamp_ntz, n_readings long, avg_temp double, max_temp float", snapshot_every,
+    )
+    bt.start(hours.writeStream.outputMode("update").foreachBatch(log.record), f"{checkpoint}/hours", available_now)
+    return log.current()
+
+
 def hot_alerts(
     spark: SparkSession,
     source: str,
