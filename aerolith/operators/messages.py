@@ -136,31 +136,29 @@ def first_failures(responses: DataFrame, banned: Callable[[Column], Column] = ba
     return failed.groupBy("zipcode").agg(F.min("sweep_id").alias("first_failed_sweep"))
 
 
-def failed_key_suppression(responses: DataFrame, banned: Callable[[Column], Column] = bans_key) -> DataFrame:
-    """Per sweep, every key that failed in a strictly earlier sweep.
+def suppressed_keys(sweeps: DataFrame, failures: DataFrame) -> DataFrame:
+    """Per sweep of ``sweeps`` (sweep_id), every key that failed in a strictly earlier one,
+    by ``failures`` (zipcode, first_failed_sweep).
 
     Sweeps are numbered densely in ``sweep_id`` order; each failed key then
     expands to the sweep numbers after its first failure, and an equi-join maps
     the numbers back to sweep ids. The work is proportional to the output, with
     no range or nested-loop join. The last sweep number is a single scalar.
     """
-    sweeps = dense_position(responses.select("sweep_id").distinct(), [], "sweep_id", "_seq").persist()
-    last = sweeps.agg(F.max("_seq")).first()[0]
-    if last is None:
-        sweeps.unpersist()
-        return responses.sparkSession.createDataFrame(
-            [], "sweep_id bigint, zipcode string, first_failed_sweep bigint"
-        )
-    firsts = first_failures(responses, banned).join(
-        sweeps.select(F.col("sweep_id").alias("first_failed_sweep"), F.col("_seq").alias("_first")),
-        "first_failed_sweep",
-    )
-    spread = firsts.where(F.col("_first") < last).select(
+    numbered = dense_position(sweeps.select("sweep_id").distinct(), [], "sweep_id", "_seq")
+    last = numbered.agg(F.max("_seq")).first()[0]
+    firsts = failures.join(numbered.toDF("first_failed_sweep", "_first"), "first_failed_sweep")
+    spread = firsts.where(F.col("_first") < F.lit(last)).select(
         "zipcode",
         "first_failed_sweep",
         F.explode(F.sequence(F.col("_first") + 1, F.lit(last))).alias("_seq"),
     )
-    return spread.join(sweeps, "_seq", "inner").select("sweep_id", "zipcode", "first_failed_sweep")
+    return spread.join(numbered, "_seq").select("sweep_id", "zipcode", "first_failed_sweep")
+
+
+def failed_key_suppression(responses: DataFrame, banned: Callable[[Column], Column] = bans_key) -> DataFrame:
+    """Per sweep of the stored responses, every key that failed in a strictly earlier one."""
+    return suppressed_keys(responses, first_failures(responses, banned))
 
 
 def replayed_requests(responses: DataFrame, keys: DataFrame, banned: Callable[[Column], Column] = bans_key) -> DataFrame:
@@ -185,15 +183,18 @@ def request_chunks(responses: DataFrame, chunk_size: int = CHUNK_SIZE) -> DataFr
     )
 
 
-def pack_messages(responses: DataFrame, chunk_size: int = CHUNK_SIZE) -> DataFrame:
+def pack_messages(responses: DataFrame, chunk_size: int = CHUNK_SIZE, requests: DataFrame | None = None) -> DataFrame:
     """One message per ``(sweep_id, chunk_no)`` holding at least one reading.
 
+    Chunks are cut from ``requests`` (request_id, sweep_id), which may hold requests
+    that were not sent; by default from the responses themselves.
+
     ``msg_value`` is a JSON array of ``{zipcode, city, temp, updatedDate}`` in
     request order; ``msg_key`` is the latest fetch time of the chunk in epoch
     milliseconds. A chunk list is bounded by ``chunk_size``.
     """
     readings = fetch_observations(responses).join(
-        request_chunks(responses, chunk_size).drop("sweep_id"), "request_id"
+        request_chunks(responses if requests is None else requests, chunk_size).drop("sweep_id"), "request_id"
     )
     element = F.struct(
         F.col("request_id"),

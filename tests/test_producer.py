@@ -5,12 +5,14 @@ from __future__ import annotations
 import datetime as dt
 import json
 
+import pytest
 from pyspark.sql import functions as F
 
 from aerolith.operators import messages as msg
 from aerolith.plans import producer
 from aerolith.session import run_dir
 from aerolith.sources.http import fetch_each
+from aerolith.streaming.transport import publish_once, topic_messages
 
 
 def fake_get(zipcode: str):
@@ -48,3 +50,69 @@ def test_sweeps_suppress_failed_keys_and_publish_readings(spark):
     readings = msg.unpack_messages(published)
     assert readings.count() == 8
     assert {r.zip_code for r in readings.collect()} == {"00000", "00001", "00002", "00005"}
+
+
+def answers(spark, *rows):
+    """Made-up stored replies: (request_id, zipcode, status), a reading wherever the status is 200."""
+    body = '{"location": {"name": "Kelport"}, "current": {"temp_f": 70.5}}'
+    return spark.createDataFrame(
+        [(i, z, dt.datetime(2024, 1, 5, 10, 0, 0), s, body) for i, z, s in rows],
+        "request_id long, zipcode string, fetched_at timestamp_ntz, status int, body string")
+
+
+class Stopped(Exception):
+    pass
+
+
+def stop_before(*args):
+    raise Stopped
+
+
+def stop_after_one(messages, topic, kept, kafka_servers=None):
+    publish_once(messages.limit(1), topic, kept)
+    raise Stopped
+
+
+def stop_after_all(messages, topic, kept, kafka_servers=None):
+    publish_once(messages, topic, kept)
+    raise Stopped
+
+
+def test_stopped_sweeps_publish_every_reading_once(spark):
+    state, topic = run_dir(spark, "t/stops"), run_dir(spark, "t/stops_topic")
+    asked = []
+    # The same ZIP asked for twice gives two equal readings, in two equal messages.
+    sweeps = {1: answers(spark, (1, "a", 200), (2, "a", 200), (3, "b", 404), (4, "c", None)),
+              2: answers(spark, (5, "b", 200), (6, "c", 200), (7, "a", 200), (8, "d", 500)),
+              3: answers(spark, (9, "d", 200), (10, "b", 200), (11, "c", 200))}
+
+    def run(sweep_id, **options):
+        def ask(requests):
+            asked.append(sweep_id)
+            return sweeps[sweep_id].join(requests, "request_id", "left_semi")
+
+        producer.run_sweep(sweeps[sweep_id].select("request_id", "zipcode"), sweep_id, ask, state, topic, chunk_size=1, **options)
+
+    for sweep_id in sweeps:
+        for stop in (stop_before, stop_after_one, stop_after_one, stop_after_all):
+            with pytest.raises(Stopped):
+                run(sweep_id, publish=stop)
+        run(sweep_id)
+    run(3)
+    run(1)
+    published = msg.unpack_messages(topic_messages(spark, topic))
+    assert sorted(r.zip_code for r in published.collect()) == ["a", "a", "a", "c", "c"]
+    assert asked == [1, 2, 3]
+    assert sorted(topic_messages(spark, topic).select("msg_offset").toPandas()["msg_offset"]) == list(range(5))
+
+
+def test_failures_are_carried_over_without_the_history(spark):
+    root = run_dir(spark, "t/failures")
+    first = answers(spark, (1, "a", 404), (2, "b", 200), (3, "c", None)).withColumn("sweep_id", F.lit(1).cast("long"))
+    second = answers(spark, (4, "a", 500), (5, "b", 503)).withColumn("sweep_id", F.lit(2).cast("long"))
+    none = producer.remember_failures(first.limit(0), root)
+    assert none.count() == 0
+    for new in (first, second, first.unionByName(second)):
+        table = producer.remember_failures(new, root)
+    assert sorted(map(tuple, table.collect())) == [("a", 1), ("b", 2)]
+    assert msg.suppressed_keys(second.limit(0), table).count() == 0
