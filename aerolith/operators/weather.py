@@ -19,7 +19,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from aerolith.functions.times import lookback_start, ntz_literal
@@ -107,12 +107,14 @@ def daily_area_avg(obs: DataFrame, day: str | dt.date | None = None) -> DataFram
     """Mean temperature and row count per area on one calendar day.
 
     Without ``day`` the latest calendar date in the table is used, read beforehand from
-    the timestamp column alone. Either way the day's bounds are literals that reach
+    the timestamp column alone; a table without any time gives no rows. Either way the day's bounds are literals that reach
     the Parquet scan, which skips row groups of other days.
     """
     if day is None:
         latest = obs.agg(F.max("updated_date")).first()[0]
-        day = latest.date() if latest else dt.date.min
+        if latest is None:
+            obs = obs.limit(0)
+        day = latest.date() if latest else dt.date(1970, 1, 1)
     start = dt.datetime.combine(dt.date.fromisoformat(str(day)), dt.time())
     end = start + dt.timedelta(days=1)
     kept = obs.where((F.col("updated_date") >= ntz_literal(start)) & (F.col("updated_date") < ntz_literal(end)))
@@ -163,19 +165,24 @@ def area_daily_summary(obs: DataFrame) -> DataFrame:
     )
 
 
-def area_temperature_percentiles(obs: DataFrame, accuracy: int = 1000) -> DataFrame:
-    """Approximate median and 95th percentile per area, with the exact count.
+def area_temperature_percentiles(obs: DataFrame) -> DataFrame:
+    """Median and 95th percentile per area, with the count: ``zip_code, city, n, p50, p95``.
 
-    ``percentile_approx`` keeps a mergeable sketch per group, so it aggregates
-    partially like a sum; its rank error is at most ``1 / accuracy`` of ``n``
-    (0.1% by default), and the sketch size per area is bounded by ``accuracy``.
+    Readings are first counted per area and temperature, and ranks are then taken over the
+    few different temperatures of an area. So an area with very many readings is summed up
+    before the shuffle, and the percentiles are exact.
     """
-    q = F.percentile_approx("temperature", [0.5, 0.95], accuracy)
-    return (
-        obs.where(F.col("temperature").isNotNull())
-        .groupBy(*AREA)
-        .agg(F.count(F.lit(1)).alias("n"), q.alias("_q"))
-        .select(*AREA, "n", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p95"))
+    counts = obs.where(F.col("temperature").isNotNull()).groupBy(*AREA, "temperature").agg(F.count("*").alias("_n"))
+    area = Window.partitionBy(*AREA)
+    ranked = counts.withColumns(
+        {"_upto": F.sum("_n").over(area.orderBy("temperature")), "_all": F.sum("_n").over(area)}
+    )
+
+    def percentile(share: float):
+        return F.min(F.when(F.col("_upto") >= F.col("_all") * share, F.col("temperature")))
+
+    return ranked.groupBy(*AREA).agg(
+        F.sum("_n").alias("n"), percentile(0.5).alias("p50"), percentile(0.95).alias("p95")
     )
 
 

@@ -91,15 +91,18 @@ def approx_distinct_words(lines: DataFrame, rsd: float = 0.01) -> DataFrame:
 
 def weighted_char_count(lines: DataFrame, threshold: int = 30) -> DataFrame:
     """For words counted more than ``threshold`` times (split at single spaces),
-    add the word's count to each code point of the lower-cased word.
+    add the word's count to each of its code points, lower-cased one by one.
 
-    Returns ``char, total`` sorted by code point.
+    A lone code point stays one: a capital sigma has no word end to heed, and of the two
+    that Java makes of U+0130 the first, ``i``, is kept. So the totals add up to the sum of
+    count times length over the words. Returns ``char, total`` sorted by code point.
     """
     counts = count_words(tokens(lines, tx.space_tokens)).where(F.col("count") > threshold)
     chars = counts.select(
-        F.explode(tx.code_points(F.lower("word"))).alias("char"), F.col("count")
+        F.explode(tx.code_points(F.col("word"))).alias("char"), F.col("count")
     )
-    return chars.groupBy("char").agg(F.sum("count").alias("total")).orderBy("char")
+    lower = F.substring(F.lower("char"), 1, 1).alias("char")
+    return chars.groupBy(lower).agg(F.sum("count").alias("total")).orderBy("char")
 
 
 def content_lines(lines: DataFrame, drop_prefix: str = "===") -> DataFrame:

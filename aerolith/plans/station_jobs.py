@@ -28,18 +28,6 @@ from aerolith.sinks.files import (
 
 LINES = "station_lines"
 
-# Avro schema of distinct readings: station, temperature (float) and year text.
-READING_AVRO_SCHEMA = (
-    '{"type": "record", "name": "StationReading", "namespace": "aerolith.stations", "fields": ['
-    '{"name": "stationId", "type": "string"}, {"name": "temperature", "type": "float"}, '
-    '{"name": "year", "type": "string"}]}'
-)
-# Avro schema of yearly maxima: year, temperature and the rendered station list.
-YEARLY_MAX_AVRO_SCHEMA = (
-    '{"type": "record", "name": "YearlyMaximum", "namespace": "aerolith.stations", "fields": ['
-    '{"name": "year", "type": "int"}, {"name": "temperature", "type": "float"}, '
-    '{"name": "stationId", "type": "string"}]}'
-)
 
 
 def decoded_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -167,9 +155,9 @@ FROM v ORDER BY stationId, temperature DESC, year
 def write_distinct_readings(
     spark: SparkSession, tables_dir: str, out: str, schema_path: str | None = None
 ) -> DataFrame:
-    """Write distinct valid readings as Avro under the schema file given, or the
-    built-in schema; a named schema file that does not exist is an error."""
-    schema = avro_schema_from_file(spark, schema_path) if schema_path else READING_AVRO_SCHEMA
+    """Write distinct valid readings as Avro under the schema file given, or one derived
+    from the rows; a named schema file that does not exist is an error."""
+    schema = avro_schema_from_file(spark, schema_path) if schema_path else None
     rows = st.distinct_readings(decoded_lines(spark, tables_dir))
     avro_sink(rows, out, schema)
     return read_avro(spark, out)
@@ -192,7 +180,7 @@ FROM v WHERE year IS NOT NULL GROUP BY year ORDER BY year DESC
 def yearly_max_temperature(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Yearly maximum and reporting stations, written as Avro records, newest first."""
     out = run_dir(spark, "yearly_max_temperature")
-    avro_sink(st.yearly_max_temperature(decoded_lines(spark, tables_dir)), out, YEARLY_MAX_AVRO_SCHEMA)
+    avro_sink(st.yearly_max_temperature(decoded_lines(spark, tables_dir)), out)
     return read_avro(spark, out).orderBy(F.col("year").desc())
 
 

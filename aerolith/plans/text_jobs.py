@@ -168,7 +168,7 @@ WITH w AS (
     SELECT unnest(list_filter(string_split(line, ' '), lambda x: regexp_matches(x, '[^\x00-\x20]'))) AS word
     FROM text_lines) GROUP BY word HAVING count(*) > 30)
 SELECT ch AS char, CAST(sum(n) AS BIGINT) AS total
-FROM (SELECT unnest(string_split(lower(replace(word, chr(304), 'i' || chr(775))), '')) AS ch, n FROM w)
+FROM (SELECT lower(replace(unnest(regexp_extract_all(word, '(?s).')), chr(304), 'i')) AS ch, n FROM w)
 GROUP BY ch ORDER BY ch
 """
 

@@ -7,6 +7,8 @@ same files.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -70,12 +72,17 @@ def observation_append(df: DataFrame, name: str, path: str) -> int:
         staged.unpersist()
 
 
-def avro_table(spark: SparkSession, name: str, ddl_columns: str, path: str) -> None:
-    """Create an empty table stored as Avro, e.g. ``ddl_columns='year STRING, t INT'``."""
-    spark.sql(f"DROP TABLE IF EXISTS {_quote(name)}")
-    spark.sql(
-        f"CREATE TABLE {_quote(name)} ({ddl_columns}) USING {AVRO_FORMAT} LOCATION '{path}'"
-    )
+def avro_table(spark: SparkSession, name: str, ddl_columns: str, path: str) -> str:
+    """Create an empty managed table stored as Avro, e.g. ``ddl_columns='year STRING, t INT'``.
+
+    A managed table has no location of its own but lies in its database's folder. The
+    table gets a database at ``path``, which should be new, so that it lies in the shared
+    folder wherever the warehouse is. Returns the table's full name.
+    """
+    database = f"{name}_{uuid.uuid4().hex[:12]}"
+    spark.sql(f"CREATE DATABASE {_quote(database)} LOCATION '{path}'")
+    spark.sql(f"CREATE TABLE {_quote(database)}.{_quote(name)} ({ddl_columns}) USING {AVRO_FORMAT}")
+    return f"{database}.{name}"
 
 
 def day_partitioned_table(

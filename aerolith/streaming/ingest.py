@@ -41,16 +41,19 @@ def ingest_messages(
 
     The table is created at ``table_path`` if absent. The file sink commits each
     micro-batch once through its own log, so a restart from the checkpoint adds
-    no duplicates; an empty micro-batch writes nothing. Redelivered messages are
+    no duplicates. The table is partitioned by ``day``, so that reports skip other days
+    and a micro-batch without rows leaves no file. Redelivered messages are
     ingested again (see ``ingest_first_copies``). The stream must be the table's
     only writer: an existing table stored somewhere other than ``table_path`` is
     refused, since its commit log would silently skip this stream's batches.
-    Returns the table.
+    Returns the table's observation columns.
     """
     _check_table_location(spark, table, table_path)
     rows = unpack_messages(message_stream(spark, source, kafka_servers, files_per_batch, start, checkpoint))
     writer = (
-        rows.writeStream.format("parquet")
+        rows.withColumn("day", F.col("updated_date").cast("date"))
+        .writeStream.format("parquet")
+        .partitionBy("day")
         .outputMode("append")
         .option("checkpointLocation", checkpoint)
         .option("path", table_path)
@@ -60,7 +63,7 @@ def ingest_messages(
         query.awaitTermination()
     else:
         writer.trigger(processingTime=processing_time).toTable(table)
-    return spark.table(table)
+    return spark.table(table).drop("day")
 
 
 def _check_table_location(spark: SparkSession, table: str, table_path: str) -> None:
