@@ -6,7 +6,7 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 
-CHUNK_BYTES = 4 << 20
+CHUNK_BYTES = 1 << 20
 
 _STEP = 0x9E3779B97F4A7C15
 _INVERSE = pow(_STEP, -1, 1 << 64)
@@ -24,12 +24,13 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x
 
 
-def chunks(texts: Sequence[str], size: int = CHUNK_BYTES) -> Iterator[tuple[int, int]]:
+def chunks(texts: Sequence[str], size: int = CHUNK_BYTES, least: int = 0) -> Iterator[tuple[int, int]]:
     """Cut a batch into runs of whole texts of about ``size`` characters, so that the
-    arrays built from one run stay small however long the batch is."""
+    arrays built from one run stay small however long the batch is. A shorter text counts
+    as ``least`` characters, for work that every text costs."""
     start, held = 0, 0
     for i, text in enumerate(texts):
-        held += len(text)
+        held += max(len(text), least)
         if held >= size:
             yield start, i + 1
             start, held = i + 1, 0

@@ -26,6 +26,8 @@ from aerolith.llm.storage import Workspace
 SHINGLE_WORDS = 5
 BANDS, ROWS = 25, 5
 NONE = np.uint64(0xFFFFFFFFFFFFFFFF)
+#: A dart takes as much memory as about so many characters of text.
+CHARS_PER_DART = 6
 
 
 def _waits(seeds: np.ndarray) -> np.ndarray:
@@ -33,6 +35,11 @@ def _waits(seeds: np.ndarray) -> np.ndarray:
     return -np.log((seeds.astype(np.float64) + 1.0) / 2.0**64)
 
 
+def _darts(size: int) -> float:
+    """The darts that fill ``size`` coordinates, however short a document is."""
+    return size * (np.log(size) + 2)
+
+
 def dart_signatures(elements: np.ndarray, counts: np.ndarray, size: int) -> np.ndarray:
     """Signatures of ``size`` coordinates for bags of unit regions.
 
@@ -41,8 +48,7 @@ def dart_signatures(elements: np.ndarray, counts: np.ndarray, size: int) -> np.n
     until a bag has had enough darts to fill its coordinates. A coordinate that none
     has hit, and every coordinate of an empty bag, is ``NONE``.
     """
-    darts = size * (np.log(size) + 2)
-    until = darts / np.maximum(counts, 1)
+    until = _darts(size) / np.maximum(counts, 1)
     owner = np.repeat(np.arange(len(counts)), counts)
     spans = np.ceil(until).astype(np.int64)[owner]
     region = np.repeat(elements, spans)
@@ -67,7 +73,7 @@ def _bands(batches: Iterator[pd.DataFrame], bands: int, rows: int) -> Iterator[p
     salt = mix(np.arange(1, bands + 1, dtype=np.uint64))
     for batch in batches:
         texts = [text.lower() for text in batch["text"]]
-        for start, end in chunks(texts):
+        for start, end in chunks(texts, least=int(_darts(bands * rows) * CHARS_PER_DART)):
             signatures = dart_signatures(*shingle_hashes(texts[start:end], SHINGLE_WORDS), bands * rows)
             parts = signatures.reshape(end - start, bands, rows)
             keys = np.broadcast_to(salt, parts.shape[:2]).copy()
