@@ -61,25 +61,28 @@ class LanguageModel:
 
     @cached_property
     def tables(self) -> tuple[np.ndarray, np.ndarray]:
-        """Context number by the last three bytes, and bits by language, context and byte."""
+        """Context number by the last three bytes, and bits by language, context and byte.
+
+        Built language by language, as every Python worker holds its own tables."""
         place = np.zeros((256, 256, 256), dtype=np.int32)
-        costs = [np.full((1, len(self.languages), 256), 8.0)]
+        costs = [[np.full((1, 256), 8.0, dtype=np.float32)] for _ in self.languages]
         total = 1
         for order in range(ORDER + 1):
             context = (self.gram >> 8) & ((1 << 8 * order) - 1)
             kept, seen = np.unique(context, return_inverse=True)
             often = np.bincount(seen, weights=self.n) >= (self.min_context if order else 0)
             kept, number = kept[often], np.cumsum(often) - 1
-            use = often[seen]
-            counts = np.zeros((len(kept), len(self.languages), 256))
-            np.add.at(counts, (number[seen[use]], self.lang[use], self.gram[use] & 255), self.n[use])
             a, b, c = kept >> 16, (kept >> 8) & 255, kept & 255
-            shorter = np.concatenate(costs)[place[a, b, c]]
-            distinct = (counts > 0).sum(axis=2, keepdims=True)
-            mass = np.maximum(counts.sum(axis=2, keepdims=True) + distinct, 1)
-            escape = np.where(distinct > 0, -np.log2(np.maximum(distinct, 1) / mass), 0.0)
-            seen_bits = -np.log2(np.maximum(counts, 1) / mass)
-            costs.append(np.where(counts > 0, seen_bits, escape + shorter))
+            shorter = place[a, b, c]
+            for lang, own in enumerate(costs):
+                use = often[seen] & (self.lang == lang)
+                cell = number[seen[use]] * 256 + (self.gram[use] & 255)
+                counts = np.bincount(cell, weights=self.n[use], minlength=len(kept) * 256).reshape(-1, 256)
+                distinct = (counts > 0).sum(axis=1, keepdims=True)
+                mass = np.maximum(counts.sum(axis=1, keepdims=True) + distinct, 1)
+                escape = np.where(distinct > 0, -np.log2(np.maximum(distinct, 1) / mass), 0.0)
+                bits = np.where(counts > 0, -np.log2(np.maximum(counts, 1) / mass), escape + np.concatenate(own)[shorter])
+                own.append(bits.astype(np.float32))
             ids = np.arange(total, total + len(kept))
             total += len(kept)
             if order == 0:
@@ -90,8 +93,9 @@ class LanguageModel:
                 place[:, b, c] = ids
             else:
                 place[a, b, c] = ids
-        bits = np.concatenate(costs).transpose(1, 0, 2).astype(np.float32)
-        return place.reshape(-1), np.ascontiguousarray(bits).reshape(len(self.languages), -1)
+        # Few contexts are kept, so their numbers mostly fit two bytes.
+        place = place.reshape(-1).astype(np.min_scalar_type(total))
+        return place, np.stack([np.concatenate(own).reshape(-1) for own in costs])
 
     def bits(self, texts: list[str]) -> np.ndarray:
         """Code length of every text under every language, in bits."""
@@ -99,7 +103,7 @@ class LanguageModel:
         out = np.zeros((len(texts), len(self.languages)))
         for start, end in chunks(texts):
             before, now, starts, sizes = _windows(texts[start:end])
-            at = place[before] * 256 + now
+            at = place[before].astype(np.int64) * 256 + now
             filled = np.flatnonzero(sizes)
             bounds = np.stack([starts[filled], starts[filled] + sizes[filled]], axis=1).reshape(-1)
             for j, cost in enumerate(costs if len(filled) else []):
