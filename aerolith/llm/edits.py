@@ -6,6 +6,10 @@ the pattern, so each character of the text costs a few integer operations.
 
 from __future__ import annotations
 
+from collections import Counter
+
+GRAM = 4
+
 
 def _masks(pattern: str) -> dict[str, int]:
     masks: dict[str, int] = {}
@@ -50,6 +54,17 @@ def _shared(a: str, b: str) -> int:
     return low
 
 
+def grams(text: str) -> Counter:
+    """How often each run of ``GRAM`` characters occurs."""
+    return Counter(map("".join, zip(*[text[i:] for i in range(GRAM)])))
+
+
+def fewest_edits(a: Counter, b: Counter) -> int:
+    """A lower bound of the distance of two strings from their ``grams``: one edit changes
+    no more than ``GRAM`` of them."""
+    return -(-(max(a.total(), b.total()) - (a & b).total()) // GRAM)
+
+
 def distance(a: str, b: str) -> int:
     """Levenshtein distance of two strings. What they share at both ends costs nothing."""
     start = _shared(a, b)

@@ -11,13 +11,14 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aerolith.llm.edits import distance
+from aerolith.llm.edits import distance, fewest_edits, grams
 from aerolith.llm.hashing import chunks, mix, word_hashes
 from aerolith.llm.linking import likely_rows, linked_groups
 from aerolith.llm.storage import Workspace
@@ -116,8 +117,13 @@ def _lines(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             yield rows[words > 0]
 
 
-def _edits(left: pd.Series, right: pd.Series) -> pd.Series:
-    return pd.Series([distance(a, b) for a, b in zip(left, right)], dtype="int32")
+def _edits(left: pd.Series, right: pd.Series, allowed: pd.Series) -> pd.Series:
+    """Edit distances; null for lines whose runs of characters show that it is over ``allowed``."""
+    known = lru_cache(maxsize=256)(grams)
+    return pd.Series(
+        [distance(a, b) if fewest_edits(known(a), known(b)) <= most else None for a, b, most in zip(left, right, allowed)],
+        dtype="Int32",
+    )
 
 
 def _may_link(left: str, right: str) -> Column:
@@ -150,8 +156,9 @@ def _like_lines(texts: DataFrame, distinct: DataFrame, similarity: float, work:
         both = pairs.join(lines.toDF("a", "_a"), "a").join(lines.toDF("b", "_b"), "b")
         both = both.withColumn("_n", F.greatest(F.length("_a"), F.length("_b")))
         both = both.where(F.abs(F.length("_a") - F.length("_b")) <= (1 - similarity) * F.col("_n"))
-        scored = both.select("a", "b", edits("_a", "_b").cast("double").alias("distance"), "_n")
-        return scored.withColumn("linked", F.col("distance") <= (1 - similarity) * F.col("_n")).drop("_n")
+        allowed = (1 - similarity) * F.col("_n")
+        scored = both.select("a", "b", edits("_a", "_b", allowed).cast("double").alias("distance"), allowed.alias("_allowed"))
+        return scored.withColumn("linked", F.coalesce(F.col("distance") <= F.col("_allowed"), F.lit(False))).drop("_allowed")
 
     return linked_groups(close, measure, _may_link, work)
 

@@ -4,19 +4,21 @@ from __future__ import annotations
 
 import os
 import random
+import tracemalloc
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from aerolith.llm import license_texts
 from aerolith.llm.decontaminate import drop_leaks, find_leaks
-from aerolith.llm.edits import distance, find
+from aerolith.llm.edits import distance, fewest_edits, find, grams
 from aerolith.llm.language_id import identify_language, learn_languages
 from aerolith.llm.license_scan import find_licenses, match_licenses
 from aerolith.llm.license_texts import LICENSE_TEXTS
 from aerolith.llm.line_dedup import drop_repeated_lines
 from aerolith.llm.linking import likely_rows
-from aerolith.llm.minhash import group_near_duplicates, keep_one_per_group
+from aerolith.llm.minhash import _bands, group_near_duplicates, keep_one_per_group
 from aerolith.llm.pieces import PieceModel, apply_changes, decode_pieces, encode_pieces
 from aerolith.llm.storage import Workspace
 
@@ -188,3 +190,25 @@ def test_languages_of_held_out_documents(spark, tables):
     odd = identify_language(documents(spark, [None, "", "123 !"]), learn_languages(docs)).collect()
     assert {(r.lang_pred, r.score) for r in odd} == {("und", 0.0)}
     assert identify_language(docs, learn_languages(docs.limit(0))).where("lang_pred <> 'und'").count() == 0
+
+
+def test_fewest_edits_never_exceed_the_distance():
+    rng = random.Random(12)
+    for _ in range(300):
+        a = "".join(rng.choice("ab ") for _ in range(rng.randint(0, 30)))
+        b = a if rng.random() < 0.5 else "".join(rng.choice("ab ") for _ in range(rng.randint(0, 30)))
+        for _ in range(rng.randint(0, 4)):
+            at = rng.randint(0, len(b))
+            b = b[:at] + rng.choice(["", "a", "xy"]) + b[at + rng.randint(0, 1):]
+        assert fewest_edits(grams(a), grams(b)) <= distance(a, b)
+    assert fewest_edits(grams("one thing"), grams("quite another")) > 1
+
+
+def test_short_texts_take_no_more_memory_than_long_ones():
+    """Every text costs the same number of darts, so runs of short texts hold fewer of them."""
+    texts = pd.DataFrame({"id": range(4000), "text": [f"word{i} and some others here" for i in range(4000)]})
+    tracemalloc.start()
+    rows = sum(len(part) for part in _bands(iter([texts]), 25, 5))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert rows > 0 and peak < 100e6
