@@ -64,8 +64,9 @@ PAYLOAD_FIELDS = {
 }
 
 
-def parse_payloads(responses: DataFrame) -> DataFrame:
-    """Typed payload fields of every status-200 response, keyed by ``request_id``.
+def parse_payloads(responses: DataFrame, keep: Sequence[str] = ("request_id",)) -> DataFrame:
+    """Typed payload fields of every status-200 response, with the ``keep`` columns of the
+    response.
 
     A field that is absent, JSON null or of another JSON type (a number where text is
     expected, or text such as ``"NaN"`` where a number is) is null; unknown fields are
@@ -73,7 +74,7 @@ def parse_payloads(responses: DataFrame) -> DataFrame:
     """
     accept_repeated_names(responses.sparkSession)
     parsed = responses.where(F.col("status") == OK_STATUS).select(
-        "request_id", parse_payload(F.col("body")).alias("p"), F.try_parse_json("body").alias("v")
+        *keep, parse_payload(F.col("body")).alias("p"), F.try_parse_json("body").alias("v")
     )
     text_paths = _string_paths(PAYLOAD_SCHEMA)
 
@@ -83,7 +84,7 @@ def parse_payloads(responses: DataFrame) -> DataFrame:
         return F.when(right_type, F.col(f"p.{path}"))
 
     return parsed.select(
-        "request_id", *[field(path).alias(name) for name, path in PAYLOAD_FIELDS.items()]
+        *keep, *[field(path).alias(name) for name, path in PAYLOAD_FIELDS.items()]
     )
 
 

@@ -7,7 +7,7 @@ row is ever dropped or raises.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aerolith.functions.numbers import text_to_number, text_to_smallint
@@ -27,3 +27,27 @@ def typed_staff(raw: DataFrame) -> DataFrame:
         text_to_number(F.col("annual_salary"), "double").alias("annual_salary"),
         text_to_number(F.col("hourly_rate"), "float").alias("hourly_rate"),
     )
+
+
+def pay_number(text: Column) -> Column:
+    """A pay text such as ``$90,024.00`` as double; null if it is no plain number without
+    ``$``, ``,`` and the spaces around it."""
+    plain = F.trim(F.regexp_replace(text, "[$,]", ""))
+    return F.when(plain.rlike(r"^[0-9]+(\.[0-9]+)?\z"), plain.try_cast("double"))
+
+
+def department_payroll(staff: DataFrame, weeks: int = 52) -> DataFrame:
+    """Yearly pay per ``department`` and ``salary_or_hour``, from the pay texts as delivered.
+
+    Salaried staff get their annual salary, hourly staff their rate times typical hours
+    times ``weeks``. Pay is unknown where a text it needs is no number or the kind of pay
+    is another; ``n_unknown`` counts these, and sums and means are over the rest.
+    """
+    kind = F.col("salary_or_hour")
+    pay = F.when(kind == "Salary", pay_number(F.col("annual_salary"))).when(
+        kind == "Hourly", pay_number(F.col("hourly_rate")) * pay_number(F.col("typical_hours")) * weeks
+    )
+    return staff.withColumn("_pay", pay).groupBy("department", "salary_or_hour").agg(
+        F.count("*").alias("n_staff"), F.count_if(F.col("_pay").isNull()).alias("n_unknown"),
+        F.sum("_pay").alias("total_pay"), F.avg("_pay").alias("avg_pay"),
+    )

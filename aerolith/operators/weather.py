@@ -289,3 +289,21 @@ def curated_observations(obs: DataFrame) -> DataFrame:
         "zip_code", F.col("usual_city").alias("city"), "temperature", "updated_date",
         F.col("updated_date").cast("date").alias("day"),
     )
+
+
+def region_daily_weather(payloads: DataFrame) -> DataFrame:
+    """Weather bulletin per ``region`` and ``day`` from parsed payloads with ``fetched_at``.
+
+    Extremes and means are over the values that are there. ``prevailing`` is the condition
+    of most answers, ties going to the smallest text. Answers without a region are
+    dropped. An API knows a few dozen conditions, so counting them per group stays small.
+    """
+    return payloads.where("region is not null").groupBy("region", F.col("fetched_at").cast("date").alias("day")).agg(
+        F.count("*").alias("n_responses"),
+        F.count_distinct("name").alias("n_places"),
+        F.min("temp_f").alias("min_temp_f"),
+        F.max("temp_f").alias("max_temp_f"),
+        F.avg(F.col("humidity").cast("double")).alias("avg_humidity"),
+        F.max("gust_mph").alias("max_gust_mph"),
+        F.mode("condition_text", True).alias("prevailing"),
+    )

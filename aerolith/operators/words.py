@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from aerolith.functions import text as tx
@@ -144,3 +144,23 @@ def section_line_count(
     return files.join(marks, "file_name", "left").select(
         "file_name", (F.col("_e") - F.col("_s") - F.lit(overhead)).cast("long").alias("n_lines")
     )
+
+
+def file_keywords(lines: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` words most typical of each file, by tf-idf.
+
+    A word's ``score`` is how often it occurs in the file times the logarithm of the share
+    of files, among those with words, that lack it: ln(files / files with the word). Words
+    that score 0, such as those of every file, are left out. Ties go to the smaller word.
+    Returns ``file_name, rank, word, n_in_file, n_files, score``.
+    """
+    words = lines.select("file_name", F.explode(tx.whitespace_tokens(F.col("line"))).alias("word")).where("word <> ''")
+    counts = words.groupBy("file_name", "word").agg(F.count("*").alias("n_in_file"))
+    files = words.agg(F.count_distinct("file_name")).first()[0]
+    spread = counts.groupBy("word").agg(F.count("*").alias("n_files"))
+    telling = spread.where(F.col("n_files") < files)
+    score = F.round(F.col("n_in_file") * F.log(F.lit(files) / F.col("n_files")), 6)
+    scored = counts.join(telling, "word").withColumn("score", score).where("score > 0")
+    order = Window.partitionBy("file_name").orderBy(F.desc("score"), "word")
+    ranked = scored.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+    return ranked.select("file_name", "rank", "word", "n_in_file", "n_files", "score")

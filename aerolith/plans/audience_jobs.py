@@ -202,3 +202,19 @@ def visit_sessions(spark: SparkSession, log_path: str) -> DataFrame:
     doesn't convert is null and its row stays; visits without a member are then dropped."""
     visits = delimited_scan(spark, log_path, "user_id BIGINT, page STRING, visited_at TIMESTAMP_NTZ", sep="\t")
     return sessions.visit_sessions(visits)
+
+
+VISITOR_RETENTION_SQL = """
+WITH w AS (SELECT DISTINCT user_id, date_trunc('week', visited_at)::DATE AS week FROM page_visits WHERE user_id IS NOT NULL),
+f AS (SELECT user_id, min(week) AS first_week FROM w GROUP BY user_id),
+r AS (SELECT first_week, (week - first_week) // 7 AS weeks_later, count(*) AS n FROM w JOIN f USING (user_id) GROUP BY ALL),
+n AS (SELECT first_week, count(*) AS n_new, unnest(range((((SELECT max(week) FROM w) - first_week) // 7 + 1)::BIGINT)) AS weeks_later
+      FROM f GROUP BY first_week)
+SELECT first_week, weeks_later::INTEGER AS weeks_later, n_new, coalesce(n, 0) AS n_returned, coalesce(n, 0) / n_new AS share
+FROM n LEFT JOIN r USING (first_week, weeks_later)
+"""
+
+
+def visitor_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many of each week's new visitors came back in the weeks after."""
+    return au.visitor_retention(_t(spark, tables_dir, "page_visits"))

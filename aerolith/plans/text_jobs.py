@@ -14,7 +14,10 @@ from pyspark.sql import functions as F
 
 from aerolith.functions import text as tx
 from aerolith.operators import words as wd
+from aerolith.operators.logs import node_log_report as logs_per_node
+from aerolith.operators.logs import parse_events
 from aerolith.session import read_table, run_dir
+from aerolith.sinks.catalog import replace_table
 from aerolith.sinks.files import (
     avro_sink,
     delimited_sink,
@@ -210,3 +213,36 @@ FROM (SELECT DISTINCT file_name FROM text_lines) f LEFT JOIN m USING (file_name)
 def section_line_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Content lines between the ``Part One`` and ``Part Two`` markers, less 6."""
     return wd.section_line_count(_lines(spark, tables_dir))
+
+
+FILE_KEYWORDS_SQL = _TOKENS_SQL + """,
+c AS (SELECT file_name, word, count(*) AS n_in_file FROM (SELECT file_name, unnest(toks) AS word FROM t) WHERE word <> '' GROUP BY ALL),
+s AS (SELECT *, count(*) OVER (PARTITION BY word) AS n_files, (SELECT count(DISTINCT file_name) FROM c) AS n FROM c)
+SELECT file_name, CAST(row_number() OVER (PARTITION BY file_name ORDER BY round(n_in_file * ln(n / n_files), 6) DESC, word) AS INTEGER) AS rank,
+       word, n_in_file, n_files, round(n_in_file * ln(n / n_files), 6) AS score
+FROM s WHERE n_files < n QUALIFY rank <= 10
+"""
+
+
+def file_keywords(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten words most typical of each text file."""
+    return wd.file_keywords(_lines(spark, tables_dir))
+
+
+NODE_LOG_REPORT_SQL = r"""
+WITH m AS (SELECT regexp_extract(line, '^([0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}) ([A-Z]+) ([^ \t\n\x0B\f\r]+)(?: |$)',
+                                 ['seen', 'level', 'node']) AS e FROM text_lines WHERE starts_with(file_name, 'spool/')),
+v AS (SELECT try_strptime(e.seen, '%Y-%m-%d %H:%M:%S') AS seen_at, e.level AS level, e.node AS node FROM m)
+SELECT node, seen_at::DATE AS day, count(*) AS n_events, count(*) FILTER (WHERE level = 'ERROR') AS n_errors,
+       count(*) FILTER (WHERE level = 'WARN') AS n_warnings, max(seen_at) FILTER (WHERE level = 'ERROR') AS last_error_at
+FROM v WHERE seen_at IS NOT NULL GROUP BY ALL
+"""
+
+
+def node_log_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Errors and warnings per node and day from the spooled application logs. Lines that
+    are no event are kept in the table ``log_quarantine``."""
+    events = parse_events(_lines(spark, tables_dir).where(F.col("file_name").startswith("spool/")))
+    other = events.where("event_at is null").select("file_name", "line_no", "line")
+    replace_table(other, "log_quarantine", run_dir(spark, "tables/log_quarantine"))
+    return logs_per_node(events)

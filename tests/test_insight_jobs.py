@@ -13,11 +13,16 @@ from pyspark.sql import functions as F
 
 from aerolith.functions.station import decode_station_lines
 from aerolith.operators import forecast as fc
+from aerolith.operators.audience import visitor_retention
+from aerolith.operators.keyed import latest_cells, sync_versions
+from aerolith.operators.logs import node_log_report, parse_events
 from aerolith.operators.recommend import liked_together, similar_movies
 from aerolith.operators.reconcile import missing_readings, reconcile_stages
 from aerolith.operators.sessions import visit_sessions
+from aerolith.operators.staff import department_payroll
 from aerolith.operators.stations import climate_anomaly_by_year
-from aerolith.operators.weather import curated_observations
+from aerolith.operators.weather import curated_observations, region_daily_weather
+from aerolith.operators.words import file_keywords
 from aerolith.plans import audience_jobs, weather_reports
 from aerolith.session import run_dir
 from aerolith.sinks.catalog import observation_append
@@ -150,3 +155,56 @@ def test_backfill_appends_once(spark):
     assert observation_append(missing.select("zip_code", "city", "temperature", "updated_date"), "backfilled", path) == 3
     again = missing_readings(readings, spark.table("backfilled"))
     assert observation_append(again.select("zip_code", "city", "temperature", "updated_date"), "backfilled", path) == 0
+
+
+def test_log_lines_that_are_no_event(spark):
+    lines = ["2024-01-05 10:00:00 ERROR n1 disk full", "2024-01-05 11:00:00 ERROR n1", "2024-01-05 12:00:00 WARN n1 x", "2024-01-05 12:00:00 INFO N1 x",
+             "2024-02-30 10:00:00 ERROR n1 x", "2024-01-05 10:00:00 error n1 x", "2024-01-05 10:00:00 ERROR n1\tx", " 2024-01-05 10:00:00 ERROR n1 x",
+             "2024-01-05 10:00:00  ERROR n1", "2024-01-05 10:00:00 ERROR ", "", "2024-01-05 10:00:00 ERROR n1\n"]
+    events = parse_events(spark.createDataFrame([(line,) for line in lines], "line string"))
+    assert [r.event_at is not None for r in events.collect()] == [True] * 4 + [False] * 8
+    assert sorted(tuple(r)[0:1] + tuple(r)[2:] for r in node_log_report(events).collect()) == [
+        ("N1", 1, 0, 0, None), ("n1", 3, 2, 1, at("2024-01-05 11:00:00"))]
+
+
+def test_payroll_of_odd_pay_texts(spark):
+    rows = [("A", "Salary", "$90,024.00", "", ""), ("A", "Salary", " 10 ", "", ""), ("A", "Salary", "forty", "", ""), ("A", "Hourly", "1", "$10.5", "20"),
+            ("A", "Hourly", "1", "10", "forty"), ("A", "salary", "5", "5", "5"), ("B", "Salary", "", "", "")]
+    staff = spark.createDataFrame(rows, "department string, salary_or_hour string, annual_salary string, hourly_rate string, typical_hours string")
+    assert sorted(map(tuple, department_payroll(staff).collect())) == [
+        ("A", "Hourly", 2, 1, 10920.0, 10920.0), ("A", "Salary", 3, 1, 90034.0, 45017.0), ("A", "salary", 1, 1, None, None), ("B", "Salary", 1, 1, None, None)]
+
+
+def test_retention_counts_weeks_from_monday(spark):
+    visits = [(1, "2024-01-01"), (1, "2024-01-07"), (1, "2024-01-15"), (2, "2024-01-07"), (3, "2024-01-08"), (None, "2024-01-29")]
+    rows = spark.createDataFrame([(u, at(d)) for u, d in visits] + [(4, None)], "user_id long, visited_at timestamp_ntz")
+    found = sorted(tuple(r)[1:] for r in visitor_retention(rows).collect())
+    assert found == [(0, 1, 1, 1.0), (0, 2, 2, 1.0), (1, 1, 0, 0.0), (1, 2, 0, 0.0), (2, 2, 1, 0.5)]
+    assert visitor_retention(rows.limit(0)).count() == 0
+
+
+def test_keywords_leave_out_words_of_every_file(spark):
+    texts = {"a": "the cat the cat dog", "b": "the dog", "c": "the bird", "d": " "}
+    lines = spark.createDataFrame([(f, i, w) for f, t in texts.items() for i, w in enumerate(t.split(" "))], "file_name string, line_no long, line string")
+    found = {(r.file_name, r.rank): (r.word, r.n_in_file, r.n_files, r.score) for r in file_keywords(lines).collect()}
+    assert found == {("a", 1): ("cat", 2, 1, 2.197225), ("a", 2): ("dog", 1, 2, 0.405465), ("b", 1): ("dog", 1, 2, 0.405465), ("c", 1): ("bird", 1, 1, 1.098612)}
+
+
+def test_synchronised_cells_need_no_second_run(spark):
+    cell = "row_key string, family string, qualifier string, version long, value string"
+    stored = spark.createDataFrame([("1", "f", "a", 1, "x"), ("1", "f", "a", 3, "y"), ("1", "f", "b", 1, ""), ("2", "f", "a", 2, "gone"), ("3", "f", "a", 1, "back"), ("3", "f", "a", 2, None)], cell)
+    delivered = spark.createDataFrame([("1", "f", "a", 1, "z"), ("1", "f", "b", 1, ""), ("3", "f", "a", 1, "back"), ("4", "f", "a", 1, "")], cell)
+    changes = sync_versions(stored, delivered)
+    assert sorted(tuple(r)[0:1] + tuple(r)[3:] for r in changes.collect()) == [
+        ("1", 4, "update", "z"), ("2", 3, "delete", None), ("3", 3, "insert", "back"), ("4", 1, "insert", "")]
+    after = stored.unionByName(changes.drop("change"))
+    assert sync_versions(after, delivered).count() == 0
+    assert sorted(latest_cells(after).where("value is not null").select("row_key", "qualifier", "value").collect()) == sorted(delivered.select("row_key", "qualifier", "value").collect())
+
+
+def test_prevailing_condition_of_a_region(spark):
+    fields = "region string, fetched_at timestamp_ntz, name string, temp_f float, humidity float, gust_mph float, condition_text string"
+    day = at("2024-01-05 10:00:00")
+    rows = [("R", day, "a", 1.0, 50.0, None, "Sunny"), ("R", day, "a", None, None, None, "Rain"), ("R", day, None, 3.0, 70.0, None, None), (None, day, "b", 9.0, 1.0, 1.0, "Fog")]
+    found = region_daily_weather(spark.createDataFrame(rows, fields)).collect()
+    assert [tuple(r)[2:] for r in found] == [(3, 1, 1.0, 3.0, 60.0, None, "Rain")]
