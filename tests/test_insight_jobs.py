@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from aerolith.functions.station import decode_station_lines
 from aerolith.operators import forecast as fc
 from aerolith.operators.audience import visitor_retention
+from aerolith.operators.fields import payload_field_profile
 from aerolith.operators.keyed import latest_cells, sync_versions
 from aerolith.operators.logs import node_log_report, parse_events
 from aerolith.operators.recommend import liked_together, similar_movies
@@ -208,3 +209,14 @@ def test_prevailing_condition_of_a_region(spark):
     rows = [("R", day, "a", 1.0, 50.0, None, "Sunny"), ("R", day, "a", None, None, None, "Rain"), ("R", day, None, 3.0, 70.0, None, None), (None, day, "b", 9.0, 1.0, 1.0, "Fog")]
     found = region_daily_weather(spark.createDataFrame(rows, fields)).collect()
     assert [tuple(r)[2:] for r in found] == [(3, 1, 1.0, 3.0, 60.0, None, "Rain")]
+
+
+def test_field_profile_of_made_up_bodies(spark):
+    early, late = at("2024-01-05 10:00:00"), at("2024-01-06 10:00:00.5")
+    rows = [(200, '{"a": 1, "b": {"c": [1, {"d": null}, []], "ü.x": true}}', late), (200, '{"b": {"c": [2.5]}, "a": "1"}', early), (200, '{"a": 2}', early),
+            (200, "[1]", early), (200, '{"a": NaN}', early), (200, '{"a": 1} x', early), (200, None, early), (404, '{"z": 1}', early), (200, "{}", early)]
+    found = payload_field_profile(spark.createDataFrame(rows, "status int, body string, fetched_at timestamp_ntz")).collect()
+    assert {(r.path, r.json_type): (r.n_responses, r.first_seen == early, r.last_seen == late) for r in found} == {
+        ("a", "number"): (2, True, True), ("a", "string"): (1, True, False), ("b", "object"): (2, True, True), ("b.c", "array"): (2, True, True),
+        ("b.c[]", "number"): (2, True, True), ("b.c[]", "object"): (1, False, True), ("b.c[]", "array"): (1, False, True),
+        ("b.c[].d", "null"): (1, False, True), ("b.ü.x", "boolean"): (1, False, True)}

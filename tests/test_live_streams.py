@@ -11,6 +11,7 @@ import pytest
 
 from aerolith.session import run_dir
 from aerolith.streaming.ingest import hourly_weather, ingest_messages
+from aerolith.streaming.silence import silent_area_alerts
 from aerolith.streaming.transport import TOPIC_SCHEMA, publish_messages
 
 
@@ -91,3 +92,21 @@ def test_hours_do_not_depend_on_order_or_batches(spark):
         known = [t for t in temps if t != "null"]
         assert got.pop(key) == (len(temps), pytest.approx(sum(known) / len(known)), max(known))
     assert not got and len(results[0][1]) == len(readings) - 1 - sum(map(len, want.values()))
+
+
+def test_silences_are_those_of_all_readings_so_far(spark):
+    topic, out = run_dir(spark, "t/silent_topic"), run_dir(spark, "t/silent")
+    day = lambda d, time="12:00:00": f"2024-01-{d:02d} {time}"
+
+    def alerts():
+        found = silent_area_alerts(spark, topic, out, out + "/cp", files_per_batch=1)
+        return sorted((r.zip_code, r.silent_from.day, r.silent_until and r.silent_until.day) for r in found.collect())
+
+    # "b" reports exactly a day apart, which is no silence.
+    publish(spark, topic, message(0, 0, ("a", 1, day(1)), ("b", 1, day(1)), ("a", 1, day(9)), at=day(9)), message(1, 0, ("b", 1, day(2)), at=day(3)))
+    assert alerts() == [("a", 1, 9), ("b", 2, None)]
+    publish(spark, topic, message(2, 0, ("a", 1, day(5)), ("a", 1, day(2, "11:00:00")), ("b", 1, "not a time"), at=day(4)))
+    assert alerts() == [("a", 2, 5), ("a", 5, 9), ("b", 2, None)]
+    # A rejected message still tells the time.
+    publish(spark, topic, (3, 0, None, "broken", dt.datetime(2024, 1, 20)))
+    assert alerts() == alerts() == [("a", 2, 5), ("a", 5, 9), ("a", 9, None), ("b", 2, None)]
