@@ -154,6 +154,37 @@ def coverage_gaps(decoded: DataFrame) -> DataFrame:
     return every.join(present, ["station_id", "year"], "left_anti")
 
 
+def monthly_sums(decoded: DataFrame) -> DataFrame:
+    """``station_id, month, year, tenths, n`` of valid readings with a time."""
+    valid = decoded.where(is_valid_reading() & F.col("observed_at").isNotNull())
+    return valid.groupBy("station_id", F.month("observed_at").alias("month"), F.year("observed_at").alias("year")).agg(
+        F.sum("raw").alias("tenths"), F.count("*").alias("n")
+    )
+
+
+def monthly_normals(months: DataFrame, first: int = 1961, last: int = 1990) -> DataFrame:
+    """``station_id, month, normal``: each station's mean of a calendar month over the years
+    ``first`` to ``last``, in degrees."""
+    return months.where(F.col("year").between(first, last)).groupBy("station_id", "month").agg(
+        (F.sum("tenths") / F.sum("n") / 10).alias("normal")
+    )
+
+
+def station_places(decoded: DataFrame) -> DataFrame:
+    """``station_id, lat, lon`` in degrees, from the first valid record of each station.
+
+    Characters 29 to 34 hold the latitude and 35 to 41 the longitude in signed thousandths
+    of a degree. Stations whose first record has no readable place are left out.
+    """
+    first = decoded.where(is_valid_reading()).groupBy("station_id").agg(
+        F.min(F.struct("src_file", "line_no", F.substring("line", 29, 13).alias("place"))).alias("first")
+    )
+    place = F.col("first.place")
+    lat, lon = F.substring(place, 1, 6).cast("int") / 1000, F.substring(place, 7, 7).cast("int") / 1000
+    readable = first.where(place.rlike("^[+-][0-9]{5}[+-][0-9]{6}$")).select("station_id", lat.alias("lat"), lon.alias("lon"))
+    return readable.where(F.col("lat").between(-90, 90) & F.col("lon").between(-180, 180))
+
+
 def climate_anomaly_by_year(decoded: DataFrame, first: int = 1961, last: int = 1990) -> DataFrame:
     """Yearly departure of valid readings from their station's own monthly normals.
 
@@ -166,15 +197,9 @@ def climate_anomaly_by_year(decoded: DataFrame, first: int = 1961, last: int = 1
     works on these sums. Normals are rounded to nine places
     in the end, so that the order of the sums doesn't show.
     """
-    place = ["station_id", "month"]
-    valid = decoded.where(is_valid_reading() & F.col("observed_at").isNotNull())
-    months = valid.groupBy("station_id", F.month("observed_at").alias("month"), F.year("observed_at").alias("year")).agg(
-        F.sum("raw").alias("tenths"), F.count("*").alias("n")
-    )
-    normals = months.where(F.col("year").between(first, last)).groupBy(*place).agg(
-        (F.sum("tenths") / F.sum("n") / 10).alias("normal")
-    )
-    years = months.join(normals, place).groupBy("year").agg(
+    months = monthly_sums(decoded)
+    normals = monthly_normals(months, first, last)
+    years = months.join(normals, ["station_id", "month"]).groupBy("year").agg(
         F.sum("n").alias("n_readings"), F.count_distinct("station_id").alias("n_stations"),
         (F.sum("tenths") / F.sum("n") / 10).alias("avg_temp"),
         F.round(F.sum(F.col("normal") * F.col("n")) / F.sum("n"), 9).alias("avg_normal"),

@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from aerolith.functions.times import lookback_start, ntz_literal
+from aerolith.operators.nearest import nearest_site
 from aerolith.operators.topk import ranked_top_k
 
 AREA = ["zip_code", "city"]
@@ -307,3 +308,28 @@ def region_daily_weather(payloads: DataFrame) -> DataFrame:
         F.max("gust_mph").alias("max_gust_mph"),
         F.mode("condition_text", True).alias("prevailing"),
     )
+
+
+def area_climate_departure(readings: DataFrame, normals: DataFrame, stations: DataFrame) -> DataFrame:
+    """How far each ZIP's monthly mean lies from the long-term normal of the nearest station.
+
+    ``readings`` has ``request_id, zip_code, temperature`` (Fahrenheit), ``updated_date,
+    lat, lon``; a ZIP lies where its first request with a place says. ``normals`` has
+    ``station_id, month, normal`` in Celsius and ``stations`` their places. Only stations
+    with a normal for the month are considered. Means and normals are in Fahrenheit.
+    """
+    known = readings.where("temperature is not null and updated_date is not null and zip_code is not null")
+    months = known.groupBy("zip_code", F.month("updated_date").alias("month")).agg(
+        F.avg(F.col("temperature").cast("double")).alias("avg_temp")
+    )
+    placed = known.where("lat is not null and lon is not null").groupBy("zip_code").agg(
+        F.min(F.struct("request_id", F.col("lat").cast("double").alias("lat"), F.col("lon").cast("double").alias("lon"))).alias("first")
+    )
+    places = months.join(placed, "zip_code").select(F.col("zip_code").alias("place_id"), "month", "first.lat", "first.lon")
+    sites = normals.join(stations, "station_id").withColumnRenamed("station_id", "site_id")
+    nearest = nearest_site(places, sites, ["month"]).withColumnsRenamed({"place_id": "zip_code", "site_id": "station_id"})
+    normal_temp = F.col("normal") * 9 / 5 + 32
+    return months.join(nearest, ["zip_code", "month"]).join(normals, ["station_id", "month"]).select(
+        "zip_code", "month", "station_id", "distance_km", "avg_temp", normal_temp.alias("normal_temp"),
+        (F.col("avg_temp") - normal_temp).alias("departure"),
+    )

@@ -16,9 +16,11 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from aerolith.functions.station import decode_station_lines
 from aerolith.functions.times import as_date
 from aerolith.operators import forecast as fc
 from aerolith.operators import messages as msg
+from aerolith.operators import stations as st
 from aerolith.operators import weather as wx
 from aerolith.operators.reconcile import missing_readings, reconcile_stages
 from aerolith.plans.ingest_jobs import ACCEPTED_READINGS_CTE, FETCH_OBSERVATIONS_SQL
@@ -344,3 +346,13 @@ def observation_backfill(spark: SparkSession, tables_dir: str, table: str, path:
     missing = materialize(missing_readings(readings, landed), run_dir(spark, "observation_backfill"))
     observation_append(missing.select("zip_code", "city", "temperature", "updated_date"), table, path)
     return missing
+
+
+def area_climate_departure(spark: SparkSession, responses: DataFrame, station_lines: DataFrame) -> DataFrame:
+    """Each ZIP's monthly mean against the 1961 to 1990 normal of the nearest weather station."""
+    work = run_dir(spark, "area_climate_departure")
+    readings = msg.fetch_observations(responses).join(msg.parse_payloads(responses).select("request_id", "lat", "lon"), "request_id")
+    decoded = decode_station_lines(station_lines)
+    normals = materialize(st.monthly_normals(st.monthly_sums(decoded)), work + "/normals")
+    stations = materialize(st.station_places(decoded), work + "/stations")
+    return wx.area_climate_departure(materialize(readings, work + "/readings"), normals, stations)

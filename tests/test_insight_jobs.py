@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import datetime as dt
 import itertools
+import math
 import random
 from collections import Counter
 
@@ -17,6 +18,7 @@ from aerolith.operators.audience import visitor_retention
 from aerolith.operators.fields import payload_field_profile
 from aerolith.operators.keyed import latest_cells, sync_versions
 from aerolith.operators.logs import node_log_report, parse_events
+from aerolith.operators.nearest import nearest_site
 from aerolith.operators.recommend import liked_together, similar_movies
 from aerolith.operators.reconcile import missing_readings, reconcile_stages
 from aerolith.operators.sessions import visit_sessions
@@ -220,3 +222,21 @@ def test_field_profile_of_made_up_bodies(spark):
         ("a", "number"): (2, True, True), ("a", "string"): (1, True, False), ("b", "object"): (2, True, True), ("b.c", "array"): (2, True, True),
         ("b.c[]", "number"): (2, True, True), ("b.c[]", "object"): (1, False, True), ("b.c[]", "array"): (1, False, True),
         ("b.c[].d", "null"): (1, False, True), ("b.ü.x", "boolean"): (1, False, True)}
+
+
+def test_nearest_sites_match_brute_force(spark):
+    rng = random.Random(9)
+    spot = lambda: (rng.choice([rng.uniform(-90, 90), rng.uniform(40, 42)]), rng.choice([rng.uniform(-180, 180), rng.choice([-179.9, 179.9])]))
+    places = [(i, m, *spot()) for i in range(60) for m in (1, 2)] + [(99, 1, None, 0.0), (98, 3, 0.0, 0.0)]
+    sites = [(f"s{i}", 1 + i % 2, *spot()) for i in range(40)]
+    sites += [(f"t{s[0]}", *s[1:]) for s in sites[:20]] + [("none", 1, 0.0, None)]
+
+    def km(a, b):
+        (p, q), (r, s) = [[math.radians(x) for x in x] for x in (a, b)]
+        return 2 * 6371 * math.asin(math.sqrt(math.sin((r - p) / 2) ** 2 + math.cos(p) * math.cos(r) * math.sin((s - q) / 2) ** 2))
+
+    kind = "%s, month int, lat double, lon double"
+    found = nearest_site(spark.createDataFrame(places, kind % "place_id long"), spark.createDataFrame(sites, kind % "site_id string"), ["month"]).collect()
+    want = {(p[0], p[1]): min((km(p[2:], s[2:]), s[0]) for s in sites[:-1] if s[1] == p[1]) for p in places[:-2]}
+    assert {(r.place_id, r.month): r.site_id for r in found} == {k: v[1] for k, v in want.items()} and len(found) == len(want)
+    assert all(r.distance_km == pytest.approx(want[r.place_id, r.month][0], rel=1e-9, abs=1e-6) for r in found)
