@@ -91,25 +91,20 @@ def ingest_first_copies(
     """Ingest that lands each distinct ``(msg_key, msg_value)`` once.
 
     Per micro-batch, the first copy (smallest offset) of every message not seen
-    in an earlier batch is decoded. Seen messages are kept as ``(msg_key,
-    value_hash)`` in ``<out_root>/seen``; rows go to ``<out_root>/rows``. Both are
-    written per batch and replaced on a rerun, so restarts repeat nothing.
-    Offsets repeat across partitions, so a message is known by both.
+    in an earlier batch is decoded, and its rows go to ``<out_root>/rows``, a folder per
+    batch that a rerun replaces. Which messages were seen is kept by key and digest in
+    the checkpoint's state store. Offsets repeat across partitions, so the partition
+    decides between equal ones.
     """
-    seen_root, rows_root = f"{out_root}/seen", f"{out_root}/rows"
+    rows_root = f"{out_root}/rows"
 
     def land(batch: DataFrame, batch_id: int) -> None:
-        place = F.struct("msg_offset", "msg_partition")
-        hashed = batch.withColumn("value_hash", value_digest(F.col("msg_value"))).withColumn("msg_place", place)
-        firsts = bt.first_seen(
-            spark, hashed, batch_id, ["msg_key", "value_hash"], "msg_place", seen_root,
-            "msg_key string, value_hash string, msg_place struct<msg_offset: long, msg_partition: int>",
-        )
-        kept = batch.join(firsts.select("msg_place.*"), ["msg_offset", "msg_partition"], "left_semi")
-        bt.write_batch(unpack_messages(kept), rows_root, batch_id)
+        bt.write_batch(unpack_messages(batch), rows_root, batch_id)
 
     stream = message_stream(spark, source, kafka_servers, files_per_batch)
-    bt.start(stream.writeStream.foreachBatch(land), checkpoint, available_now)
+    hashed = stream.withColumn("value_hash", value_digest(F.col("msg_value")))
+    firsts = bt.first_of_each(hashed, ["msg_key", "value_hash"], ["msg_offset", "msg_partition"])
+    bt.start(firsts.writeStream.outputMode("append").foreachBatch(land), checkpoint, available_now)
     return bt.read_batches(spark, rows_root, OBSERVATION_COLUMNS).drop("batch_id")
 
 
@@ -200,18 +195,13 @@ def hot_alerts(
     """Each distinct hot ``(zip_code, city, hotTemp)`` emitted once, with the first
     offset that carried it; emitted triples are remembered across restarts."""
     alerts = f"{out_root}/alerts"
-
-    def emit(batch: DataFrame, batch_id: int) -> None:
-        hot = unpack_messages(batch).where(F.col("temperature") > F.lit(above)).select(
-            "zip_code", "city", F.col("temperature").alias("hotTemp"), F.col("msg_offset").alias("first_offset")
-        )
-        bt.first_seen(
-            spark, hot, batch_id, ["zip_code", "city", "hotTemp"], "first_offset", alerts,
-            "zip_code string, city string, hotTemp float, first_offset long",
-        )
-
-    stream = message_stream(spark, source, kafka_servers, files_per_batch)
-    bt.start(stream.writeStream.foreachBatch(emit), checkpoint, available_now)
+    stream = unpack_messages(message_stream(spark, source, kafka_servers, files_per_batch))
+    hot = stream.where(F.col("temperature") > F.lit(above)).select(
+        "zip_code", "city", F.col("temperature").alias("hotTemp"), F.col("msg_offset").alias("first_offset")
+    )
+    firsts = bt.first_of_each(hot, ["zip_code", "city", "hotTemp"], ["first_offset"])
+    writer = firsts.writeStream.outputMode("append").foreachBatch(lambda batch, batch_id: bt.write_batch(batch, alerts, batch_id))
+    bt.start(writer, checkpoint, available_now)
     return bt.read_batches(
         spark, alerts, "zip_code string, city string, hotTemp float, first_offset long"
     ).drop("batch_id")
