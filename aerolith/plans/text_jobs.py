@@ -17,7 +17,7 @@ from aerolith.operators import words as wd
 from aerolith.operators.logs import node_log_report as logs_per_node
 from aerolith.operators.logs import parse_events
 from aerolith.session import read_table, run_dir
-from aerolith.sinks.catalog import replace_table
+from aerolith.sinks.catalog import replace_table, serve_text
 from aerolith.sinks.files import (
     avro_sink,
     delimited_sink,
@@ -52,9 +52,11 @@ SELECT word, count(*) AS count FROM (SELECT unnest(toks) AS word FROM t) GROUP B
 
 
 def word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Count every white-space token and write ``word<TAB>count`` lines."""
+    """Count every white-space token and write ``word<TAB>count`` lines. The table
+    ``word_count`` always shows the latest output."""
     out = run_dir(spark, "word_count")
     delimited_sink(wd.word_count(_lines(spark, tables_dir)), out)
+    serve_text(spark, "word_count", out)
     return read_delimited(spark, out, [("word", "string"), ("count", "bigint")])
 
 

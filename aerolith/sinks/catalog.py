@@ -52,6 +52,13 @@ def replace_stored_view(spark: SparkSession, name: str, query: str) -> DataFrame
     return spark.table(name)
 
 
+def serve_text(spark: SparkSession, name: str, path: str) -> None:
+    """Let the table ``name`` (one column ``value``, a row per line) show the text files at
+    ``path`` in place of those it showed before, which are left where they are."""
+    spark.sql(f"DROP TABLE IF EXISTS {_quote(name)}")
+    spark.sql(f"CREATE TABLE {_quote(name)} (value STRING) USING text LOCATION '{path}'")
+
+
 def observation_append(df: DataFrame, name: str, path: str) -> int:
     """Create the Parquet observation table if absent, then append ``df`` to it.
 

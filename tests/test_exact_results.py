@@ -104,3 +104,10 @@ def test_yearly_quantiles_have_the_right_rank(spark, tables):
         r[f"under_{q}"] - 1 - 0.01 * r.n <= share * r.n <= r[f"upto_{q}"] + 1 + 0.01 * r.n
         for r in ranks for q, share in (("p50", 0.5), ("p90", 0.9))
     )
+
+
+def test_word_count_output_replaces_the_earlier_one(spark, tmp_path):
+    for i, text in enumerate(["one two", "two"]):
+        spark.createDataFrame([("f", 1, text)], "file_name string, line_no long, line string").write.parquet(str(tmp_path / f"{i}/text_lines.parquet"))
+        text_jobs.word_count(spark, str(tmp_path / str(i)))
+    assert [r.value for r in spark.table("word_count").collect()] == ["two\t1"]
