@@ -109,6 +109,8 @@ def _split(rows: DataFrame, root: Node, axes: Sequence[str], widths: dict[str, f
         step = round(TIE_STEPS * missing / row["at"]) if row["at"] else 0
         leaf.tie = row["marks"][max(step, 0)] if row["at"] and step < TIE_STEPS else float(CELLS)
     for leaf in leaves.values():
+        # A leaf without rows sends whatever may come to its last shard.
+        leaf.column = leaf.column or axes[0]
         leaf.left = Node(leaf.first, leaf.shards // 2)
         leaf.right = Node(leaf.first + leaf.shards // 2, leaf.shards - leaf.shards // 2)
 
@@ -118,8 +120,8 @@ def assign_shards(documents: DataFrame, columns: Sequence[str], shards: int, wor
 
     Shards hold near equal bytes of text. ``columns`` are the metadata that the tree
     splits on; nulls are a value of their own. Equal texts with equal metadata stay
-    in one shard unless a cut has to go through them. A column called ``shard`` is
-    replaced.
+    in one shard unless a cut has to go through them. With fewer documents than shards
+    some shards stay empty. A column called ``shard`` is replaced.
     """
     axes = _axes(documents, columns)
     rows = work.save(documents.select(text_bytes().alias("_size"), *(c.alias(n) for n, c in axes.items())))
@@ -138,7 +140,7 @@ def write_shards(sharded: DataFrame, path: str) -> DataFrame:
     number of rows per file, so no shard is sorted or counted by one task.
     """
     sharded.hint("rebalance", "shard").write.partitionBy("shard").parquet(path)
-    stored = sharded.sparkSession.read.parquet(path)
+    stored = sharded.sparkSession.read.schema(sharded.schema).parquet(path)
     placed = stored.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row"))
     earlier = Window.partitionBy("shard").orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)
     files = placed.groupBy("shard", "_file").agg(F.count("*").alias("_rows"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from aerolith.llm.linking import connected_components
@@ -44,6 +45,16 @@ def test_shards_hold_near_equal_bytes(spark, tables):
         assert sum(r["n"] for r in rows) == docs.count()
 
 
+@pytest.mark.parametrize("count", [0, 1, 3, 8])
+def test_few_documents_leave_shards_empty(spark, count):
+    rows = [(i, "word " * i if i else None, "de", i) for i in range(count)]
+    docs, work = spark.createDataFrame(rows, "doc_id long, text string, lang string, n_chars long"), Workspace(spark, "test")
+    stored = write_shards(assign_shards(docs, ["lang", "n_chars"], 8, work), work.path + "/shards").collect()
+    assert sorted(r.doc_id for r in stored) == list(range(count)) and all(0 <= r.shard < 8 for r in stored)
+    places = {(r.shard, r.slot) for r in stored}
+    assert len(places) == count and all(slot == 0 or (shard, slot - 1) in places for shard, slot in places)
+
+
 def test_embedding_links_match_all_pairs(spark):
     rng = np.random.default_rng(4)
     centres = rng.standard_normal((40, 24))
