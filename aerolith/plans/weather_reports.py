@@ -14,7 +14,6 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from aerolith.functions.station import decode_station_lines
 from aerolith.functions.times import as_date
