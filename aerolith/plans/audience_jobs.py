@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerolith.operators import audience as au
+from aerolith.operators import ratings as rt
 from aerolith.operators import recommend, sessions
-from aerolith.session import materialize, read_table, run_dir
+from aerolith.session import ensure_checkpoint_dir, materialize, read_table, run_dir
 from aerolith.sinks.files import delimited_sink, header_csv_sink
 from aerolith.sources.files import delimited_scan
 
@@ -197,6 +198,27 @@ def similar_movies(spark: SparkSession, tables_dir: str) -> DataFrame:
     return recommend.similar_movies(_t(spark, tables_dir, "ratings"))
 
 
+def rating_prediction(spark: SparkSession, tables_dir: str, start: int = 1_400_000_000) -> DataFrame:
+    """Predicted rating of every member and movie rated from ``start`` (epoch seconds) on,
+    learned from earlier ratings alone.
+
+    Saves the ten best unrated movies of every member (``suggestions``) and the error
+    beside that of the movies' mean ratings (``errors``) in the run's folder.
+    """
+    ensure_checkpoint_dir(spark)
+    out = run_dir(spark, "rating_prediction")
+    rated = _t(spark, tables_dir, "ratings").where("rating is not null")
+    earlier, later = rated.where(F.col("rated_at") < start), rated.where(F.col("rated_at") >= start)
+    model = rt.learn_ratings(earlier, blocks=max(10, spark.sparkContext.defaultParallelism))
+    model.movies = materialize(model.movies, out + "/movies")
+    model.members = materialize(model.members, out + "/members")
+    pairs = later.select("user_id", "movie_id").distinct()
+    predicted = materialize(rt.predict_ratings(model, pairs), out + "/predicted")
+    materialize(rt.prediction_errors(predicted, earlier, later), out + "/errors")
+    materialize(rt.best_unrated(model, rated), out + "/suggestions")
+    return predicted
+
+
 def visit_sessions(spark: SparkSession, log_path: str) -> DataFrame:
     """Browsing sessions from tab-separated visit logs without a header. A field that
     doesn't convert is null and its row stays; visits without a member are then dropped."""
