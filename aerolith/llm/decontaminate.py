@@ -3,7 +3,8 @@
 An item with a budget of k edits is cut into k + 1 pieces. Edits can damage k of
 them at most, so a copy within the budget keeps one piece unharmed. One automaton
 finds the pieces of all items in a single pass over a text, and every place that
-holds one is verified by edit distance.
+holds one is verified by edit distance. Short items have no budget: they must occur
+exactly and as whole words.
 """
 
 from __future__ import annotations
@@ -33,11 +34,25 @@ def fold(text: str) -> str:
     return low
 
 
+def _whole_words(text: str, start: int, end: int) -> bool:
+    """Whether no word runs across either end of a piece of ``text``."""
+    starts = start == 0 or not text[start - 1:start + 1].isalnum()
+    return starts and (end == len(text) or not text[end - 1:end + 1].isalnum())
+
+
 class ItemFinder:
-    """Finds copies of some benchmark items in texts."""
+    """Finds copies of some benchmark items in texts.
 
-    def __init__(self, items: list[tuple[int, str]], max_error: float):
-        self.items = [(item_id, fold(text), int(len(text) * max_error)) for item_id, text in items]
+    Items under ``exact_chars`` characters are found only as they are, as whole words.
+    """
+
+    def __init__(self, items: list[tuple[int, str]], max_error: float, exact_chars: int):
+        self.exact_chars = exact_chars
+        self.items = []
+        for item_id, text in items:
+            text = fold(text)
+            short = len(text) < exact_chars
+            self.items.append((item_id, text.strip() if short else text, 0 if short else int(len(text) * max_error)))
 
     @cached_property
     def _automaton(self) -> ahocorasick.Automaton:
@@ -61,6 +76,10 @@ class ItemFinder:
             for n, offset in places:
                 _, item, budget = self.items[n]
                 begin = last + 1 - size - offset
+                if len(item) < self.exact_chars:
+                    if n not in found and _whole_words(low, begin, last + 1):
+                        found[n] = (0, begin, last + 1)
+                    continue
                 near, far = begin - budget, begin + len(item) + 2 * budget
                 seen = tried.get(n, (0, 0))
                 if seen[0] <= near and far <= seen[1] or found.get(n, (1,))[0] == 0:
@@ -73,23 +92,23 @@ class ItemFinder:
         return found
 
 
-def _finders(benchmark: DataFrame, max_error: float, min_chars: int, block_chars: int) -> Iterator[ItemFinder]:
+def _finders(benchmark: DataFrame, max_error: float, exact_chars: int, block_chars: int) -> Iterator[ItemFinder]:
     """The items in blocks of about ``block_chars`` characters, so that what is sent to
     every task stays bounded; each block takes one pass over the documents."""
-    items = benchmark.where(F.length("text") >= min_chars).select("item_id", "text").distinct()
+    items = benchmark.where(F.col("text").rlike(r"[\p{L}\p{N}]")).select("item_id", "text").distinct()
     chars = items.agg(F.sum(F.length("text"))).first()[0] or 0
     blocks = -(-chars // block_chars)
     for block in range(blocks):
         part = items.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block).sort("item_id", "text").collect()
         if part:
-            yield ItemFinder([tuple(r) for r in part], max_error)
+            yield ItemFinder([tuple(r) for r in part], max_error, exact_chars)
 
 
 def find_leaks(
     documents: DataFrame,
     benchmark: DataFrame,
     max_error: float = 0.07,
-    min_chars: int = 40,
+    exact_chars: int = 40,
     block_chars: int = 2_000_000,
 ) -> DataFrame:
     """Copies of benchmark items (item_id, text) in documents (doc_id, text).
@@ -97,12 +116,13 @@ def find_leaks(
     Returns one row per document and item found: doc_id, item_id, edits, and the
     nearest copy's first and end character. A copy may differ from its item by
     ``max_error`` edits a character; case and kind of white space do not count.
-    Null texts match nothing. Items under ``min_chars`` characters are no evidence of
-    a leak and are not looked for. Repeated documents are each reported.
+    Null texts match nothing. Items under ``exact_chars`` characters must occur without
+    edits and as whole words, and items without letters or digits are not looked for.
+    Repeated documents are each reported.
     """
     schema = "doc_id long, item_id long, edits int, start int, end int"
     found = documents.sparkSession.createDataFrame([], schema)
-    for finder in _finders(benchmark, max_error, min_chars, block_chars):
+    for finder in _finders(benchmark, max_error, exact_chars, block_chars):
         shared = documents.sparkSession.sparkContext.broadcast(finder)
 
         def search(batches: Iterator[pd.DataFrame], shared=shared) -> Iterator[pd.DataFrame]:
@@ -131,7 +151,7 @@ def drop_leaks(
     documents: DataFrame,
     benchmark: DataFrame,
     max_error: float = 0.07,
-    min_chars: int = 40,
+    exact_chars: int = 40,
     block_chars: int = 2_000_000,
 ) -> DataFrame:
     """The documents that hold no copy of a benchmark item, with all their columns.
@@ -140,6 +160,6 @@ def drop_leaks(
     without text are kept.
     """
     kept = documents
-    for finder in _finders(benchmark, max_error, min_chars, block_chars):
+    for finder in _finders(benchmark, max_error, exact_chars, block_chars):
         kept = kept.where(_is_clean(documents.sparkSession.sparkContext.broadcast(finder))("text"))
     return kept
