@@ -126,9 +126,9 @@ def _edits(left: pd.Series, right: pd.Series, allowed: pd.Series) -> pd.Series:
     )
 
 
-def _may_link(left: str, right: str) -> Column:
-    """Lines with few words have no SimHash and may be like any other."""
-    apart = F.bit_count(F.col(f"{left}.simhash").bitwiseXOR(F.col(f"{right}.simhash")))
+def _may_link(left: Column, right: Column) -> Column:
+    """Whether two SimHashes are near. Lines with few words have none and may be like any other."""
+    apart = F.bit_count(left.bitwiseXOR(right))
     return F.coalesce(apart <= MAX_BITS, F.lit(True))
 
 
@@ -139,7 +139,7 @@ def _like_lines(texts: DataFrame, distinct: DataFrame, similarity: float, work:
     )
     close = members.alias("l").join(
         members.alias("r"),
-        (F.col("l.bucket") == F.col("r.bucket")) & (F.col("l.id") != F.col("r.id")) & _may_link("l", "r"),
+        (F.col("l.bucket") == F.col("r.bucket")) & (F.col("l.id") != F.col("r.id")) & _may_link(F.col("l.simhash"), F.col("r.simhash")),
         "left_semi",
     )
     close = work.save(close)
@@ -157,10 +157,10 @@ def _like_lines(texts: DataFrame, distinct: DataFrame, similarity: float, work:
         both = both.withColumn("_n", F.greatest(F.length("_a"), F.length("_b")))
         both = both.where(F.abs(F.length("_a") - F.length("_b")) <= (1 - similarity) * F.col("_n"))
         allowed = (1 - similarity) * F.col("_n")
-        scored = both.select("a", "b", edits("_a", "_b", allowed).cast("double").alias("distance"), allowed.alias("_allowed"))
-        return scored.withColumn("linked", F.coalesce(F.col("distance") <= F.col("_allowed"), F.lit(False))).drop("_allowed")
+        return both.select("a", "b", F.coalesce(edits("_a", "_b", allowed) <= allowed, F.lit(False)).alias("linked"))
 
-    return linked_groups(close, measure, _may_link, work)
+    traits = work.save(close.select("id", F.col("simhash").alias("trait")).distinct())
+    return linked_groups(close.select("bucket", "id"), traits, measure, _may_link, work)
 
 
 def drop_repeated_lines(documents: DataFrame, work: Workspace, similarity: float = 0.9) -> DataFrame:

@@ -67,32 +67,32 @@ def connected_components(edges: DataFrame, work: Workspace) -> DataFrame:
 
 def linked_groups(
     members: DataFrame,
+    traits: DataFrame,
     measure: Callable[[DataFrame], DataFrame],
-    may_link: Callable[[str, str], Column],
+    may_link: Callable[[Column, Column], Column],
     work: Workspace,
 ) -> DataFrame:
     """Components of the items that ``measure`` links among those sharing a bucket.
 
-    ``members`` has (bucket, id) and any columns that ``may_link`` needs.
-    ``measure`` takes pairs (a, b) and returns (a, b, distance, linked).
-    ``may_link(left, right)`` is a cheap condition on two members' columns, their
-    ``distance`` to the bucket's pivot among them, that every linked pair meets.
+    ``members`` has (bucket, id), and ``traits`` one row (id, trait) per item.
+    ``may_link`` is a cheap condition on two items' traits that linked pairs meet. It
+    is checked while pairs are formed, so a bucket of unlike items yields few pairs.
+    ``measure`` takes pairs (a, b) and returns (a, b, linked).
     Returns (id, component) of the items that have a link.
     """
     members = work.save(members)
-    pivots = work.save(
+    pivots = (
         members.groupBy("bucket").agg(F.min("id").alias("pivot"), F.max("id").alias("_last"))
         .where("pivot <> _last").drop("_last")
     )
-    shared = work.save(members.join(pivots, "bucket"))
-    near = work.save(measure(shared.where("id <> pivot").select(F.col("id").alias("a"), F.col("pivot").alias("b")).distinct()))
+    pivots = work.save(pivots.join(traits.toDF("pivot", "pivot_trait"), "pivot"))
+    shared = work.save(members.join(pivots, "bucket").join(traits, "id"))
+    near = shared.where(F.col("id") != F.col("pivot")).where(may_link(F.col("trait"), F.col("pivot_trait")))
+    near = work.save(measure(near.select(F.col("id").alias("a"), F.col("pivot").alias("b")).distinct()))
     labels = connected_components(near.where("linked").select("a", "b"), work)
 
-    at_pivot = near.select(F.col("a").alias("id"), F.col("b").alias("pivot"), "distance")
     named = (
-        shared.join(at_pivot, ["id", "pivot"], "left")
-        .withColumn("distance", F.when(F.col("id") == F.col("pivot"), F.lit(0.0)).otherwise(F.col("distance")))
-        .join(labels, "id", "left")
+        shared.drop("pivot_trait").join(labels, "id", "left")
         .join(labels.select(F.col("id").alias("pivot"), F.col("component").alias("home")), "pivot", "left")
         .withColumn("component", F.coalesce("component", "id"))
         .withColumn("home", F.coalesce("home", "pivot"))
@@ -103,7 +103,7 @@ def linked_groups(
         apart.alias("l").join(named.alias("r"), F.col("l.bucket") == F.col("r.bucket"))
         .where("l.component <> r.component and r.id <> r.pivot")
         .where("r.component = r.home or l.id < r.id")
-        .where(may_link("l", "r"))
+        .where(may_link(F.col("l.trait"), F.col("r.trait")))
         .select(F.col("l.id").alias("a"), F.col("r.id").alias("b"))
         .distinct()
     )

@@ -11,8 +11,8 @@ depends on the signature's length and hardly on its own.
 from __future__ import annotations
 
 from collections import OrderedDict
-from collections.abc import Iterator
-from functools import partial
+from collections.abc import Callable, Iterator
+from functools import partial, reduce
 
 import numpy as np
 import pandas as pd
@@ -28,6 +28,9 @@ BANDS, ROWS = 25, 5
 NONE = np.uint64(0xFFFFFFFFFFFFFFFF)
 #: A dart takes as much memory as about so many characters of text.
 CHARS_PER_DART = 6
+#: Standard deviations by which a linked pair's sketches may differ more than expected. At the
+#: least similarity one pair in 30,000 lies beyond, about as many as share no band.
+SKETCH_MARGIN = 4
 
 
 def _waits(seeds: np.ndarray) -> np.ndarray:
@@ -69,33 +72,71 @@ def dart_signatures(elements: np.ndarray, counts: np.ndarray, size: int) -> np.n
     return signatures.reshape(len(counts), size)
 
 
-def _bands(batches: Iterator[pd.DataFrame], bands: int, rows: int) -> Iterator[pd.DataFrame]:
+def _sketches(signatures: np.ndarray) -> np.ndarray:
+    """Two bits of every coordinate, all first bits before all second bits, 64 to an integer."""
+    planes = []
+    for bit in range(2):
+        bits = ((signatures >> np.uint64(bit)) & np.uint64(1)).astype(np.uint8)
+        packed = np.packbits(np.pad(bits, ((0, 0), (0, -bits.shape[1] % 64))), axis=1)
+        planes.append(packed.view(np.int64))
+    return np.concatenate(planes, axis=1)
+
+
+def _sign(batches: Iterator[pd.DataFrame], bands: int, rows: int) -> Iterator[pd.DataFrame]:
+    """The bucket of every band of a text's signature, and its sketch followed by its number of shingles."""
     salt = mix(np.arange(1, bands + 1, dtype=np.uint64))
     for batch in batches:
         texts = [text.lower() for text in batch["text"]]
         for start, end in chunks(texts, least=int(_darts(bands * rows) * CHARS_PER_DART)):
-            signatures = dart_signatures(*shingle_hashes(texts[start:end], SHINGLE_WORDS), bands * rows)
+            shingles, sizes = shingle_hashes(texts[start:end], SHINGLE_WORDS)
+            signatures = dart_signatures(shingles, sizes, bands * rows)
             parts = signatures.reshape(end - start, bands, rows)
             keys = np.broadcast_to(salt, parts.shape[:2]).copy()
             for j in range(rows):
                 keys = mix(keys ^ parts[:, :, j])
             filled = (parts != NONE).all(axis=2)
-            ids = np.repeat(batch["id"].to_numpy()[start:end], filled.sum(axis=1))
-            yield pd.DataFrame({"bucket": keys[filled].view(np.int64), "id": ids})
+            yield pd.DataFrame({
+                "id": batch["id"].to_numpy()[start:end],
+                "buckets": [own[full] for own, full in zip(keys.view(np.int64), filled)],
+                "trait": list(np.column_stack([_sketches(signatures), sizes])),
+            })
+
+
+def _sketches_near(size: int, similarity: float) -> Callable[[Column, Column], Column]:
+    """Whether two texts may reach this similarity by their numbers of shingles and sketches.
+
+    Two coordinates that differ still have equal bits in one case of four.
+    """
+    differ = 0.75 * (1 - similarity)
+    most = size * differ + SKETCH_MARGIN * np.sqrt(size * differ * (1 - differ))
+    words = -(-size // 64)
+
+    def near(left: Column, right: Column) -> Column:
+        apart = [
+            F.bit_count(left[i].bitwiseXOR(right[i]).bitwiseOR(left[i + words].bitwiseXOR(right[i + words])))
+            for i in range(words)
+        ]
+        sizes = left[2 * words], right[2 * words]
+        return (F.least(*sizes) >= similarity * F.greatest(*sizes)) & (reduce(Column.__add__, apart) <= float(most))
+
+    return near
 
 
 class _Shingles:
-    """Sorted shingles of the texts last asked for."""
+    """Sorted shingles of the texts last asked for, ``most`` shingles in all."""
 
-    def __init__(self, held: int = 64):
-        self.held, self.known = held, OrderedDict()
+    def __init__(self, most: int = 1 << 21):
+        self.most, self.held, self.known = most, 0, OrderedDict()
 
     def __call__(self, text: str) -> np.ndarray:
-        if text not in self.known:
-            self.known[text] = np.sort(shingle_hashes([text.lower()], SHINGLE_WORDS)[0])
-            if len(self.known) > self.held:
-                self.known.popitem(last=False)
-        return self.known[text]
+        if text in self.known:
+            self.known.move_to_end(text)
+            return self.known[text]
+        found = self.known[text] = np.sort(shingle_hashes([text.lower()], SHINGLE_WORDS)[0])
+        self.held += len(found) + 1
+        while self.held > self.most and len(self.known) > 1:
+            self.held -= len(self.known.popitem(last=False)[1]) + 1
+        return found
 
 
 def _overlap(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
@@ -116,13 +157,15 @@ def group_near_duplicates(
 
     Returns one row per document: doc_id, text_hash, ``component``, which names its
     group, and ``group_id``, the smallest doc_id of the group. Equal texts form one group.
-    Texts that share a band of the signature are compared in full, and linked at a
-    weighted Jaccard similarity of ``similarity`` or more. Case and white space do
+    Texts that share a band of the signature, and whose sketches don't rule it out, are
+    compared in full, and linked at a weighted Jaccard similarity of ``similarity`` or more. Case and white space do
     not count. Texts without words are like equal texts only; null texts are equal.
     """
     keyed = documents.select("doc_id", "text", F.xxhash64("text").alias("id"))
     plain = keyed.where("text is not null").select("id", "text")
-    members = plain.mapInPandas(partial(_bands, bands=bands, rows=rows), "bucket long, id long").distinct()
+    signed = plain.mapInPandas(partial(_sign, bands=bands, rows=rows), "id long, buckets array<long>, trait array<long>")
+    signed = work.save(signed.dropDuplicates(["id"]))
+    members = signed.select("id", F.explode("buckets").alias("bucket"))
     overlap = F.pandas_udf(_overlap, "double")
 
     def measure(pairs: DataFrame) -> DataFrame:
@@ -130,14 +173,10 @@ def group_near_duplicates(
         wanted = work.save(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct())
         texts = work.save(plain.join(wanted, "id", "left_semi").groupBy("id").agg(F.min("text").alias("text")))
         both = pairs.join(texts.toDF("a", "_left"), "a").join(texts.toDF("b", "_right"), "b")
-        return both.select("a", "b", (1 - overlap("_left", "_right")).alias("distance")).withColumn(
-            "linked", F.col("distance") <= 1 - similarity + 1e-9
-        )
-
-    def may_link(left: str, right: str) -> Column:
-        return F.abs(F.col(f"{left}.distance") - F.col(f"{right}.distance")) <= 1 - similarity + 1e-9
+        return both.select("a", "b", (overlap("_left", "_right") >= similarity - 1e-9).alias("linked"))
 
-    groups = linked_groups(members, measure, may_link, work)
+    near = _sketches_near(bands * rows, similarity)
+    groups = linked_groups(members, signed.select("id", "trait"), measure, near, work)
     rows_ = keyed.drop("text").join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
     rows_ = work.save(rows_)
     first = work.save(rows_.groupBy("component").agg(F.min("doc_id").alias("group_id")))

@@ -18,7 +18,7 @@ from aerolith.llm.license_scan import find_licenses, match_licenses
 from aerolith.llm.license_texts import LICENSE_TEXTS
 from aerolith.llm.line_dedup import drop_repeated_lines
 from aerolith.llm.linking import likely_rows
-from aerolith.llm.minhash import _bands, group_near_duplicates, keep_one_per_group
+from aerolith.llm.minhash import _sign, group_near_duplicates, keep_one_per_group
 from aerolith.llm.pieces import PieceModel, apply_changes, decode_pieces, encode_pieces
 from aerolith.llm.storage import Workspace
 
@@ -144,6 +144,15 @@ def test_near_duplicates_form_groups(spark):
     assert group_near_duplicates(documents(spark, []), Workspace(spark, "test")).count() == 0
 
 
+def test_short_items_must_occur_exactly_as_whole_words(spark):
+    benchmark = spark.createDataFrame([(1, "Ten chars! "), (2, "Who was it?"), (3, "?!"), (4, None)], "item_id long, text string")
+    docs = documents(spark, ["so: ten\tchars! Yes", "often chars!", "ten chars", "ten char!", "and who was it?", "?!", None])
+    found = {(r.doc_id, r.item_id, r.edits, r.start, r.end) for r in find_leaks(docs, benchmark).collect()}
+    first = docs.agg({"doc_id": "min"}).first()[0]
+    assert found == {(first, 1, 0, 4, 14), (first + 4, 2, 0, 4, 15)}
+    assert drop_leaks(docs, benchmark).count() == 5
+
+
 def test_leaks_are_found_with_a_few_edits(spark):
     item = " ".join(words(9, 30))
     edited = item[:40] + "#" + item[42:90] + "q" + item[90:]
@@ -208,7 +217,7 @@ def test_short_texts_take_no_more_memory_than_long_ones():
     """Every text costs the same number of darts, so runs of short texts hold fewer of them."""
     texts = pd.DataFrame({"id": range(4000), "text": [f"word{i} and some others here" for i in range(4000)]})
     tracemalloc.start()
-    rows = sum(len(part) for part in _bands(iter([texts]), 25, 5))
+    rows = sum(part["buckets"].map(len).sum() for part in _sign(iter([texts]), 25, 5))
     peak = tracemalloc.get_traced_memory()[1]
     tracemalloc.stop()
     assert rows > 0 and peak < 100e6
