@@ -7,6 +7,7 @@ the pattern, so each character of the text costs a few integer operations.
 from __future__ import annotations
 
 from collections import Counter
+from itertools import repeat
 
 GRAM = 4
 
@@ -73,7 +74,14 @@ def distance(a: str, b: str) -> int:
     a, b = a[:len(a) - end], b[:len(b) - end]
     if len(a) > len(b):
         a, b = b, a
-    return _last_row(a, b, True)[-1] if a else len(b)
+    masks, full = _masks(a), (1 << len(a)) - 1
+    up, down = full, 0
+    for same in map(masks.get, b, repeat(0)):
+        diagonal = (((same & up) + up) ^ up) | same | down
+        right = ((down | (full & ~(diagonal | up))) << 1) | 1
+        up = full & (((diagonal & up) << 1) | ~(diagonal | right))
+        down = right & diagonal & full
+    return len(b) + up.bit_count() - down.bit_count()
 
 
 def find(pattern: str, text: str) -> tuple[int, int, int]:

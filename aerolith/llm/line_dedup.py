@@ -3,15 +3,16 @@
 Lines are compared by their words alone. MinHashes of a line's words, several to a band,
 put lines that share most words into a common bucket, which makes an equality join. One
 edit changes a large share of a line of few words, so such lines are also bucketed by
-runs of three bytes. Lines that are then verified by edit distance form groups, and one
-occurrence of each stays.
+runs of three bytes. Such buckets also bring together many unlike lines, which differ in
+length or in how often they use each letter; those are told apart before any text is read.
+Lines that are then verified by edit distance form groups, and one occurrence of each stays.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
-from functools import lru_cache
+from collections.abc import Callable, Iterator
+from functools import lru_cache, reduce
 
 import numpy as np
 import pandas as pd
@@ -30,7 +31,12 @@ WORDS_PER_BAND, RUNS_PER_BAND = 6, 5
 FEW_WORDS = 16
 #: SimHashes of like lines with more words differ in about 10 bits, those of unlike lines in 32.
 MAX_BITS = 22
+#: From so many characters on, counting a line's runs of characters takes less time than an edit distance.
+LONG = 2000
+#: Kinds of characters counted per line of few words, each up to 15, in four bits of an integer.
+KINDS = 16
 
+_LINES = "doc long, doc_id long, line_no int, id long, keys array<int>, mark long, size int, few boolean"
 _BLANKS = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 _BREAKS = r"[\x00-\x2f\x3a-\x40\x5b-\x60\x7b-\x7f]+"
 
@@ -100,67 +106,120 @@ def fingerprints(lines: list[str]) -> tuple[np.ndarray, np.ndarray, list[np.ndar
     return identity, simhash, keys, counts
 
 
+def _characters(lines: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The bytes of lines, where characters of words end in them, and where the lines end."""
+    data = np.frombuffer(("\n".join(lines) + "\n").encode("utf-8", "surrogatepass"), dtype=np.uint8)
+    last = ~_BLANKS[data]
+    last[:-1] &= (data[1:] & 0xC0) != 0x80
+    return data, last, np.flatnonzero(data == 10)
+
+
+def lengths(lines: list[str], words: np.ndarray) -> np.ndarray:
+    """Characters of each line with single blanks between its ``words``."""
+    _, last, ends = _characters(lines)
+    return np.diff(np.cumsum(last, dtype=np.int64)[ends], prepend=0) + np.maximum(words - 1, 0)
+
+
+def letter_counts(lines: list[str], words: np.ndarray) -> np.ndarray:
+    """How often each kind of character occurs in each line with single blanks between its
+    ``words``, 15 standing for any more.
+
+    Characters are of one kind if the last bytes of their codes end alike, so an edit
+    changes the counts of two kinds by one at most.
+    """
+    data, last, ends = _characters(lines)
+    at = np.flatnonzero(last)
+    kinds = np.searchsorted(ends, at) * KINDS + (data[at] & (KINDS - 1))
+    counts = np.bincount(kinds, minlength=len(lines) * KINDS).reshape(-1, KINDS)
+    counts[:, 0] += np.maximum(words - 1, 0)
+    shifts = np.arange(0, 4 * KINDS, 4, dtype=np.uint64)
+    return np.bitwise_or.reduce(np.minimum(counts, 15).astype(np.uint64) << shifts, axis=1)
+
+
 def _lines(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         texts = batch["text"].tolist()
         for start, end in chunks(texts):
             split = [text.lower().split("\n") for text in texts[start:end]]
             sizes = [len(lines) for lines in split]
-            identity, simhash, keys, words = fingerprints([line for lines in split for line in lines])
+            flat = [line for lines in split for line in lines]
+            identity, simhash, keys, words = fingerprints(flat)
+            few = words < FEW_WORDS
+            marks = simhash.copy()
+            marks[few] = letter_counts([flat[i] for i in np.flatnonzero(few)], words[few])
             number = np.concatenate([np.arange(n, dtype=np.int32) for n in sizes])
             rows = pd.DataFrame({
                 "doc": np.repeat(batch["doc"].to_numpy()[start:end], sizes),
                 "doc_id": np.repeat(batch["doc_id"].astype("Int64").array[start:end], sizes),
-                "line_no": number, "id": identity.view(np.int64), "simhash": pd.array(simhash.view(np.int64), dtype="Int64"), "keys": keys,
+                "line_no": number, "id": identity.view(np.int64), "keys": keys, "size": lengths(flat, words).astype(np.int32),
+                "mark": marks.view(np.int64), "few": few,
             })
-            rows.loc[words < FEW_WORDS, "simhash"] = pd.NA
             yield rows[words > 0]
 
 
 def _edits(left: pd.Series, right: pd.Series, allowed: pd.Series) -> pd.Series:
-    """Edit distances; null for lines whose runs of characters show that it is over ``allowed``."""
+    """Edit distances; null for long lines whose runs of characters show that it is over ``allowed``."""
     known = lru_cache(maxsize=256)(grams)
     return pd.Series(
-        [distance(a, b) if fewest_edits(known(a), known(b)) <= most else None for a, b, most in zip(left, right, allowed)],
+        [
+            distance(a, b) if len(a) < LONG or fewest_edits(known(a), known(b)) <= most else None
+            for a, b, most in zip(left, right, allowed)
+        ],
         dtype="Int32",
     )
 
 
-def _may_link(left: Column, right: Column) -> Column:
-    """Whether two SimHashes are near. Lines with few words have none and may be like any other."""
-    apart = F.bit_count(left.bitwiseXOR(right))
-    return F.coalesce(apart <= MAX_BITS, F.lit(True))
+def _may_link(similarity: float) -> Callable[[Column, Column], Column]:
+    """Whether two lines may be alike by their lengths and by their marks, which are counts of
+    letters if they have few words and SimHashes otherwise. An edit changes two counts by one
+    at most, so no like lines of few words are told apart."""
+
+    def near(left: Column, right: Column) -> Column:
+        allowed = (1 - similarity) * F.greatest(left["size"], right["size"])
+        a, b = left["mark"], right["mark"]
+        apart = [
+            F.abs(F.shiftright(a, i).bitwiseAND(F.lit(15)) - F.shiftright(b, i).bitwiseAND(F.lit(15)))
+            for i in range(0, 4 * KINDS, 4)
+        ]
+        marks = (
+            F.when(left["few"] != right["few"], True)
+            .when(left["few"], reduce(Column.__add__, apart) <= 2 * allowed)
+            .otherwise(F.bit_count(a.bitwiseXOR(b)) <= MAX_BITS)
+        )
+        return (F.abs(left["size"] - right["size"]) <= allowed) & marks
+
+    return near
 
 
 def _like_lines(texts: DataFrame, distinct: DataFrame, similarity: float, work: Workspace) -> DataFrame:
     """Groups (id, component) of different lines that are alike."""
-    members = distinct.select("id", "simhash", F.posexplode("keys").alias("band", "key")).select(
-        "id", "simhash", (F.shiftleft(F.col("band").cast("long"), 32) + F.col("key")).alias("bucket")
+    near = _may_link(similarity)
+    members = distinct.select("id", "mark", "size", "few", F.posexplode("keys").alias("band", "key")).select(
+        "id", "mark", (F.shiftleft(F.col("band").cast("long"), 32) + F.col("key")).alias("bucket"), "size", "few"
     )
+    left, right = (F.struct(*[F.col(f"{side}.{name}") for name in ("mark", "size", "few")]) for side in "lr")
     close = members.alias("l").join(
-        members.alias("r"),
-        (F.col("l.bucket") == F.col("r.bucket")) & (F.col("l.id") != F.col("r.id")) & _may_link(F.col("l.simhash"), F.col("r.simhash")),
-        "left_semi",
+        members.alias("r"), (F.col("l.bucket") == F.col("r.bucket")) & (F.col("l.id") != F.col("r.id")) & near(left, right), "left_semi"
     )
     close = work.save(close)
-    marks = work.save(
+    place = F.xxhash64("doc", "line_no").alias("place")
+    wanted = work.save(
         distinct.join(close.select("id").distinct(), "id", "left_semi").select("id", "first.doc", "first.line_no")
+        .select("id", place)
     )
-    wanted = work.save(marks.groupBy("doc").agg(F.collect_list(F.struct("id", "line_no")).alias("wanted")))
-    found = likely_rows(texts, wanted, "doc").join(wanted, "doc").dropDuplicates(["doc"]).select(F.explode("wanted").alias("w"), F.split("text", "\n").alias("lines"))
-    words = F.trim(F.regexp_replace(F.lower(F.get("lines", F.col("w.line_no"))), _BREAKS, " "))
-    lines = work.save(found.select("w.id", words.alias("line")))
+    every = texts.select("doc", F.posexplode(F.split("text", "\n")).alias("line_no", "line")).select(place, "line")
+    found = likely_rows(every, wanted, "place").join(wanted, "place").dropDuplicates(["id"])
+    lines = work.save(found.select("id", F.trim(F.regexp_replace(F.lower("line"), _BREAKS, " ")).alias("line")))
     edits = F.pandas_udf(_edits, "int")
 
     def measure(pairs: DataFrame) -> DataFrame:
         both = pairs.join(lines.toDF("a", "_a"), "a").join(lines.toDF("b", "_b"), "b")
-        both = both.withColumn("_n", F.greatest(F.length("_a"), F.length("_b")))
-        both = both.where(F.abs(F.length("_a") - F.length("_b")) <= (1 - similarity) * F.col("_n"))
-        allowed = (1 - similarity) * F.col("_n")
+        allowed = (1 - similarity) * F.greatest(F.length("_a"), F.length("_b"))
+        both = both.where(F.abs(F.length("_a") - F.length("_b")) <= allowed)
         return both.select("a", "b", F.coalesce(edits("_a", "_b", allowed) <= allowed, F.lit(False)).alias("linked"))
 
-    traits = work.save(close.select("id", F.col("simhash").alias("trait")).distinct())
-    return linked_groups(close.select("bucket", "id"), traits, measure, _may_link, work)
+    traits = work.save(close.select("id", F.struct("mark", "size", "few").alias("trait")).distinct())
+    return linked_groups(close.select("bucket", "id"), traits, measure, near, work)
 
 
 def drop_repeated_lines(documents: DataFrame, work: Workspace, similarity: float = 0.9) -> DataFrame:
@@ -176,11 +235,12 @@ def drop_repeated_lines(documents: DataFrame, work: Workspace, similarity: float
     """
     keyed = documents.drop("removed").withColumn("_doc", F.xxhash64("doc_id", "text"))
     texts = keyed.where("text is not null").select(F.col("_doc").alias("doc"), "doc_id", "text")
-    lines = work.save(texts.mapInPandas(_lines, "doc long, doc_id long, line_no int, id long, simhash long, keys array<int>"))
+    lines = work.save(texts.mapInPandas(_lines, _LINES))
     place = F.struct("doc_id", "line_no", "doc")
     distinct = work.save(
         lines.groupBy("id").agg(
-            F.min(place).alias("first"), F.count("*").alias("times"), F.first("simhash").alias("simhash"), F.first("keys").alias("keys")
+            F.min(place).alias("first"), F.count("*").alias("times"), F.first("keys").alias("keys"),
+            *[F.first(name).alias(name) for name in ("mark", "size", "few")],
         )
     )
     groups = _like_lines(texts.select("doc", "text"), distinct, similarity, work)
@@ -190,7 +250,7 @@ def drop_repeated_lines(documents: DataFrame, work: Workspace, similarity: float
         distinct.join(groups, "id", "left_anti").where("times > 1").select("id", F.col("first").alias("keep"))
         .unionByName(grouped.join(keep, "component").select("id", "keep"))
     )
-    repeats = likely_rows(lines.drop("simhash", "keys"), stays, "id").join(stays, "id").where(~place.eqNullSafe(F.col("keep")))
+    repeats = likely_rows(lines.select("doc", "doc_id", "line_no", "id"), stays, "id").join(stays, "id").where(~place.eqNullSafe(F.col("keep")))
     gone = work.save(repeats.groupBy(F.col("doc").alias("_doc")).agg(F.collect_set("line_no").alias("_gone")))
     left = F.filter(F.split("text", "\n"), lambda line, i: ~F.array_contains("_gone", i))
     return keyed.join(gone, "_doc", "left").withColumns({

@@ -16,7 +16,7 @@ from aerolith.llm.edits import distance, fewest_edits, find, grams
 from aerolith.llm.language_id import identify_language, learn_languages
 from aerolith.llm.license_scan import find_licenses, match_licenses
 from aerolith.llm.license_texts import LICENSE_TEXTS
-from aerolith.llm.line_dedup import drop_repeated_lines
+from aerolith.llm.line_dedup import drop_repeated_lines, fingerprints, lengths, letter_counts
 from aerolith.llm.linking import likely_rows
 from aerolith.llm.minhash import _sign, group_near_duplicates, keep_one_per_group
 from aerolith.llm.pieces import PieceModel, apply_changes, decode_pieces, encode_pieces
@@ -116,6 +116,26 @@ def test_line_dedup_finds_edited_lines(spark):
     assert gone <= set(alike) and len(alike) > 140 and len(gone) >= 0.95 * len(alike)
 
 
+def test_letter_counts_tell_unlike_lines_apart_and_no_like_ones():
+    rng = random.Random(7)
+    lines = [" ".join(words(300 + i, 12)) for i in range(200)]
+    edited = []
+    for line in lines:
+        letters = list(line)
+        for _ in range(len(line) // 10):
+            letters[rng.randrange(len(line))] = rng.choice(["", "q", "é", "字", "ab"])
+        edited.append(" ".join("".join(letters).split()))
+    counted = []
+    for group in (lines, edited):
+        count = fingerprints(group)[3]
+        assert lengths(group, count).tolist() == [len(line) for line in group]
+        counted.append([[int(n) >> i & 15 for i in range(0, 64, 4)] for n in letter_counts(group, count)])
+    apart = [[sum(abs(x - y) for x, y in zip(a, b)) for b in counted[1]] for a in counted[0]]
+    assert all(apart[i][i] <= 2 * levenshtein(lines[i], edited[i]) for i in range(200))
+    unlike = [apart[i][j] > 0.2 * max(len(lines[i]), len(edited[j])) for i in range(200) for j in range(200) if i != j]
+    assert sum(unlike) > 0.9 * len(unlike)
+
+
 def test_line_dedup_keeps_lines_with_other_numbers(spark):
     texts = ["2023-01-05 17.4", "1999-12-31 02.1", "2023 01 05 17,4"]
     rows = drop_repeated_lines(documents(spark, texts), Workspace(spark, "test")).sort("doc_id").collect()
