@@ -33,6 +33,37 @@ def liked_together(likes: DataFrame, tile_likes: int = TILE_LIKES) -> DataFrame:
     )
 
 
+def liked_by_enough(likes: DataFrame, min_both: int) -> DataFrame:
+    """``a, b, n_both`` for every two movies (a < b) that ``min_both`` members or more like both of.
+
+    Most pairs come from the few members with very many likes, and most of those have no
+    other member. So each movie first leaves out its ``min_both - 2`` fans with the most
+    likes. Two movies with ``min_both`` common fans still share two then, as one left out
+    of either is among the first in both orders. Only for pairs that do, the fans left out
+    are looked up and counted too.
+    """
+    left_out = max(min_both - 2, 0)
+    sizes = likes.groupBy("user_id").agg(F.count("*").alias("n_likes"))
+    busiest = Window.partitionBy("movie_id").orderBy(F.desc("n_likes"), "user_id")
+    heads = (
+        likes.join(sizes, "user_id").withColumn("place", F.row_number().over(busiest))
+        .where(F.col("place") <= left_out).select("user_id", "movie_id")
+    )
+    some = liked_together(likes.join(heads, ["user_id", "movie_id"], "left_anti")).where(F.col("n_both") >= min_both - left_out)
+    fans = heads.groupBy("movie_id").agg(F.collect_list("user_id").alias("fans"))
+    none = F.array().cast("array<long>")
+    sides = some.join(fans.toDF("a", "fans_a"), "a", "left").join(fans.toDF("b", "fans_b"), "b", "left").withColumns(
+        {"fans_a": F.coalesce("fans_a", none), "fans_b": F.coalesce("fans_b", none)}
+    )
+    asked = sides.select("a", "b", "n_both", F.explode_outer(F.concat(
+        F.transform("fans_a", lambda u: F.struct(u.alias("user_id"), F.col("b").alias("movie_id"))),
+        F.transform(F.array_except("fans_b", "fans_a"), lambda u: F.struct(u.alias("user_id"), F.col("a").alias("movie_id"))),
+    )).alias("asked")).select("a", "b", "n_both", "asked.*")
+    found = asked.join(likes.withColumn("liked", F.lit(1)), ["user_id", "movie_id"], "left")
+    whole = found.groupBy("a", "b", "n_both").agg(F.count("liked").alias("more"))
+    return whole.select("a", "b", (F.col("n_both") + F.col("more")).alias("n_both")).where(F.col("n_both") >= min_both)
+
+
 def similar_movies(ratings: DataFrame, min_rating: int = 4, min_both: int = 5, k: int = 10) -> DataFrame:
     """For every movie the ``k`` movies most often liked by the same members.
 
@@ -46,7 +77,7 @@ def similar_movies(ratings: DataFrame, min_rating: int = 4, min_both: int = 5, k
         "user_id is not null and movie_id is not null"
     ).distinct()
     fans = likes.groupBy("movie_id").agg(F.count("*").alias("n")).where(F.col("n") >= min_both)
-    both = liked_together(likes.join(fans, "movie_id", "left_semi")).where(F.col("n_both") >= min_both)
+    both = liked_by_enough(likes.join(fans, "movie_id", "left_semi"), min_both)
     scored = (
         both.join(fans.toDF("a", "n_a"), "a").join(fans.toDF("b", "n_b"), "b")
         .withColumn("similarity", F.col("n_both") / (F.col("n_a") + F.col("n_b") - F.col("n_both")))

@@ -14,12 +14,13 @@ from pyspark.sql import functions as F
 
 from aerolith.functions.station import decode_station_lines
 from aerolith.operators import forecast as fc
+from aerolith.operators import recommend
 from aerolith.operators.audience import visitor_retention
 from aerolith.operators.fields import payload_field_profile
 from aerolith.operators.keyed import latest_cells, sync_versions
 from aerolith.operators.logs import node_log_report, parse_events
 from aerolith.operators.nearest import nearest_site
-from aerolith.operators.recommend import liked_together, similar_movies
+from aerolith.operators.recommend import liked_by_enough, liked_together, similar_movies
 from aerolith.operators.reconcile import missing_readings, reconcile_stages
 from aerolith.operators.sessions import visit_sessions
 from aerolith.operators.staff import department_payroll
@@ -88,6 +89,25 @@ def test_similarity_ranks_and_ties(spark):
                    (3, 1, 1, 5, 0.8333), (3, 2, 2, 5, 0.8333), (4, 1, 3, 5, 0.5556), (4, 2, 1, 5, 0.5)]
 
 
+def test_movies_liked_together_are_found_without_all_pairs_of_busy_members(spark, monkeypatch):
+    rng = random.Random(3)
+    likes = {(u, m) for u in range(3) for m in range(100) if rng.random() < 0.9}
+    likes |= {(u, m) for u in range(3, 60) for m in rng.sample(range(100), 6)} | {(u, m) for u in range(60, 64) for m in (7, 8, 9)}
+    paired = []
+
+    def counted(kept):
+        paired.append(sum(n * (n - 1) // 2 for n in Counter(r.user_id for r in kept.collect()).values()))
+        return liked_together(kept)
+
+    monkeypatch.setattr(recommend, "liked_together", counted)
+    frame = spark.createDataFrame(sorted(likes), "user_id long, movie_id long")
+    fans = {m: {u for u, x in likes if x == m} for m in range(100)}
+    for least in (1, 2, 5):
+        wanted = {(a, b, len(fans[a] & fans[b])) for a, b in itertools.combinations(range(100), 2) if len(fans[a] & fans[b]) >= least}
+        assert {tuple(r) for r in liked_by_enough(frame, least).collect()} == wanted and wanted
+    assert paired[0] > 10000 and paired[2] < 2000
+
+
 def test_sessions_end_after_more_than_the_gap(spark, tmp_path):
     lines = ["1\tb\t2024-01-01 10:00:00", "1\ta\t2024-01-01 10:00:00", "1\tc\t2024-01-01 10:30:00", "1\td\t2024-01-01 11:00:00.000001",
              "1\td\t2024-01-01 11:00:00.000001", "\tx\t2024-01-01 10:00:00", "two\tx\t2024-01-01 10:00:00", "3\ty\tnever", "4\tz\t1969-12-31 23:59:59"]
