@@ -2,7 +2,8 @@
 
 Items that may be alike share buckets. Each bucket first compares its members
 with one pivot only, which joins up a large group of copies with one comparison
-per member. Only then are members that are still apart compared with the others
+per member. The pivot is the member that meets most others over all its buckets, as
+the text that others were copied from does; a much changed copy would join up few. Only then are members that are still apart compared with the others
 of their bucket, so no link between two groups is missed.
 """
 
@@ -81,23 +82,29 @@ def linked_groups(
     Returns (id, component) of the items that have a link.
     """
     members = work.save(members)
-    pivots = (
-        members.groupBy("bucket").agg(F.min("id").alias("pivot"), F.max("id").alias("_last"))
-        .where("pivot <> _last").drop("_last")
+    sizes = members.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
+    shared = work.save(members.join(sizes, "bucket"))
+    ranked = shared.join(shared.groupBy("id").agg(F.sum("size").alias("company")), "id")
+    ranked = work.save(ranked.select("bucket", "id", "company"))
+    pivots = ranked.groupBy("bucket").agg(F.max(F.struct("company", "id")).alias("_top")).select("bucket", F.col("_top.id").alias("pivot"))
+    shared = work.save(ranked.drop("company").join(pivots, "bucket"))
+    near = (
+        shared.where("id <> pivot").select(F.col("id").alias("a"), F.col("pivot").alias("b")).distinct()
+        .join(traits.toDF("a", "_left"), "a").join(traits.toDF("b", "_right"), "b")
+        .where(may_link(F.col("_left"), F.col("_right"))).select("a", "b")
     )
-    pivots = work.save(pivots.join(traits.toDF("pivot", "pivot_trait"), "pivot"))
-    shared = work.save(members.join(pivots, "bucket").join(traits, "id"))
-    near = shared.where(F.col("id") != F.col("pivot")).where(may_link(F.col("trait"), F.col("pivot_trait")))
-    near = work.save(measure(near.select(F.col("id").alias("a"), F.col("pivot").alias("b")).distinct()))
+    near = work.save(measure(near))
     labels = connected_components(near.where("linked").select("a", "b"), work)
 
     named = (
-        shared.drop("pivot_trait").join(labels, "id", "left")
+        shared.join(labels, "id", "left")
         .join(labels.select(F.col("id").alias("pivot"), F.col("component").alias("home")), "pivot", "left")
         .withColumn("component", F.coalesce("component", "id"))
         .withColumn("home", F.coalesce("home", "pivot"))
     )
     named = work.save(named)
+    unsettled = named.where("component <> home").select("bucket").distinct()
+    named = work.save(named.join(unsettled, "bucket", "left_semi").join(traits, "id"))
     apart = named.where("component <> home")
     rest = (
         apart.alias("l").join(named.alias("r"), F.col("l.bucket") == F.col("r.bucket"))

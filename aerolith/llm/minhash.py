@@ -31,6 +31,8 @@ CHARS_PER_DART = 6
 #: Standard deviations by which a linked pair's sketches may differ more than expected. At the
 #: least similarity one pair in 30,000 lies beyond, about as many as share no band.
 SKETCH_MARGIN = 4
+#: Bits of a text's parities. They tell texts of up to some 600 words apart almost exactly.
+PARITIES = 1024
 
 
 def _waits(seeds: np.ndarray) -> np.ndarray:
@@ -82,8 +84,19 @@ def _sketches(signatures: np.ndarray) -> np.ndarray:
     return np.concatenate(planes, axis=1)
 
 
+def _parities(shingles: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Whether an odd number of a text's shingles falls on each of ``PARITIES`` places, 64 to an integer.
+
+    A shingle that only one of two texts has changes one place, so the texts differ in at
+    least as many shingles as their parities do in bits.
+    """
+    place = np.repeat(np.arange(len(sizes)), sizes) * PARITIES + (shingles % np.uint64(PARITIES)).astype(np.int64)
+    odd = np.bincount(place, minlength=len(sizes) * PARITIES).reshape(len(sizes), PARITIES) & 1
+    return np.packbits(odd.astype(np.uint8), axis=1).view(np.int64)
+
+
 def _sign(batches: Iterator[pd.DataFrame], bands: int, rows: int) -> Iterator[pd.DataFrame]:
-    """The bucket of every band of a text's signature, and its sketch followed by its number of shingles."""
+    """The bucket of every band of a text's signature, and its sketch, parities and number of shingles."""
     salt = mix(np.arange(1, bands + 1, dtype=np.uint64))
     for batch in batches:
         texts = [text.lower() for text in batch["text"]]
@@ -98,26 +111,34 @@ def _sign(batches: Iterator[pd.DataFrame], bands: int, rows: int) -> Iterator[pd
             yield pd.DataFrame({
                 "id": batch["id"].to_numpy()[start:end],
                 "buckets": [own[full] for own, full in zip(keys.view(np.int64), filled)],
-                "trait": list(np.column_stack([_sketches(signatures), sizes])),
+                "trait": list(np.column_stack([_sketches(signatures), _parities(shingles, sizes), sizes])),
             })
 
 
-def _sketches_near(size: int, similarity: float) -> Callable[[Column, Column], Column]:
-    """Whether two texts may reach this similarity by their numbers of shingles and sketches.
+def _may_link(size: int, similarity: float) -> Callable[[Column, Column], Column]:
+    """Whether two texts may reach this similarity by their numbers of shingles, parities and sketches.
 
+    At a similarity s, (1 - s) / (1 + s) of both texts' shingles are in one of them only.
     Two coordinates that differ still have equal bits in one case of four.
     """
     differ = 0.75 * (1 - similarity)
     most = size * differ + SKETCH_MARGIN * np.sqrt(size * differ * (1 - differ))
     words = -(-size // 64)
+    last = 2 * words + PARITIES // 64
+    unshared = (1 - similarity) / (1 + similarity)
 
     def near(left: Column, right: Column) -> Column:
         apart = [
             F.bit_count(left[i].bitwiseXOR(right[i]).bitwiseOR(left[i + words].bitwiseXOR(right[i + words])))
             for i in range(words)
         ]
-        sizes = left[2 * words], right[2 * words]
-        return (F.least(*sizes) >= similarity * F.greatest(*sizes)) & (reduce(Column.__add__, apart) <= float(most))
+        odd = [F.bit_count(left[i].bitwiseXOR(right[i])) for i in range(2 * words, last)]
+        sizes = left[last], right[last]
+        return (
+            (F.least(*sizes) >= similarity * F.greatest(*sizes))
+            & (reduce(Column.__add__, apart) <= float(most))
+            & (reduce(Column.__add__, odd) <= unshared * (sizes[0] + sizes[1]) + 1e-6)
+        )
 
     return near
 
@@ -170,12 +191,12 @@ def group_near_duplicates(
 
     def measure(pairs: DataFrame) -> DataFrame:
         pairs = work.save(pairs)
-        wanted = work.save(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct())
+        wanted = work.save(pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct())
         texts = work.save(plain.join(wanted, "id", "left_semi").groupBy("id").agg(F.min("text").alias("text")))
         both = pairs.join(texts.toDF("a", "_left"), "a").join(texts.toDF("b", "_right"), "b")
         return both.select("a", "b", (overlap("_left", "_right") >= similarity - 1e-9).alias("linked"))
 
-    near = _sketches_near(bands * rows, similarity)
+    near = _may_link(bands * rows, similarity)
     groups = linked_groups(members, signed.select("id", "trait"), measure, near, work)
     rows_ = keyed.drop("text").join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
     rows_ = work.save(rows_)

@@ -13,12 +13,13 @@ from pyspark.sql import functions as F
 from aerolith.llm import license_texts
 from aerolith.llm.decontaminate import drop_leaks, find_leaks
 from aerolith.llm.edits import distance, fewest_edits, find, grams
+from aerolith.llm.hashing import shingle_hashes
 from aerolith.llm.language_id import identify_language, learn_languages
 from aerolith.llm.license_scan import find_licenses, match_licenses
 from aerolith.llm.license_texts import LICENSE_TEXTS
 from aerolith.llm.line_dedup import drop_repeated_lines, fingerprints, lengths, letter_counts
-from aerolith.llm.linking import likely_rows
-from aerolith.llm.minhash import _sign, group_near_duplicates, keep_one_per_group
+from aerolith.llm.linking import likely_rows, linked_groups
+from aerolith.llm.minhash import BANDS, ROWS, _may_link, _sign, group_near_duplicates, keep_one_per_group
 from aerolith.llm.pieces import PieceModel, apply_changes, decode_pieces, encode_pieces
 from aerolith.llm.storage import Workspace
 
@@ -164,6 +165,39 @@ def test_near_duplicates_form_groups(spark):
     assert group_near_duplicates(documents(spark, []), Workspace(spark, "test")).count() == 0
 
 
+def test_a_group_around_one_member_takes_one_comparison_each(spark):
+    """Items 1 to 60 are linked to item 100 only, and all share a bucket."""
+    rows = [(0, i) for i in [*range(1, 61), 100]] + [(i, j) for i in range(1, 61) for j in (i, 100)]
+    members = spark.createDataFrame(rows, "bucket long, id long")
+    asked = []
+
+    def measure(pairs):
+        asked.append(pairs.count())
+        return pairs.withColumn("linked", F.greatest("a", "b") == 100)
+
+    traits = members.select("id", F.lit(0).alias("trait")).distinct()
+    groups = linked_groups(members, traits, measure, lambda left, right: left == right, Workspace(spark, "test"))
+    assert {(r.id, r.component) for r in groups.collect()} == {(i, 1) for i in [*range(1, 61), 100]}
+    assert sum(asked) == 60
+
+
+def test_changed_copies_that_are_too_unlike_are_not_compared(spark):
+    rng, base, texts = random.Random(12), words(31, 150), []
+    for changes in [1, 2, 3, 4, 5, 6, 7, 8] * 8:
+        copy = list(base)
+        for _ in range(changes):
+            copy[rng.randrange(150)] = "".join(rng.choices("xyz", k=9))
+        texts.append(" ".join(copy))
+    signed = pd.concat(_sign(iter([pd.DataFrame({"id": range(len(texts)), "text": texts})]), BANDS, ROWS))
+    traits = spark.createDataFrame([(i, [int(x) for x in t]) for i, t in zip(signed["id"], signed["trait"])], "id int, t array<long>")
+    near = _may_link(BANDS * ROWS, 0.8)(F.col("l.t"), F.col("r.t"))
+    pairs = traits.alias("l").join(traits.alias("r"), F.col("l.id") < F.col("r.id")).select("l.id", "r.id", near).collect()
+    bags = [set(shingle_hashes([text], 5)[0]) for text in texts]
+    like = [(len(bags[a] & bags[b]) / len(bags[a] | bags[b]), found) for a, b, found in pairs]
+    assert all(found for similarity, found in like if similarity >= 0.8)
+    assert not any(found for similarity, found in like if similarity < 0.75)
+
+
 def test_short_items_must_occur_exactly_as_whole_words(spark):
     benchmark = spark.createDataFrame([(1, "Ten chars! "), (2, "Who was it?"), (3, "?!"), (4, None)], "item_id long, text string")
     docs = documents(spark, ["so: ten\tchars! Yes", "often chars!", "ten chars", "ten char!", "and who was it?", "?!", None])
