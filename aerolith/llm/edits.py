@@ -8,8 +8,11 @@ from __future__ import annotations
 
 from collections import Counter
 from itertools import repeat
+from math import inf
 
 GRAM = 4
+#: Columns of the distance table between two looks at whether the limit is passed.
+STRIDE = 32
 
 
 def _masks(pattern: str) -> dict[str, int]:
@@ -66,21 +69,32 @@ def fewest_edits(a: Counter, b: Counter) -> int:
     return -(-(max(a.total(), b.total()) - (a & b).total()) // GRAM)
 
 
-def distance(a: str, b: str) -> int:
-    """Levenshtein distance of two strings. What they share at both ends costs nothing."""
+def distance(a: str, b: str, most: float = inf) -> int | None:
+    """Levenshtein distance of two strings; null if it is seen to be over ``most`` half-way.
+
+    What they share at both ends costs nothing. A cheap way through the table stays near
+    its diagonal, so the diagonal's value is never more than ``most`` and the difference
+    in length.
+    """
     start = _shared(a, b)
     a, b = a[start:], b[start:]
     end = _shared(a[::-1], b[::-1])
     a, b = a[:len(a) - end], b[:len(b) - end]
     if len(a) > len(b):
         a, b = b, a
+    limit = most + len(b) - len(a)
     masks, full = _masks(a), (1 << len(a)) - 1
     up, down = full, 0
-    for same in map(masks.get, b, repeat(0)):
-        diagonal = (((same & up) + up) ^ up) | same | down
-        right = ((down | (full & ~(diagonal | up))) << 1) | 1
-        up = full & (((diagonal & up) << 1) | ~(diagonal | right))
-        down = right & diagonal & full
+    for done in range(STRIDE, len(b) + STRIDE, STRIDE):
+        for same in map(masks.get, b[done - STRIDE:done], repeat(0)):
+            diagonal = (((same & up) + up) ^ up) | same | down
+            right = ((down | (full & ~(diagonal | up))) << 1) | 1
+            up = full & (((diagonal & up) << 1) | ~(diagonal | right))
+            down = right & diagonal & full
+        if done < len(a):
+            above = (1 << done) - 1
+            if done + (up & above).bit_count() - (down & above).bit_count() > limit:
+                return None
     return len(b) + up.bit_count() - down.bit_count()
 
 

@@ -158,11 +158,11 @@ def _lines(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def _edits(left: pd.Series, right: pd.Series, allowed: pd.Series) -> pd.Series:
-    """Edit distances; null for long lines whose runs of characters show that it is over ``allowed``."""
+    """Edit distances; null where one is seen early to be over ``allowed``, in long lines by their runs of characters."""
     known = lru_cache(maxsize=256)(grams)
     return pd.Series(
         [
-            distance(a, b) if len(a) < LONG or fewest_edits(known(a), known(b)) <= most else None
+            distance(a, b, most) if len(a) < LONG or fewest_edits(known(a), known(b)) <= most else None
             for a, b, most in zip(left, right, allowed)
         ],
         dtype="Int32",

@@ -198,6 +198,20 @@ def test_changed_copies_that_are_too_unlike_are_not_compared(spark):
     assert not any(found for similarity, found in like if similarity < 0.75)
 
 
+def test_edit_distance_stops_only_beyond_its_limit():
+    rng = random.Random(8)
+    for _ in range(60):
+        a = "".join(rng.choices("abcd ", k=rng.randint(60, 120)))
+        b = list(a)
+        for _ in range(rng.randint(0, 25)):
+            at = rng.randrange(len(b))
+            b[at:at + rng.randint(0, 2)] = rng.choice(["", "x", "yz"])
+        b = "".join(b)
+        exact, found = levenshtein(a, b), distance(a, b, 10)
+        assert found == exact or found is None and exact > 10
+    assert distance("ab" * 100, "cd" * 100, 20) is None
+
+
 def test_short_items_must_occur_exactly_as_whole_words(spark):
     benchmark = spark.createDataFrame([(1, "Ten chars! "), (2, "Who was it?"), (3, "?!"), (4, None)], "item_id long, text string")
     docs = documents(spark, ["so: ten\tchars! Yes", "often chars!", "ten chars", "ten char!", "and who was it?", "?!", None])
