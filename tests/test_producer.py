@@ -106,6 +106,22 @@ def test_stopped_sweeps_publish_every_reading_once(spark):
     assert sorted(topic_messages(spark, topic).select("msg_offset").toPandas()["msg_offset"]) == list(range(5))
 
 
+def test_a_sweep_run_again_keeps_its_finished_failures_table(spark):
+    state, topic = run_dir(spark, "t/again"), run_dir(spark, "t/again_topic")
+    sweep = answers(spark, (1, "a", 200), (2, "b", 404))
+
+    def run(**options):
+        ask = lambda requests: sweep.join(requests, "request_id", "left_semi")
+        producer.run_sweep(sweep.select("request_id", "zipcode"), 1, ask, state, topic, **options)
+        return sorted(spark.read.parquet(f"{state}/failures").inputFiles())
+
+    with pytest.raises(Stopped):
+        run(publish=stop_before)
+    before = sorted(spark.read.parquet(f"{state}/failures").inputFiles())
+    assert run() == before
+    assert [r.zipcode for r in spark.read.parquet(f"{state}/failures").collect()] == ["b"]
+
+
 def test_failures_are_carried_over_without_the_history(spark):
     root = run_dir(spark, "t/failures")
     first = answers(spark, (1, "a", 404), (2, "b", 200), (3, "c", None)).withColumn("sweep_id", F.lit(1).cast("long"))
