@@ -211,9 +211,11 @@ def _like_lines(texts: DataFrame, distinct: DataFrame, similarity: float, work:
     found = likely_rows(every, wanted, "place").join(wanted, "place").dropDuplicates(["id"])
     lines = work.save(found.select("id", F.trim(F.regexp_replace(F.lower("line"), _BREAKS, " ")).alias("line")))
     edits = F.pandas_udf(_edits, "int")
+    tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def measure(pairs: DataFrame) -> DataFrame:
-        both = pairs.join(lines.toDF("a", "_a"), "a").join(lines.toDF("b", "_b"), "b")
+        # Many pairs share their b. Edit distances take long for few bytes, so their tasks are not merged.
+        both = pairs.join(lines.toDF("b", "_b"), "b").repartition(tasks, "a").join(lines.toDF("a", "_a"), "a")
         allowed = (1 - similarity) * F.greatest(F.length("_a"), F.length("_b"))
         both = both.where(F.abs(F.length("_a") - F.length("_b")) <= allowed)
         return both.select("a", "b", F.coalesce(edits("_a", "_b", allowed) <= allowed, F.lit(False)).alias("linked"))

@@ -4,7 +4,8 @@ Items that may be alike share buckets. Each bucket first compares its members
 with one pivot only, which joins up a large group of copies with one comparison
 per member. The pivot is the member that meets most others over all its buckets, as
 the text that others were copied from does; a much changed copy would join up few. Only then are members that are still apart compared with the others
-of their bucket, so no link between two groups is missed.
+of their bucket, so no link between two groups is missed. Their number can grow with the
+square of a bucket of unlinked members, so large buckets are compared in blocks by many tasks.
 """
 
 from __future__ import annotations
@@ -18,6 +19,8 @@ from aerolith.llm.storage import Workspace
 
 MAX_ROUNDS = 60
 MAP_WORDS = 1 << 18
+#: Members of a bucket that a task holds at once while it forms pairs.
+BLOCK = 500
 
 
 def likely_rows(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
@@ -66,6 +69,25 @@ def connected_components(edges: DataFrame, work: Workspace) -> DataFrame:
     return work.save(links.select(F.col("a").alias("id"), F.col("b").alias("component")).unionByName(roots))
 
 
+def pairs_apart(named: DataFrame, may_link: Callable[[Column, Column], Column]) -> DataFrame:
+    """Pairs (a, b) that share a bucket, may be linked and are in different components.
+
+    ``named`` has (bucket, size, pivot, home, id, component, trait), where ``home`` is the
+    pivot's component. Members at home are not paired with each other or with the pivot.
+    A bucket's members are dealt to blocks, and those apart from home visit every block.
+    """
+    blocks = F.ceil(F.col("size") / BLOCK).cast("int")
+    apart = named.where("component <> home").withColumn("block", F.explode(F.sequence(F.lit(0), blocks - 1)))
+    dealt = named.withColumn("block", F.pmod(F.hash("id"), blocks))
+    return (
+        apart.alias("l").join(dealt.alias("r"), (F.col("l.bucket") == F.col("r.bucket")) & (F.col("l.block") == F.col("r.block")))
+        .where("l.component <> r.component and r.id <> r.pivot")
+        .where("r.component = r.home or l.id < r.id")
+        .where(may_link(F.col("l.trait"), F.col("r.trait")))
+        .select(F.col("l.id").alias("a"), F.col("r.id").alias("b"))
+    )
+
+
 def linked_groups(
     members: DataFrame,
     traits: DataFrame,
@@ -85,7 +107,7 @@ def linked_groups(
     sizes = members.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
     shared = work.save(members.join(sizes, "bucket"))
     ranked = shared.join(shared.groupBy("id").agg(F.sum("size").alias("company")), "id")
-    ranked = work.save(ranked.select("bucket", "id", "company"))
+    ranked = work.save(ranked.select("bucket", "size", "id", "company"))
     pivots = ranked.groupBy("bucket").agg(F.max(F.struct("company", "id")).alias("_top")).select("bucket", F.col("_top.id").alias("pivot"))
     shared = work.save(ranked.drop("company").join(pivots, "bucket"))
     near = (
@@ -105,15 +127,7 @@ def linked_groups(
     named = work.save(named)
     unsettled = named.where("component <> home").select("bucket").distinct()
     named = work.save(named.join(unsettled, "bucket", "left_semi").join(traits, "id"))
-    apart = named.where("component <> home")
-    rest = (
-        apart.alias("l").join(named.alias("r"), F.col("l.bucket") == F.col("r.bucket"))
-        .where("l.component <> r.component and r.id <> r.pivot")
-        .where("r.component = r.home or l.id < r.id")
-        .where(may_link(F.col("l.trait"), F.col("r.trait")))
-        .select(F.col("l.id").alias("a"), F.col("r.id").alias("b"))
-        .distinct()
-    )
+    rest = pairs_apart(named, may_link).distinct()
     late = work.save(measure(rest).where("linked").select("a", "b"))
     if late.isEmpty():
         return labels

@@ -18,7 +18,7 @@ from aerolith.llm.language_id import identify_language, learn_languages
 from aerolith.llm.license_scan import find_licenses, match_licenses
 from aerolith.llm.license_texts import LICENSE_TEXTS
 from aerolith.llm.line_dedup import drop_repeated_lines, fingerprints, lengths, letter_counts
-from aerolith.llm.linking import likely_rows, linked_groups
+from aerolith.llm.linking import BLOCK, likely_rows, linked_groups, pairs_apart
 from aerolith.llm.minhash import BANDS, ROWS, _may_link, _sign, group_near_duplicates, keep_one_per_group
 from aerolith.llm.pieces import PieceModel, apply_changes, decode_pieces, encode_pieces
 from aerolith.llm.storage import Workspace
@@ -165,6 +165,30 @@ def test_near_duplicates_form_groups(spark):
     assert group_near_duplicates(documents(spark, []), Workspace(spark, "test")).count() == 0
 
 
+def test_a_large_bucket_is_compared_by_several_tasks(spark):
+    """Members of one bucket, of which every 50th is apart from the pivot's component."""
+    size = 4 * BLOCK
+    own = F.when(F.col("id") % 50 == 7, F.col("id")).otherwise(0)
+    named = spark.range(size).select(
+        F.lit(1).alias("bucket"), F.lit(size).alias("size"), F.lit(0).cast("long").alias("pivot"),
+        F.lit(0).cast("long").alias("home"), "id", own.alias("component"), (F.col("id") % 3).alias("trait"),
+    )
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {key: spark.conf.get(key) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        pairs = pairs_apart(named, lambda left, right: left == right)
+        rows = pairs.select("a", "b", F.spark_partition_id().alias("task")).collect()
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+    apart = range(7, size, 50)
+    want = {(a, b) for a in apart for b in range(1, size) if a % 3 == b % 3 and (b % 50 != 7 or a < b)}
+    assert {(r.a, r.b) for r in rows} == want and len(rows) == len(want)
+    assert len({r.task for r in rows}) > 1
+
+
 def test_a_group_around_one_member_takes_one_comparison_each(spark):
     """Items 1 to 60 are linked to item 100 only, and all share a bucket."""
     rows = [(0, i) for i in [*range(1, 61), 100]] + [(i, j) for i in range(1, 61) for j in (i, 100)]
