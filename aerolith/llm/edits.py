@@ -72,9 +72,8 @@ def fewest_edits(a: Counter, b: Counter) -> int:
 def distance(a: str, b: str, most: float = inf) -> int | None:
     """Levenshtein distance of two strings; null if it is seen to be over ``most`` half-way.
 
-    What they share at both ends costs nothing. A cheap way through the table stays near
-    its diagonal, so the diagonal's value is never more than ``most`` and the difference
-    in length.
+    What they share at both ends costs nothing. A way through the table that costs at most
+    ``most`` leaves no higher value on the diagonal that ends in the table's last corner.
     """
     start = _shared(a, b)
     a, b = a[start:], b[start:]
@@ -82,22 +81,48 @@ def distance(a: str, b: str, most: float = inf) -> int | None:
     a, b = a[:len(a) - end], b[:len(b) - end]
     if len(a) > len(b):
         a, b = b, a
-    limit = most + len(b) - len(a)
     masks, full = _masks(a), (1 << len(a)) - 1
     up, down = full, 0
     for done in range(STRIDE, len(b) + STRIDE, STRIDE):
         for same in map(masks.get, b[done - STRIDE:done], repeat(0)):
-            diagonal = (((same & up) + up) ^ up) | same | down
-            right = ((down | (full & ~(diagonal | up))) << 1) | 1
-            up = full & (((diagonal & up) << 1) | ~(diagonal | right))
-            down = right & diagonal & full
-        if done < len(a):
-            above = (1 << done) - 1
-            if done + (up & above).bit_count() - (down & above).bit_count() > limit:
+            diagonal = ((((same & up) + up) ^ up) | same | down) & full
+            right = ((down | ((diagonal | up) ^ full)) << 1) | 1
+            up = (((diagonal & up) << 1) | ((diagonal | right) ^ full)) & full
+            down = right & diagonal
+        row = done - len(b) + len(a)
+        if 0 < row < len(a):
+            above = (1 << row) - 1
+            if done + (up & above).bit_count() - (down & above).bit_count() > most:
                 return None
     return len(b) + up.bit_count() - down.bit_count()
 
 
+def edits_by_words(a: str, b: str, most: float) -> int:
+    """Edits of one way to turn a string into another, word by word; cut short over ``most``.
+
+    Takes a small part of the time of ``distance``, which is never more. Words are
+    exchanged whole, or left out where the next one fits.
+    """
+    left, right = a.split(" "), b.split(" ")
+    i = j = edits = 0
+    while i < len(left) and j < len(right) and edits <= most:
+        x, y = left[i], right[j]
+        if x != y:
+            next_x, next_y = left[i + 1:i + 2], right[j + 1:j + 2]
+            if next_x != next_y and next_x == [y]:
+                edits += len(x) + 1
+                i += 1
+                continue
+            if next_x != next_y and next_y == [x]:
+                edits += len(y) + 1
+                j += 1
+                continue
+            edits += max(len(x), len(y))
+        i += 1
+        j += 1
+    return edits + sum(len(word) + 1 for word in left[i:] + right[j:])
+
+
 def find(pattern: str, text: str) -> tuple[int, int, int]:
     """The piece of ``text`` nearest to ``pattern``: (distance, start, end)."""
     at = text.find(pattern)

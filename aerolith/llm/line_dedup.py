@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aerolith.llm.edits import distance, fewest_edits, grams
+from aerolith.llm.edits import distance, edits_by_words, fewest_edits, grams
 from aerolith.llm.hashing import chunks, mix, word_hashes
 from aerolith.llm.linking import likely_rows, linked_groups
 from aerolith.llm.storage import Workspace
@@ -157,16 +157,20 @@ def _lines(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             yield rows[words > 0]
 
 
-def _edits(left: pd.Series, right: pd.Series, allowed: pd.Series) -> pd.Series:
-    """Edit distances; null where one is seen early to be over ``allowed``, in long lines by their runs of characters."""
+def _alike(left: pd.Series, right: pd.Series, allowed: pd.Series) -> pd.Series:
+    """Whether edit distances are at most ``allowed``. Most like lines differ in a few words, which is
+    seen without their distance; long unlike lines are told apart by their runs of characters."""
     known = lru_cache(maxsize=256)(grams)
-    return pd.Series(
-        [
-            distance(a, b, most) if len(a) < LONG or fewest_edits(known(a), known(b)) <= most else None
-            for a, b, most in zip(left, right, allowed)
-        ],
-        dtype="Int32",
-    )
+
+    def alike(a: str, b: str, most: float) -> bool:
+        if edits_by_words(a, b, most) <= most:
+            return True
+        if len(a) >= LONG and fewest_edits(known(a), known(b)) > most:
+            return False
+        edits = distance(a, b, most)
+        return edits is not None and edits <= most
+
+    return pd.Series([alike(*pair) for pair in zip(left, right, allowed)], dtype=bool)
 
 
 def _may_link(similarity: float) -> Callable[[Column, Column], Column]:
@@ -210,7 +214,7 @@ def _like_lines(texts: DataFrame, distinct: DataFrame, similarity: float, work:
     every = texts.select("doc", F.posexplode(F.split("text", "\n")).alias("line_no", "line")).select(place, "line")
     found = likely_rows(every, wanted, "place").join(wanted, "place").dropDuplicates(["id"])
     lines = work.save(found.select("id", F.trim(F.regexp_replace(F.lower("line"), _BREAKS, " ")).alias("line")))
-    edits = F.pandas_udf(_edits, "int")
+    alike = F.pandas_udf(_alike, "boolean")
     tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def measure(pairs: DataFrame) -> DataFrame:
@@ -218,7 +222,7 @@ def _like_lines(texts: DataFrame, distinct: DataFrame, similarity: float, work:
         both = pairs.join(lines.toDF("b", "_b"), "b").repartition(tasks, "a").join(lines.toDF("a", "_a"), "a")
         allowed = (1 - similarity) * F.greatest(F.length("_a"), F.length("_b"))
         both = both.where(F.abs(F.length("_a") - F.length("_b")) <= allowed)
-        return both.select("a", "b", F.coalesce(edits("_a", "_b", allowed) <= allowed, F.lit(False)).alias("linked"))
+        return both.select("a", "b", alike("_a", "_b", allowed).alias("linked"))
 
     traits = work.save(close.select("id", F.struct("mark", "size", "few").alias("trait")).distinct())
     return linked_groups(close.select("bucket", "id"), traits, measure, near, work)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from aerolith.llm import license_texts
 from aerolith.llm.decontaminate import drop_leaks, find_leaks
-from aerolith.llm.edits import distance, fewest_edits, find, grams
+from aerolith.llm.edits import distance, edits_by_words, fewest_edits, find, grams
 from aerolith.llm.hashing import shingle_hashes
 from aerolith.llm.language_id import identify_language, learn_languages
 from aerolith.llm.license_scan import find_licenses, match_licenses
@@ -293,6 +293,21 @@ def test_languages_of_held_out_documents(spark, tables):
     assert identify_language(docs, learn_languages(docs.limit(0))).where("lang_pred <> 'und'").count() == 0
 
 
+def test_edits_by_words_are_enough_and_few():
+    rng = random.Random(21)
+    for i in range(200):
+        line = words(900 + i, rng.randint(1, 40))
+        edited = list(line)
+        for _ in range(rng.randint(0, 4)):
+            at = rng.randrange(len(edited) + 1)
+            edited[at:at + rng.randint(0, 1)] = rng.choice([[], ["qq"], ["x", "yz"]])
+        a, b = " ".join(line), " ".join(edited)
+        assert edits_by_words(a, b, 1000) >= distance(a, b)
+        assert edits_by_words(a, b, 5) > 5 or distance(a, b) <= 5
+    a = "one two three four five six"
+    assert [edits_by_words(a, b, 9) for b in (a, "one two four five six", "one two three xx four five six", "one ten three four five six")] == [0, 6, 3, 3]
+
+
 def test_fewest_edits_never_exceed_the_distance():
     rng = random.Random(12)
     for _ in range(300):
